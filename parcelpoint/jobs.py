@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelpoint.functions.clock import in_alert_window
+from parcelpoint.functions.clock import in_alert_window as _alert_window
 from parcelpoint.functions.numbers import round_half_even_int
 from parcelpoint.operators import geometry, inspections as insp, permits as perm, projects, sites
 from parcelpoint.plans import candidates as cand
@@ -273,6 +273,220 @@ def reject_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{out}/rejects")
 
 
-def in_alert_window_job(spark: SparkSession, path: str) -> DataFrame:
+def in_alert_window(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct request times of the inspections, each flagged for the alert windows."""
     ts = read_table(spark, path, "inspections").select(F.col("requested_at").alias("ts"))
-    return ts.where(F.col("ts").isNotNull()).distinct().withColumn("in_window", in_alert_window("ts"))
+    return ts.where(F.col("ts").isNotNull()).distinct().withColumn("in_window", _alert_window("ts"))
+
+
+# --- monitoring and reports ------------------------------------------------
+
+
+def backlog_by_city(spark: SparkSession, path: str) -> DataFrame:
+    from parcelpoint.plans.monitor import backlog_by_city as _by_city
+
+    return _by_city(_t(spark, path))
+
+
+def backlog_alert(spark: SparkSession, path: str) -> DataFrame:
+    """The alert row, if it fires at the default run time, appended to the outbox first."""
+    from parcelpoint.plans.monitor import backlog_alert as _alert, outbox_rows
+    from parcelpoint.sinks.logs import append
+
+    alert = _alert(cand.geocode_candidates(_t(spark, path)), DEFAULT_RUN_TS)
+    out = run_folder(spark, "backlog_alert")
+    alert.write.parquet(f"{out}/alert")
+    alert = spark.read.parquet(f"{out}/alert")
+    append(outbox_rows(alert), f"{out}/outbox")
+    return alert
+
+
+def outbox_append(spark: SparkSession, path: str) -> DataFrame:
+    from parcelpoint.plans.monitor import backlog_alert as _alert, outbox_rows
+    from parcelpoint.sinks.logs import append
+
+    out = run_folder(spark, "outbox_append")
+    append(outbox_rows(_alert(cand.geocode_candidates(_t(spark, path)), DEFAULT_RUN_TS)), f"{out}/outbox")
+    return spark.read.schema(schemas.OUTBOX).parquet(f"{out}/outbox")
+
+
+def unresolved_report(spark: SparkSession, path: str) -> DataFrame:
+    from parcelpoint.plans.reports import unresolved_report as _report
+
+    return _report(geo.resolution(_t(spark, path)))
+
+
+def geocode_outcome_counts(spark: SparkSession, path: str) -> DataFrame:
+    from parcelpoint.plans.reports import geocode_outcome_counts as _counts
+
+    return _counts(geo.resolution(_t(spark, path)))
+
+
+def match_rate_by_zip(spark: SparkSession, path: str) -> DataFrame:
+    from parcelpoint.plans.reports import match_rate_by_zip as _rate
+
+    return _rate(geo.resolution(_t(spark, path), extra_columns=("zip",)))
+
+
+def geocode_disagreement(spark: SparkSession, path: str) -> DataFrame:
+    from parcelpoint.plans.reports import geocode_disagreement as _dis
+
+    return _dis(geo.resolution(_t(spark, path)))
+
+
+def regeocode_on_gis_change(spark: SparkSession, path: str) -> DataFrame:
+    from parcelpoint.plans.reports import regeocode_on_gis_change as _regeo
+
+    t = _t(spark, path)
+    cands = cand.candidate_rows(t, require_stale=False).withColumns({"old_x": F.col("x"), "old_y": F.col("y")})
+    return _regeo(geo.resolve(cands.drop("x", "y"), t))
+
+
+def parcel_fallback_upgrades(spark: SparkSession, path: str) -> DataFrame:
+    from parcelpoint.plans.reports import parcel_fallback_upgrades as _up
+
+    t = _t(spark, path)
+    return _up(t.permits, t.address_sites)
+
+
+# --- data quality ----------------------------------------------------------
+
+
+def _quarantine(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    out = f"{run_folder(spark, name)}/quarantine"
+    df.write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def validate_permits(spark: SparkSession, path: str) -> DataFrame:
+    from parcelpoint.plans.quality import validate_permits as _v
+
+    return _quarantine(spark, _v(_t(spark, path).permits), "validate_permits")
+
+
+def validate_address_sites(spark: SparkSession, path: str) -> DataFrame:
+    from parcelpoint.plans.quality import validate_address_sites as _v
+
+    return _quarantine(spark, _v(_t(spark, path).address_sites), "validate_address_sites")
+
+
+def validate_parcel_shapes(spark: SparkSession, path: str) -> DataFrame:
+    from parcelpoint.plans.quality import validate_parcel_shapes as _v
+
+    return _quarantine(spark, _v(_t(spark, path).parcel_shapes), "validate_parcel_shapes")
+
+
+def stored_state_audit(spark: SparkSession, path: str) -> DataFrame:
+    from parcelpoint.plans.quality import stored_state_audit as _audit
+
+    return _audit(_t(spark, path).permits)
+
+
+def orphan_references(spark: SparkSession, path: str) -> DataFrame:
+    from parcelpoint.plans.quality import orphan_references as _orphans
+
+    t = _t(spark, path)
+    return _orphans(t.permits, t.master_permits, t.assoc_permits, t.inspections, t.inspection_codes, t.parcel_shapes)
+
+
+def inspection_duplicates(spark: SparkSession, path: str) -> DataFrame:
+    from parcelpoint.plans.quality import inspection_duplicates as _dups
+
+    return _dups(_t(spark, path).inspections)
+
+
+def unknown_inspection_codes(spark: SparkSession, path: str) -> DataFrame:
+    from parcelpoint.plans.quality import unknown_inspection_codes as _unknown
+
+    t = _t(spark, path)
+    return _unknown(t.inspections, t.inspection_codes)
+
+
+def inspection_result_summary(spark: SparkSession, path: str) -> DataFrame:
+    from parcelpoint.plans.quality import inspection_result_summary as _summary
+
+    t = _t(spark, path)
+    return _summary(t.inspections, t.inspection_codes)
+
+
+def permits_per_parcel(spark: SparkSession, path: str) -> DataFrame:
+    from parcelpoint.plans.quality import permits_per_parcel as _ppp
+
+    return _ppp(_t(spark, path).permits)
+
+
+def heavy_parcel_numbers(spark: SparkSession, path: str) -> DataFrame:
+    from parcelpoint.plans.quality import heavy_parcel_numbers as _heavy
+
+    return _heavy(_t(spark, path).permits)
+
+
+def approx_distinct_keys(spark: SparkSession, path: str) -> DataFrame:
+    from parcelpoint.plans.quality import approx_distinct_keys as _adk
+
+    return _adk(_t(spark, path).permits)
+
+
+def address_key_ambiguity(spark: SparkSession, path: str) -> DataFrame:
+    from parcelpoint.plans.quality import address_key_ambiguity as _amb
+
+    return _amb(_t(spark, path).address_sites)
+
+
+def unit_direction_collisions(spark: SparkSession, path: str) -> DataFrame:
+    from parcelpoint.plans.quality import unit_direction_collisions as _udc
+
+    t = _t(spark, path)
+    return _udc(t.address_sites, t.permits)
+
+
+# --- second-chance matching ------------------------------------------------
+
+
+def normalized_address_points(spark: SparkSession, path: str) -> DataFrame:
+    from parcelpoint.plans.matching import normalized_address_points as _n
+
+    return _n(_t(spark, path))
+
+
+def fuzzy_address_match(spark: SparkSession, path: str) -> DataFrame:
+    from parcelpoint.plans.matching import fuzzy_address_match as _f
+
+    return _f(_t(spark, path))
+
+
+def street_interpolation(spark: SparkSession, path: str) -> DataFrame:
+    from parcelpoint.plans.matching import street_interpolation as _si
+
+    return _si(_t(spark, path))
+
+
+def street_position_model(spark: SparkSession, path: str) -> DataFrame:
+    from parcelpoint.plans.matching import street_position_model as _spm
+
+    return _spm(_t(spark, path))
+
+
+# --- streaming -------------------------------------------------------------
+
+
+def incremental_geocode(spark: SparkSession, path: str) -> DataFrame:
+    from parcelpoint.streaming.incremental import incremental_geocode as _inc
+
+    t = _t(spark, path)
+    return _inc(t, f"{path.rstrip('/')}/permits.parquet", run_folder(spark, "incremental_geocode"))
+
+
+def streaming_passed_finals(spark: SparkSession, path: str) -> DataFrame:
+    from parcelpoint.streaming.inspections import streaming_passed_finals as _spf
+
+    t = _t(spark, path)
+    return _spf(
+        spark, f"{path.rstrip('/')}/inspections.parquet", t.inspection_codes, run_folder(spark, "streaming_passed_finals")
+    )
+
+
+def daily_inspection_counts(spark: SparkSession, path: str) -> DataFrame:
+    from parcelpoint.streaming.inspections import daily_inspection_counts as _daily
+
+    return _daily(spark, f"{path.rstrip('/')}/inspections.parquet", run_folder(spark, "daily_inspection_counts"))

@@ -1,0 +1,25 @@
+WITH passed_final AS (
+  SELECT i.permit_no, count(i.insp_req_id) AS n
+  FROM inspections i
+  JOIN inspection_codes c ON i.inspection_code = c.inspection_code AND c.is_final = 1 AND c.code_type <> 1
+  WHERE i.result IN ('A', 'P')
+  GROUP BY i.permit_no
+), pairs AS (
+  SELECT p.base_id,
+    m.base_id IS NOT NULL AS has_m, a.base_id IS NOT NULL AS has_a,
+    m.co_date IS NULL AND m.void_date IS NULL AS m_open,
+    m.issue_date AS m_issue,
+    a.void_date IS NULL AND f.permit_no IS NULL AS a_open,
+    a.issue_date AS a_issue
+  FROM permits p
+  LEFT JOIN master_permits m ON p.base_id = m.base_id
+  LEFT JOIN assoc_permits a ON p.base_id = a.base_id
+  LEFT JOIN passed_final f ON a.permit_no = f.permit_no
+)
+SELECT base_id,
+  coalesce(bool_or(has_m AND m_open AND year(m_issue) > 2014), false) AS m_recent,
+  coalesce(bool_or(NOT has_m OR (m_open AND m_issue IS NULL)), false) AS m_undated,
+  coalesce(bool_or(NOT has_a OR a_open), false) AS a_open,
+  coalesce(bool_or(has_a AND a_open AND year(a_issue) > 2014), false) AS a_recent,
+  coalesce(bool_or(m_open AND a_open AND year(coalesce(m_issue, a_issue)) > 2014), false) AS eligible
+FROM pairs GROUP BY base_id

@@ -1,0 +1,14 @@
+WITH passed_final AS (
+  SELECT i.permit_no, count(i.insp_req_id) AS n
+  FROM inspections i
+  JOIN inspection_codes c ON i.inspection_code = c.inspection_code AND c.is_final = 1 AND c.code_type <> 1
+  WHERE i.result IN ('A', 'P')
+  GROUP BY i.permit_no
+)
+SELECT j.* FROM (SELECT p.base_id, m.issue_date AS m_issue_date, m.co_date AS m_co_date, m.void_date AS m_void_date,
+    a.permit_no AS a_permit_no, a.issue_date AS a_issue_date, a.void_date AS a_void_date
+  FROM permits p
+  LEFT JOIN master_permits m ON p.base_id = m.base_id
+  LEFT JOIN assoc_permits a ON p.base_id = a.base_id) j
+LEFT JOIN passed_final f ON j.a_permit_no = f.permit_no
+WHERE f.permit_no IS NULL
