@@ -125,11 +125,15 @@ def _ring_rows(pieces: DataFrame) -> DataFrame:
     The factor turns every shell counter-clockwise and every hole clockwise;
     rings without area get 0 and drop out.
     """
+    # The sums are computed inside the generator, whose outputs are
+    # materialized once; as a projection they would be re-evaluated by every
+    # filter the optimizer pushes below it.
+    per_ring = f"transform(rings, (r, ring_idx) -> named_struct('ring_idx', ring_idx, 'r', r, 's', {_RING_SUMS}))"
     rings = pieces.select(
         "pin", "piece_id", "copies", "ox", "oy", "max_x", "max_y", "n_uniq", "n_vertices",
-        F.posexplode("rings").alias("ring_idx", "r"),
+        F.inline(F.expr(per_ring)),
     )
-    rings = rings.withColumn("s", F.expr(_RING_SUMS)).select("*", "s.a2", "s.mx6", "s.my6").drop("s")
+    rings = rings.select("*", "s.a2", "s.mx6", "s.my6").drop("s")
     factor = (
         F.when(F.abs("a2") < 2 * ZERO_AREA, F.lit(0.0))
         .when(F.col("ring_idx") == 0, F.signum("a2"))
@@ -244,8 +248,7 @@ def _slab_sums(rings: DataFrame) -> DataFrame:
     """Area and moment sums of the union of multi-piece parcels, by slab sweep."""
     pieces = _bucketed(_edges(rings))
     breaks = (
-        pieces.select("pin", "xb", F.col("cx0").alias("x"))
-        .unionByName(pieces.select("pin", "xb", F.col("cx1").alias("x")))
+        pieces.select("pin", "xb", F.explode(F.array("cx0", "cx1")).alias("x"))
         .unionByName(_crossing_xs(pieces))
         .distinct()
     )
@@ -286,10 +289,17 @@ def union_moments(shapes: DataFrame) -> DataFrame:
     """
     pieces, stats = _pieces_with_origin(shapes)
     rings = _ring_rows(pieces)
-    sums = _single_piece_sums(rings).unionByName(_slab_sums(rings))
+    # Each parcel takes exactly one of the two paths; two left joins keep
+    # the plan free of a union in front of a join.
+    single = _single_piece_sums(rings).select(
+        "pin", *[F.col(c).alias(f"s_{c}") for c in ("area2", "mx6", "my6")]
+    )
+    slab = _slab_sums(rings).select("pin", *[F.col(c).alias(f"m_{c}") for c in ("area2", "mx6", "my6")])
+    out = stats.join(single, "pin", "left").join(slab, "pin", "left").withColumns(
+        {c: F.coalesce(f"s_{c}", f"m_{c}") for c in ("area2", "mx6", "my6")}
+    )
     area2 = F.coalesce(F.col("area2"), F.lit(0.0))
     positive = area2 / 2 >= ZERO_AREA
-    out = stats.join(sums, "pin", "left")
     return out.select(
         "pin",
         "pieces",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from parcelpoint.operators.geometry import parcel_points
 from parcelpoint.operators.projects import CUTOFF_YEAR
 from parcelpoint.operators.resolve import attach_points, choose
-from parcelpoint.operators.sites import address_points
+from parcelpoint.operators.sites import keyed_valid_sites, latest_per_key
 from parcelpoint.plans.candidates import candidate_rows
 from parcelpoint.sinks.logs import APPLICATION, append, reject_rows
 from parcelpoint.sinks.writeback import apply_updates, stage_updates, write_snapshot
@@ -119,9 +119,24 @@ FROM r
 """
 
 
+def requested_points(candidates: DataFrame, t: TableSet) -> tuple[DataFrame, DataFrame]:
+    """Address points and parcel centroids of only the keys the candidates request.
+
+    Both lookups are exact per key, so restricting the GIS layers to the
+    requested keys first (a semi join) changes no joined row, while the union
+    geometry then runs only over the candidates' parcels.
+    """
+    keys = candidates.select("lookup_key").distinct()
+    pins = candidates.select(F.col("parcel_no").alias("pin")).distinct()
+    sites = keyed_valid_sites(t.address_sites).join(keys, "lookup_key", "left_semi")
+    shapes = t.parcel_shapes.join(pins, "pin", "left_semi")
+    return latest_per_key(sites), parcel_points(shapes)
+
+
 def resolve(candidates: DataFrame, t: TableSet) -> DataFrame:
     """Attach both points to ``candidates`` and choose, round and flag their coordinates."""
-    return choose(attach_points(candidates, address_points(t.address_sites), parcel_points(t.parcel_shapes)))
+    address, parcel = requested_points(candidates, t)
+    return choose(attach_points(candidates, address, parcel))
 
 
 def resolution(

@@ -20,6 +20,9 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # A union of equally hash-partitioned inputs can otherwise claim their
+    # partitioning and be zipped against an 8-partition side (Spark 4.1).
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 WORK_DIR_CONF = "spark.parcelpoint.workDir"

@@ -12,6 +12,7 @@ import datetime as _dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelpoint import schemas
@@ -45,12 +46,13 @@ def _fits(found: T.DataType, declared: T.DataType) -> bool:
 def typed_scan(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read ``path`` into exactly the columns and types of ``schema``.
 
-    Extra columns in the files are dropped. Only the file footers are read
-    to validate, so the check costs no data scan; the returned DataFrame keeps
-    Parquet filter and column pushdown.
+    Extra columns in the files are dropped and lossless widenings are cast.
+    Only the file footers are read to validate, so the check costs no data
+    scan; the returned DataFrame keeps Parquet filter and column pushdown.
     """
-    found = spark.read.format(fmt).load(path).schema
-    have = {f.name: f.dataType for f in found.fields}
+    df = spark.read.format(fmt).load(path)
+    have = {f.name: f.dataType for f in df.schema.fields}
+    cols = []
     for f in schema.fields:
         if f.name not in have:
             raise SchemaMismatch(f"{path}: column {f.name!r} is missing")
@@ -59,7 +61,9 @@ def typed_scan(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
                 f"{path}: column {f.name!r} has type {have[f.name].simpleString()}, "
                 f"declared {f.dataType.simpleString()}"
             )
-    return spark.read.format(fmt).schema(schema).load(path).select(*schema.fieldNames())
+        col = F.col(f.name)
+        cols.append(col if have[f.name] == f.dataType else col.cast(f.dataType).alias(f.name))
+    return df.select(*cols)
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
