@@ -100,7 +100,7 @@ def _street_group(street: str, community: str, zip_code: str) -> list[Column]:
 GROUP = ["g_street", "g_community", "g_zip"]
 
 
-def reference_sites(sites: DataFrame) -> DataFrame:
+def anchor_sites(sites: DataFrame) -> DataFrame:
     """One usable point per (street group, house): the newest site with both coordinates and x not 0."""
     usable = sites.where(
         F.col("x").isNotNull() & F.col("y").isNotNull() & (F.col("x") != 0) & _blank_unit() & F.col("house").isNotNull()
@@ -121,7 +121,7 @@ def unmatched_numbered(t: TableSet) -> DataFrame:
 def street_interpolation(t: TableSet) -> DataFrame:
     """Unmatched candidates placed between their street's nearest lower and higher house numbers."""
     cands = unmatched_numbered(t)
-    refs = reference_sites(t.address_sites)
+    refs = anchor_sites(t.address_sites)
     rows = refs.select(*GROUP, F.col("house").alias("pos"), F.lit(0).alias("kind"), F.lit(None).cast("long").alias("base_id"),
                        F.struct(F.col("house").alias("h"), "x", "y").alias("site")).unionByName(
         cands.select(*GROUP, F.col("h").alias("pos"), F.lit(1).alias("kind"), "base_id",
@@ -146,7 +146,7 @@ def street_interpolation(t: TableSet) -> DataFrame:
 
 def street_models(sites: DataFrame, min_houses: int = MIN_MODEL_HOUSES) -> DataFrame:
     """Per street group with enough houses: x = a + b*house and y = c + d*house by least squares."""
-    refs = reference_sites(sites)
+    refs = anchor_sites(sites)
     m = refs.groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("n_sites"),
         F.avg("house").alias("mh"),
