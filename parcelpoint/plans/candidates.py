@@ -21,8 +21,12 @@ from parcelpoint.operators.permits import (
     stale_flags,
 )
 from parcelpoint.operators.projects import CUTOFF_YEAR, with_eligibility
+from parcelpoint.operators.util import broadcast_if_small
 from parcelpoint.sources.tables import TableSet
 
+# Largest key set broadcast when child tables are restricted to the projects at hand.
+RESTRICT_BROADCAST_ROWS = 1_000_000
+
 
 def candidate_rows(
     t: TableSet,
@@ -30,18 +34,30 @@ def candidate_rows(
     require_stale: bool = True,
     ignore_case: bool = False,
     extra_columns: tuple[str, ...] = (),
+    restrict_children: bool = False,
 ) -> DataFrame:
     """Keyed candidate permits, with ``extra_columns`` of ``permits`` carried along.
 
     With ``require_stale=False`` every eligible permit with a parcel number
-    is a candidate (a full re-geocoding).
+    is a candidate (a full re-geocoding). ``restrict_children`` first cuts
+    the master and associated permits and the inspections down to the
+    projects at hand, which pays off when ``t.permits`` is a small slice
+    such as a streaming micro-batch; the key sets are broadcast only when
+    their size is checked to be small.
     """
     keyed = t.permits.select(permit_key().alias("lookup_key"), *KEYED_COLUMNS[1:], *extra_columns)
     rows = keyed.where(has_parcel_cond())
     if require_stale:
         rows = rows.where(stale_cond(rows, ignore_case))
-    finalled = finalled_permits(t.inspections, t.inspection_codes)
-    rows = with_eligibility(rows, t.master_permits, t.assoc_permits, finalled, cutoff_year)
+    master, assoc, inspections = t.master_permits, t.assoc_permits, t.inspections
+    if restrict_children:
+        ids = broadcast_if_small(rows.select("base_id"), RESTRICT_BROADCAST_ROWS)
+        master = master.join(ids, "base_id", "left_semi")
+        assoc = assoc.join(ids, "base_id", "left_semi")
+        permit_nos = broadcast_if_small(assoc.select("permit_no").distinct(), RESTRICT_BROADCAST_ROWS)
+        inspections = inspections.join(permit_nos, "permit_no", "left_semi")
+    finalled = finalled_permits(inspections, t.inspection_codes)
+    rows = with_eligibility(rows, master, assoc, finalled, cutoff_year)
     return rows.where("eligible").select(*KEYED_COLUMNS, *extra_columns)
 
 

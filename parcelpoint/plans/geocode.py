@@ -19,12 +19,17 @@ from pyspark.sql import functions as F
 from parcelpoint.operators.geometry import parcel_points
 from parcelpoint.operators.projects import CUTOFF_YEAR
 from parcelpoint.operators.resolve import attach_points, choose
+from parcelpoint.operators.util import broadcast_if_small
 from parcelpoint.operators.sites import keyed_valid_sites, latest_per_key
 from parcelpoint.plans.candidates import candidate_rows
 from parcelpoint.sinks.logs import APPLICATION, append, reject_rows
 from parcelpoint.sinks.writeback import apply_updates, stage_updates, write_snapshot
 from parcelpoint.sources.tables import TableSet
 
+# Largest updates table broadcast to the write-back join; larger ones are
+# shuffled with the permits on base_id.
+UPDATE_BROADCAST_ROWS = 500_000
+
 GEOCODE_COLUMNS = [
     "base_id",
     "lookup_key",
@@ -144,9 +149,13 @@ def resolution(
     cutoff_year: int = CUTOFF_YEAR,
     require_stale: bool = True,
     extra_columns: tuple[str, ...] = (),
+    restrict_children: bool = False,
 ) -> DataFrame:
     """Every candidate with lookups, choice, rounded pair and outcome flags."""
-    return resolve(candidate_rows(t, cutoff_year, require_stale, extra_columns=extra_columns), t)
+    cands = candidate_rows(
+        t, cutoff_year, require_stale, extra_columns=extra_columns, restrict_children=restrict_children
+    )
+    return resolve(cands, t)
 
 
 def geocode_permits(t: TableSet, cutoff_year: int = CUTOFF_YEAR) -> DataFrame:
@@ -212,10 +221,15 @@ def run_pass(
     cands = candidate_rows(t, cutoff_year, require_stale)
     if batch_size is not None:
         cands = cands.orderBy("base_id").limit(batch_size)
+    # Candidates are written once: the lookups, the geometry's parcel filter
+    # and the main join all read this copy instead of re-planning the
+    # eligibility joins in every branch.
+    cands = _materialize(cands, f"{out_dir}/candidates")
     res = _materialize(resolve(cands, t), f"{out_dir}/resolution")
     updates = _materialize(stage_updates(res), f"{out_dir}/updates")
     append(reject_rows(res, application), rejects_path)
-    write_snapshot(apply_updates(t.permits, updates, run_ts, check_unique=False), f"{out_dir}/snapshot")
+    small = broadcast_if_small(updates, max_rows=UPDATE_BROADCAST_ROWS)
+    write_snapshot(apply_updates(t.permits, small, run_ts, check_unique=False), f"{out_dir}/snapshot")
     return PassResult(f"{out_dir}/snapshot", f"{out_dir}/updates", rejects_path, f"{out_dir}/resolution")
 
 

@@ -118,14 +118,19 @@ def unmatched_numbered(t: TableSet) -> DataFrame:
     ).where(F.col("h").isNotNull())
 
 
-def street_interpolation(t: TableSet) -> DataFrame:
-    """Unmatched candidates placed between their street's nearest lower and higher house numbers."""
-    cands = unmatched_numbered(t)
-    refs = anchor_sites(t.address_sites)
-    rows = refs.select(*GROUP, F.col("house").alias("pos"), F.lit(0).alias("kind"), F.lit(None).cast("long").alias("base_id"),
-                       F.struct(F.col("house").alias("h"), "x", "y").alias("site")).unionByName(
-        cands.select(*GROUP, F.col("h").alias("pos"), F.lit(1).alias("kind"), "base_id",
-                     F.lit(None).cast("struct<h:bigint,x:double,y:double>").alias("site"))
+def interpolate_on_streets(points: DataFrame, anchors: DataFrame) -> DataFrame:
+    """For distinct query points (group, ``h``): the nearest anchors at or below and at or above, and the position.
+
+    One window per street group orders its anchors and query houses; both
+    are distinct per house number, so a partition holds at most twice the
+    street's house numbers however many permits share an address.
+    """
+    rows = anchors.select(
+        *GROUP, F.col("house").alias("pos"), F.lit(0).alias("kind"),
+        F.struct(F.col("house").alias("h"), "x", "y").alias("site"),
+    ).unionByName(
+        points.select(*GROUP, F.col("h").alias("pos"), F.lit(1).alias("kind"),
+                      F.lit(None).cast("struct<h:bigint,x:double,y:double>").alias("site"))
     )
     order = Window.partitionBy(*GROUP).orderBy("pos", "kind")
     before = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -140,10 +145,18 @@ def street_interpolation(t: TableSet) -> DataFrame:
     x = F.when(same, F.col("lo.x")).otherwise(F.col("lo.x") + frac * (F.col("hi.x") - F.col("lo.x")))
     y = F.when(same, F.col("lo.y")).otherwise(F.col("lo.y") + frac * (F.col("hi.y") - F.col("lo.y")))
     return scan.select(
-        "base_id", F.col("lo.h").alias("lo_house"), F.col("hi.h").alias("hi_house"), x.alias("x"), y.alias("y")
+        *GROUP, F.col("pos").alias("h"), F.col("lo.h").alias("lo_house"), F.col("hi.h").alias("hi_house"),
+        x.alias("x"), y.alias("y"),
     )
 
 
+def street_interpolation(t: TableSet) -> DataFrame:
+    """Unmatched candidates placed between their street's nearest lower and higher house numbers."""
+    cands = unmatched_numbered(t)
+    placed = interpolate_on_streets(cands.select(*GROUP, "h").distinct(), anchor_sites(t.address_sites))
+    return cands.join(placed, [*GROUP, "h"]).select("base_id", "lo_house", "hi_house", "x", "y")
+
+
 def street_models(sites: DataFrame, min_houses: int = MIN_MODEL_HOUSES) -> DataFrame:
     """Per street group with enough houses: x = a + b*house and y = c + d*house by least squares."""
     refs = anchor_sites(sites)

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from parcelpoint import schemas
 from parcelpoint.operators.inspections import PASS_RESULTS, final_codes
+from parcelpoint.operators.util import broadcast_if_small
 from parcelpoint.streaming.common import latest_per_key, read_stream, run_available, write_batch
 
 PASSED_FINALS = T.StructType(
@@ -48,7 +49,7 @@ def streaming_passed_finals(
     ``codes`` is the static code table, joined to each micro-batch.
     """
     stream = read_stream(spark, inspections_source, schemas.INSPECTIONS, max_files_per_trigger)
-    finals = stream.join(F.broadcast(final_codes(codes)), "inspection_code").where(
+    finals = stream.join(broadcast_if_small(final_codes(codes), 100_000), "inspection_code").where(
         F.col("result").isin(*PASS_RESULTS)
     )
     agg = finals.groupBy("permit_no").agg(F.count("insp_req_id").alias("n"))

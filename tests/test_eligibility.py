@@ -63,3 +63,12 @@ def test_flags_decide_eligibility(tables):
 def test_candidates_once_per_project(tables):
     ids = [r.base_id for r in geocode_candidates(tables).collect()]
     assert sorted(ids) == sorted(pid for pid, case in CASES.items() if case[3])
+
+
+def test_restricted_children_give_same_candidates(spark, odd):
+    from parcelpoint.plans.candidates import candidate_rows
+    from parcelpoint.sources.tables import load_tables
+
+    t = load_tables(spark, odd)
+    full = sorted(tuple(r) for r in candidate_rows(t).collect())
+    assert full == sorted(tuple(r) for r in candidate_rows(t, restrict_children=True).collect())
