@@ -14,19 +14,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelpoint.functions.numbers import round_half_even_int
+from parcelpoint.operators.joins import split_lookup_join
 
 SOURCE_ADDRESS = "address"
 SOURCE_PARCEL = "parcel"
 SOURCE_NONE = "none"
 
 
-def attach_points(candidates: DataFrame, address_points: DataFrame, parcel_points: DataFrame) -> DataFrame:
+def attach_points(
+    candidates: DataFrame, address_points: DataFrame, parcel_points: DataFrame, split_hot_keys: bool = False
+) -> DataFrame:
     """Candidates with both lookups attached, exact (binary) on key and parcel number.
 
     Adds a_hit, a_x, a_y (raw address point) and p_hit, p_x, p_y (raw
     centroid). Both point tables are unique on their key, so neither join
-    multiplies rows; a hot key on the candidate side is split by adaptive
-    skew-join handling.
+    multiplies rows. A hot key on the candidate side is split by adaptive
+    skew-join handling, or, with ``split_hot_keys`` (for materialized
+    candidates, as it counts them), by :func:`split_lookup_join`.
     """
     a = address_points.select(
         "lookup_key", F.lit(True).alias("a_hit"), F.col("x").alias("a_x"), F.col("y").alias("a_y")
@@ -34,7 +38,10 @@ def attach_points(candidates: DataFrame, address_points: DataFrame, parcel_point
     p = parcel_points.select(
         F.col("pin").alias("parcel_no"), F.lit(True).alias("p_hit"), F.col("x").alias("p_x"), F.col("y").alias("p_y")
     )
-    out = candidates.join(a, "lookup_key", "left").join(p, "parcel_no", "left")
+    if split_hot_keys:
+        out = split_lookup_join(split_lookup_join(candidates, a, "lookup_key"), p, "parcel_no")
+    else:
+        out = candidates.join(a, "lookup_key", "left").join(p, "parcel_no", "left")
     return out.withColumn("a_hit", F.coalesce("a_hit", F.lit(False))).withColumn(
         "p_hit", F.coalesce("p_hit", F.lit(False))
     )

@@ -138,10 +138,10 @@ def requested_points(candidates: DataFrame, t: TableSet) -> tuple[DataFrame, Dat
     return latest_per_key(sites), parcel_points(shapes)
 
 
-def resolve(candidates: DataFrame, t: TableSet) -> DataFrame:
+def resolve(candidates: DataFrame, t: TableSet, split_hot_keys: bool = False) -> DataFrame:
     """Attach both points to ``candidates`` and choose, round and flag their coordinates."""
     address, parcel = requested_points(candidates, t)
-    return choose(attach_points(candidates, address, parcel))
+    return choose(attach_points(candidates, address, parcel, split_hot_keys))
 
 
 def resolution(
@@ -225,7 +225,7 @@ def run_pass(
     # and the main join all read this copy instead of re-planning the
     # eligibility joins in every branch.
     cands = _materialize(cands, f"{out_dir}/candidates")
-    res = _materialize(resolve(cands, t), f"{out_dir}/resolution")
+    res = _materialize(resolve(cands, t, split_hot_keys=True), f"{out_dir}/resolution")
     updates = _materialize(stage_updates(res), f"{out_dir}/updates")
     append(reject_rows(res, application), rejects_path)
     small = broadcast_if_small(updates, max_rows=UPDATE_BROADCAST_ROWS)
