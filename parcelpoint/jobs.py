@@ -16,7 +16,7 @@ from parcelpoint.functions.numbers import round_half_even_int
 from parcelpoint.operators import geometry, inspections as insp, permits as perm, projects, sites
 from parcelpoint.plans import candidates as cand
 from parcelpoint.plans import geocode as geo
-from parcelpoint.session import run_folder, time_limit
+from parcelpoint.session import run_folder, time_limit, work_dir
 from parcelpoint.sinks.writeback import stamp_updates as _stamp
 from parcelpoint.sources.tables import TableSet, load_tables, read_table
 from parcelpoint.sources.tables import parameterized_scan as _parameterized_scan
@@ -31,6 +31,20 @@ def _t(spark: SparkSession, path: str) -> TableSet:
     return load_tables(spark, path)
 
 
+def _log_table(spark: SparkSession, name: str) -> str:
+    """Append-only table shared by all runs under the work folder (rejects, outbox)."""
+    return f"{work_dir(spark)}/{name}"
+
+
+def _append_run_rows(spark: SparkSession, rows: DataFrame, job: str, table: str) -> DataFrame:
+    """Write this run's rows once, append them to the shared table, and return them."""
+    out = f"{run_folder(spark, job)}/{table}"
+    rows.write.parquet(out)
+    mine = spark.read.parquet(out)
+    mine.write.mode("append").parquet(_log_table(spark, table))
+    return mine
+
+
 # --- scans -----------------------------------------------------------------
 
 
@@ -254,11 +268,15 @@ def stamp_updates(spark: SparkSession, path: str) -> DataFrame:
 
 
 def geocode_pass(spark: SparkSession, path: str) -> DataFrame:
-    return geo.geocode_pass(_t(spark, path), run_folder(spark, "geocode_pass"), DEFAULT_RUN_TS)
+    return geo.geocode_pass(
+        _t(spark, path), run_folder(spark, "geocode_pass"), DEFAULT_RUN_TS, rejects_path=_log_table(spark, "rejects")
+    )
 
 
 def full_regeocode(spark: SparkSession, path: str) -> DataFrame:
-    return geo.full_regeocode(_t(spark, path), run_folder(spark, "full_regeocode"), DEFAULT_RUN_TS)
+    return geo.full_regeocode(
+        _t(spark, path), run_folder(spark, "full_regeocode"), DEFAULT_RUN_TS, rejects_path=_log_table(spark, "rejects")
+    )
 
 
 def batched_drain(spark: SparkSession, path: str) -> DataFrame:
@@ -266,11 +284,10 @@ def batched_drain(spark: SparkSession, path: str) -> DataFrame:
 
 
 def reject_log(spark: SparkSession, path: str) -> DataFrame:
-    from parcelpoint.sinks.logs import append, reject_rows
+    """This run's rejected candidates, also appended to the shared rejects table."""
+    from parcelpoint.sinks.logs import reject_rows
 
-    out = run_folder(spark, "reject_log")
-    append(reject_rows(geo.resolution(_t(spark, path))), f"{out}/rejects")
-    return spark.read.parquet(f"{out}/rejects")
+    return _append_run_rows(spark, reject_rows(geo.resolution(_t(spark, path))), "reject_log", "rejects")
 
 
 def in_alert_window(spark: SparkSession, path: str) -> DataFrame:
@@ -289,25 +306,22 @@ def backlog_by_city(spark: SparkSession, path: str) -> DataFrame:
 
 
 def backlog_alert(spark: SparkSession, path: str) -> DataFrame:
-    """The alert row, if it fires at the default run time, appended to the outbox first."""
+    """The alert row, if it fires at the default run time; its outbox row is appended to the shared outbox."""
     from parcelpoint.plans.monitor import backlog_alert as _alert, outbox_rows
-    from parcelpoint.sinks.logs import append
 
-    alert = _alert(cand.geocode_candidates(_t(spark, path)), DEFAULT_RUN_TS)
-    out = run_folder(spark, "backlog_alert")
-    alert.write.parquet(f"{out}/alert")
-    alert = spark.read.parquet(f"{out}/alert")
-    append(outbox_rows(alert), f"{out}/outbox")
+    out = f"{run_folder(spark, 'backlog_alert')}/alert"
+    _alert(cand.geocode_candidates(_t(spark, path)), DEFAULT_RUN_TS).write.parquet(out)
+    alert = spark.read.parquet(out)
+    outbox_rows(alert).write.mode("append").parquet(_log_table(spark, "outbox"))
     return alert
 
 
 def outbox_append(spark: SparkSession, path: str) -> DataFrame:
+    """The outbox row this run queues (none when the alert does not fire), appended to the shared outbox."""
     from parcelpoint.plans.monitor import backlog_alert as _alert, outbox_rows
-    from parcelpoint.sinks.logs import append
 
-    out = run_folder(spark, "outbox_append")
-    append(outbox_rows(_alert(cand.geocode_candidates(_t(spark, path)), DEFAULT_RUN_TS)), f"{out}/outbox")
-    return spark.read.schema(schemas.OUTBOX).parquet(f"{out}/outbox")
+    rows = outbox_rows(_alert(cand.geocode_candidates(_t(spark, path)), DEFAULT_RUN_TS))
+    return _append_run_rows(spark, rows, "outbox_append", "outbox")
 
 
 def unresolved_report(spark: SparkSession, path: str) -> DataFrame:

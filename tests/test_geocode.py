@@ -1,5 +1,7 @@
 """The flagship result against SQL fed with JTS centroids, and the resolution rules."""
 
+import pytest
+
 from compare import diff_rows, duck_views
 from jts import union_by_pin
 from parcelpoint import jobs
@@ -9,18 +11,70 @@ from parcelpoint.plans.geocode import GEOCODE_PERMITS_SQL
 from parcelpoint.sources.tables import read_table
 
 
-def test_geocode_permits_matches_sql(spark, odd):
+@pytest.fixture(scope="module")
+def duck(spark, odd):
+    """DuckDB over the odd tables plus JTS centroids and the flagship result in SQL."""
     shapes = read_table(spark, odd, "parcel_shapes")
     usable = [(r.pin, [[v.asDict() for v in rg] for rg in r.rings]) for r in G.usable_shapes(shapes).collect()]
     points = [(pin, cx, cy) for pin, (area, cx, cy, _) in union_by_pin(spark, usable).items() if area >= 1e-9]
     con = duck_views(odd)
     con.execute("CREATE TABLE parcel_points (pin VARCHAR, x DOUBLE, y DOUBLE)")
     con.executemany("INSERT INTO parcel_points VALUES (?, ?, ?)", points)
-    want = con.execute(GEOCODE_PERMITS_SQL).fetchall()
+    con.execute(f"CREATE TABLE g AS {GEOCODE_PERMITS_SQL}")
+    return con
+
+
+def test_geocode_permits_matches_sql(spark, odd, duck):
+    want = duck.execute("SELECT * FROM g").fetchall()
     got = [tuple(r) for r in jobs.geocode_permits(spark, odd).collect()]
     assert diff_rows(got, want, rel=1e-12, abs_=1e-6) is None
 
 
+RESOLVED = "NOT rejected AND x <> 0"
+DERIVED = {
+    "resolved_only": f"SELECT base_id, x, y FROM g WHERE {RESOLVED}",
+    "stage_updates": f"""SELECT base_id, parcel_no, lookup_key, CAST(x AS DOUBLE), CAST(y AS DOUBLE),
+        address_x, address_y, parcel_x, parcel_y FROM g WHERE {RESOLVED}""",
+    "stamp_updates": f"SELECT base_id, parcel_no, lookup_key, TIMESTAMP '2024-02-01 07:15:00' FROM g WHERE {RESOLVED}",
+    "unresolved_report": """SELECT base_id, lookup_key, parcel_no,
+        CASE WHEN rejected THEN 'rejected' WHEN source = 'none' THEN 'no_match' ELSE 'rounds_to_zero' END
+        FROM g WHERE rejected OR x = 0""",
+    "geocode_outcome_counts": """SELECT o.outcome, count(g.base_id) FROM (VALUES ('address'), ('parcel'),
+        ('rounds_to_zero'), ('rejected'), ('no_match')) o(outcome)
+        LEFT JOIN g ON o.outcome = CASE WHEN g.rejected THEN 'rejected' WHEN g.source = 'none' THEN 'no_match'
+          WHEN g.x = 0 THEN 'rounds_to_zero' ELSE g.source END
+        GROUP BY o.outcome""",
+    "match_rate_by_zip": f"""SELECT p.zip, count(*), count(*) FILTER (WHERE g.source = 'address' AND {RESOLVED.replace('x', 'g.x').replace('rejected', 'g.rejected')}),
+        count(*) FILTER (WHERE g.source = 'parcel' AND NOT g.rejected AND g.x <> 0),
+        count(*) FILTER (WHERE g.rejected OR g.x = 0),
+        count(*) FILTER (WHERE g.source = 'address' AND NOT g.rejected AND g.x <> 0) / count(*)
+        FROM g JOIN permits p ON g.base_id = p.base_id GROUP BY p.zip""",
+    "geocode_pass": f"""SELECT p.base_id, p.addr_number, p.pre_dir, p.street, p.post_dir, p.city, p.zip, p.parcel_no,
+        coalesce(u.x, p.x), CASE WHEN u.base_id IS NULL THEN p.y ELSE u.y END,
+        CASE WHEN u.base_id IS NULL THEN p.address_x ELSE u.address_x END,
+        CASE WHEN u.base_id IS NULL THEN p.address_y ELSE u.address_y END,
+        CASE WHEN u.base_id IS NULL THEN p.parcel_x ELSE u.parcel_x END,
+        CASE WHEN u.base_id IS NULL THEN p.parcel_y ELSE u.parcel_y END,
+        CASE WHEN u.base_id IS NULL THEN p.geocoded_at ELSE TIMESTAMP '2024-02-01 07:15:00' END,
+        CASE WHEN u.base_id IS NULL THEN p.geocoded_parcel ELSE u.parcel_no END,
+        CASE WHEN u.base_id IS NULL THEN p.geocoded_address ELSE u.lookup_key END
+        FROM permits p LEFT JOIN (SELECT * FROM g WHERE {RESOLVED}) u ON p.base_id = u.base_id""",
+}
+
+
+@pytest.mark.parametrize("name", sorted(DERIVED))
+def test_derived_results_match_sql(spark, odd, duck, name):
+    got = [tuple(r) for r in getattr(jobs, name)(spark, odd).collect()]
+    want = duck.execute(DERIVED[name]).fetchall()
+    assert diff_rows(got, want, rel=1e-12, abs_=1e-6) is None
+
+
+def test_reject_log_rows(spark, odd, duck):
+    got = sorted((r.base_id, r.error_source, r.application) for r in jobs.reject_log(spark, odd).collect())
+    want = sorted((b, s, "permit_geocoder") for b, s in duck.execute("SELECT base_id, source FROM g WHERE rejected").fetchall())
+    assert got == want
+
+
 RES_SCHEMA = "base_id long, a_hit boolean, a_x double, a_y double, p_hit boolean, p_x double, p_y double"
 
 

@@ -38,3 +38,16 @@ def test_parameterized_scan_binds_values(spark, small):
     assert "PushedFilters: [IsNotNull(requested_at), GreaterThanOrEqual(requested_at" in plan
     with pytest.raises(ValueError):
         parameterized_scan(spark, insp, "2015-01-01' OR '1'='1", "2016-01-01")
+
+
+def test_time_limit_cancels_long_jobs(spark):
+    import time
+
+    from parcelpoint.session import time_limit
+
+    start = time.time()
+    with pytest.raises(Exception):
+        with time_limit(spark, 1.0):
+            spark.range(0, 20_000_000_000, numPartitions=4).selectExpr("sum(id * id % 7)").collect()
+    assert time.time() - start < 60
+    assert spark.range(10).count() == 10
