@@ -228,6 +228,11 @@ def centroid_outside_parcel(spark: SparkSession, path: str) -> DataFrame:
     return geometry.centroid_outside_parcel(_t(spark, path).parcel_shapes)
 
 
+def parcel_interior_point(spark: SparkSession, path: str) -> DataFrame:
+    """A point inside each parcel: its centroid when inside, else the middle of its widest covered span."""
+    return geometry.parcel_interior_points(_t(spark, path).parcel_shapes)
+
+
 def shapes_for_parcels(spark: SparkSession, path: str) -> DataFrame:
     t = _t(spark, path)
     keys = cand.distinct_parcel_keys(cand.geocode_candidates(t)).withColumnRenamed("parcel_no", "pin")

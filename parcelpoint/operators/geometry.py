@@ -130,7 +130,7 @@ def _ring_rows(pieces: DataFrame) -> DataFrame:
     # filter the optimizer pushes below it.
     per_ring = f"transform(rings, (r, ring_idx) -> named_struct('ring_idx', ring_idx, 'r', r, 's', {_RING_SUMS}))"
     rings = pieces.select(
-        "pin", "piece_id", "copies", "ox", "oy", "max_x", "max_y", "n_uniq", "n_vertices",
+        "pin", "piece_id", "copies", "ox", "oy", "max_x", "max_y", "n_uniq", "n_vertices", "miny", "maxy",
         F.inline(F.expr(per_ring)),
     )
     rings = rings.select("*", "s.a2", "s.mx6", "s.my6").drop("s")
@@ -395,3 +395,52 @@ def centroid_outside_parcel(shapes: DataFrame) -> DataFrame:
         .where(~F.coalesce(F.col("inside"), F.lit(False)))
         .select("pin", F.col("px").alias("x"), F.col("py").alias("y"))
     )
+
+
+def parcel_interior_points(shapes: DataFrame) -> DataFrame:
+    """A point inside each parcel with area: the centroid when it lies inside, else an interior point.
+
+    The interior point lies on the horizontal line through the middle of
+    the largest piece's height, which always crosses that piece. Along the
+    line, edge crossings ordered by x with a running sum of their weights
+    give the covered intervals of the union; the midpoint of the widest one
+    is returned. Columns: pin, x, y, source ('centroid' or 'interior').
+    """
+    cents = parcel_centroid(shapes).where(F.col("x").isNotNull())
+    outside = centroid_outside_parcel(shapes).select("pin", F.lit(True).alias("_out"))
+    cents = cents.join(outside, "pin", "left")
+    pieces, _ = _pieces_with_origin(shapes)
+    rings = _ring_rows(pieces)
+    areas = rings.groupBy("pin", "piece_id").agg(
+        F.sum(F.col("f") * F.col("a2")).alias("a2"), F.first("miny").alias("miny"), F.first("maxy").alias("maxy")
+    )
+    line = areas.groupBy("pin").agg(F.max(F.struct("a2", "miny", "maxy")).alias("b")).select(
+        "pin", ((F.col("b.miny") + F.col("b.maxy")) / 2).alias("y0")
+    )
+    edges = rings.where(F.col("f") != 0).join(line, "pin").select(
+        "pin", "f", "y0", "ox", "oy", F.explode(F.expr(_LOCAL_EDGES)).alias("e")
+    )
+    ly = F.col("y0") - F.col("oy")
+    y1, y2, x1, x2 = F.col("e.y1"), F.col("e.y2"), F.col("e.x1"), F.col("e.x2")
+    crossing = edges.where((y1 > ly) != (y2 > ly)).select(
+        "pin",
+        "y0",
+        (F.col("ox") + x1 + F.try_divide((ly - y1) * (x2 - x1), y2 - y1)).alias("x"),
+        (F.col("f") * F.when(y2 < y1, 1.0).otherwise(-1.0)).alias("w"),
+    )
+    along = Window.partitionBy("pin").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    nxt = Window.partitionBy("pin").orderBy("x")
+    spans = crossing.withColumn("depth", F.sum("w").over(along)).withColumn("x_next", F.lead("x").over(nxt))
+    covered = spans.where((F.col("depth") > 0.5) & F.col("x_next").isNotNull())
+    best = covered.groupBy("pin").agg(
+        F.max(F.struct((F.col("x_next") - F.col("x")).alias("width"), ((F.col("x") + F.col("x_next")) / 2).alias("mx"),
+                       "y0")).alias("b")
+    )
+    out = cents.join(best, "pin", "left")
+    inside = F.col("_out").isNull()
+    return out.select(
+        "pin",
+        F.when(inside, F.col("x")).otherwise(F.col("b.mx")).alias("x"),
+        F.when(inside, F.col("y")).otherwise(F.col("b.y0")).alias("y"),
+        F.when(inside, F.lit("centroid")).otherwise(F.lit("interior")).alias("source"),
+    )

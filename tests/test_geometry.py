@@ -129,3 +129,19 @@ def test_extent_ignores_unusable_rows(spark):
     df = shapes_df(spark, {"p": [[box(0, 0, 2, 2)], [[(100, 100), (101, 100), (101, 101)]]]})
     r = G.parcel_extent(df).collect()[0]
     assert (r.min_x, r.min_y, r.max_x, r.max_y) == (0, 0, 2, 2)
+
+
+def test_interior_points(golden, spark, odd):
+    _, df = golden
+    got = {r.pin: r for r in G.parcel_interior_points(df).collect()}
+    assert set(got) == set(GOLDEN)
+    assert (got["u_shape"].source, got["u_shape"].x, got["u_shape"].y) in {("interior", 0.5, 3.0), ("interior", 5.5, 3.0)}
+    assert (got["disjoint"].source, got["disjoint"].x, got["disjoint"].y) == ("interior", 12.0, 2.0)
+    assert got["triangle"].source == "centroid" and (got["triangle"].x, got["triangle"].y) == (2.0, 1.0)
+    shapes = read_table(spark, odd, "parcel_shapes")
+    usable = [(r.pin, [[v.asDict() for v in rg] for rg in r.rings]) for r in G.usable_shapes(shapes).collect()]
+    ref = union_by_pin(spark, usable)
+    points = G.parcel_interior_points(shapes).collect()
+    assert len(points) == sum(1 for a, *_ in ref.values() if a >= 1e-9)
+    for r in points:
+        assert covers(spark, ref[r.pin][3], r.x, r.y), r.pin
