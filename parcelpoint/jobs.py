@@ -37,11 +37,13 @@ def _log_table(spark: SparkSession, name: str) -> str:
 
 
 def _append_run_rows(spark: SparkSession, rows: DataFrame, job: str, table: str) -> DataFrame:
-    """Write this run's rows once, append them to the shared table, and return them."""
-    out = f"{run_folder(spark, job)}/{table}"
-    rows.write.parquet(out)
-    mine = spark.read.parquet(out)
-    mine.write.mode("append").parquet(_log_table(spark, table))
+    """Write this run's rows once, add them to the shared table, and return them."""
+    from parcelpoint.sinks.logs import append, run_id_for
+
+    folder = run_folder(spark, job)
+    rows.write.parquet(f"{folder}/{table}")
+    mine = spark.read.parquet(f"{folder}/{table}")
+    append(mine, _log_table(spark, table), run_id_for(folder))
     return mine
 
 
@@ -311,13 +313,14 @@ def backlog_by_city(spark: SparkSession, path: str) -> DataFrame:
 
 
 def backlog_alert(spark: SparkSession, path: str) -> DataFrame:
-    """The alert row, if it fires at the default run time; its outbox row is appended to the shared outbox."""
+    """The alert row, if it fires at the default run time; its outbox row is added to the shared outbox."""
     from parcelpoint.plans.monitor import backlog_alert as _alert, outbox_rows
+    from parcelpoint.sinks.logs import append, run_id_for
 
-    out = f"{run_folder(spark, 'backlog_alert')}/alert"
-    _alert(cand.geocode_candidates(_t(spark, path)), DEFAULT_RUN_TS).write.parquet(out)
-    alert = spark.read.parquet(out)
-    outbox_rows(alert).write.mode("append").parquet(_log_table(spark, "outbox"))
+    folder = run_folder(spark, "backlog_alert")
+    _alert(cand.geocode_candidates(_t(spark, path)), DEFAULT_RUN_TS).write.parquet(f"{folder}/alert")
+    alert = spark.read.parquet(f"{folder}/alert")
+    append(outbox_rows(alert), _log_table(spark, "outbox"), run_id_for(folder))
     return alert
 
 

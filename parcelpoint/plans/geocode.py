@@ -22,8 +22,8 @@ from parcelpoint.operators.resolve import attach_points, choose
 from parcelpoint.operators.util import broadcast_if_small
 from parcelpoint.operators.sites import keyed_valid_sites, latest_per_key
 from parcelpoint.plans.candidates import candidate_rows
-from parcelpoint.sinks.logs import APPLICATION, append, reject_rows
-from parcelpoint.sinks.writeback import apply_updates, stage_updates, write_snapshot
+from parcelpoint.sinks.logs import APPLICATION, append, reject_rows, run_id_for
+from parcelpoint.sinks.writeback import apply_updates, stage_updates
 from parcelpoint.sources.tables import TableSet
 
 # Largest updates table broadcast to the write-back join; larger ones are
@@ -195,9 +195,22 @@ class PassResult:
     resolution: str
 
 
+def _complete(spark, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def _materialize(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` to ``path`` unless an earlier attempt of the run completed it; read it back.
+
+    A pass rerun with the same folder after a failure resumes from its last
+    completed step instead of recomputing or duplicating it.
+    """
+    spark = df.sparkSession
+    if not _complete(spark, path):
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def run_pass(
@@ -212,9 +225,11 @@ def run_pass(
 ) -> PassResult:
     """One pass: resolve candidates, write updates, append rejects, write the next snapshot.
 
-    ``out_dir`` must be a new folder; the snapshot goes to ``out_dir/snapshot``
-    and never over the input. ``batch_size`` keeps only the candidates with
-    the smallest ids. ``run_ts`` is fixed once for every output of the pass.
+    ``out_dir`` is the pass's own folder; the snapshot goes to
+    ``out_dir/snapshot`` and never over the input. Rerunning with the same
+    folder resumes after the last completed step. ``batch_size`` keeps only
+    the candidates with the smallest ids. ``run_ts`` is fixed once for every
+    output of the pass.
     """
     if run_ts is None:
         run_ts = _dt.datetime.now().replace(microsecond=0)
@@ -227,9 +242,9 @@ def run_pass(
     cands = _materialize(cands, f"{out_dir}/candidates")
     res = _materialize(resolve(cands, t, split_hot_keys=True), f"{out_dir}/resolution")
     updates = _materialize(stage_updates(res), f"{out_dir}/updates")
-    append(reject_rows(res, application), rejects_path)
+    append(reject_rows(res, application), rejects_path, run_id_for(out_dir))
     small = broadcast_if_small(updates, max_rows=UPDATE_BROADCAST_ROWS)
-    write_snapshot(apply_updates(t.permits, small, run_ts, check_unique=False), f"{out_dir}/snapshot")
+    _materialize(apply_updates(t.permits, small, run_ts, check_unique=False), f"{out_dir}/snapshot")
     return PassResult(f"{out_dir}/snapshot", f"{out_dir}/updates", rejects_path, f"{out_dir}/resolution")
 
 
@@ -286,5 +301,5 @@ def batched_drain(
         current = current.replace(permits=spark.read.parquet(result.snapshot))
         if n < batch_size:
             break
-    spark.createDataFrame(log, "pass int, candidates long").write.parquet(f"{out_dir}/passes")
+    spark.createDataFrame(log, "pass int, candidates long").write.mode("overwrite").parquet(f"{out_dir}/passes")
     return current.permits

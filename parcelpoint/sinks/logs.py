@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,18 @@ def reject_rows(resolution: DataFrame, application: str = APPLICATION) -> DataFr
     )
 
 
-def append(df: DataFrame, path: str) -> None:
-    """Append ``df`` to the table at ``path``; earlier rows are never rewritten."""
-    df.write.mode("append").parquet(path)
+RUN_COLUMN = "run_id"
+
+
+def run_id_for(folder: str) -> str:
+    """A stable id for the run writing into ``folder`` (the same on every retry)."""
+    return uuid.uuid5(uuid.NAMESPACE_URL, folder).hex
+
+
+def append(df: DataFrame, path: str, run_id: str) -> None:
+    """Add this run's rows to the log table at ``path``.
+
+    Each run owns the partition ``run_id=...``; a retry of the same run
+    replaces only its own rows, and rows of other runs are never rewritten.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/{RUN_COLUMN}={run_id}")

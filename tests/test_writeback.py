@@ -68,3 +68,14 @@ def test_batched_drain_records_passes(spark, odd):
     assert [p for p, _ in passes] == [1, 2, 3] and all(n == 100 for _, n in passes)
     updated = snap.where(F.col("geocoded_at") == F.lit("2024-02-01 07:15:00").cast("timestamp_ntz")).count()
     assert 0 < updated <= 300
+
+
+def test_rerun_in_same_folder_resumes_without_duplicates(spark, odd):
+    t = load_tables(spark, odd)
+    out = run_folder(spark, "resume")
+    first = geo.run_pass(t, out, f"{out}/rejects", "2024-02-01 07:15:00")
+    snap1 = _rows(spark.read.parquet(first.snapshot))
+    rejects1 = spark.read.parquet(first.rejects).count()
+    second = geo.run_pass(t, out, f"{out}/rejects", "2024-02-01 07:15:00")
+    assert diff_rows(_rows(spark.read.parquet(second.snapshot)), snap1) is None
+    assert spark.read.parquet(second.rejects).count() == rejects1
