@@ -30,8 +30,11 @@ def project_permits(permits: DataFrame) -> DataFrame:
 
 
 def has_parcel_cond(col: str = "parcel_no") -> Column:
-    """The parcel number holds a character other than space."""
-    return F.coalesce(F.length(F.trim(F.col(col))) > 0, F.lit(False))
+    """The parcel number holds a character other than space.
+
+    The separate ``IS NOT NULL`` conjunct is pushed to the Parquet scan.
+    """
+    return F.col(col).isNotNull() & F.coalesce(F.length(F.trim(F.col(col))) > 0, F.lit(False))
 
 
 def has_parcel(permits: DataFrame) -> DataFrame:
