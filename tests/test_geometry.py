@@ -145,3 +145,52 @@ def test_interior_points(golden, spark, odd):
     assert len(points) == sum(1 for a, *_ in ref.values() if a >= 1e-9)
     for r in points:
         assert covers(spark, ref[r.pin][3], r.x, r.y), r.pin
+
+
+def _ring_area(r):
+    return abs(sum(r[i]["x"] * r[i + 1]["y"] - r[i + 1]["x"] * r[i]["y"] for i in range(len(r) - 1))) / 2
+
+
+def _issues(row):
+    pin, rings = row.pin, row.rings
+    rings = None if rings is None else [None if r is None else [None if v is None else v.asDict() for v in r] for r in rings]
+    out = set()
+    if pin is None:
+        out.add("null_pin")
+    if not rings:
+        out.add("null_rings")
+        return sorted(out)
+    if any(r is None or any(v is None or v["x"] is None or v["y"] is None for v in r) for r in rings):
+        out.add("null_coordinate")
+    if any(r is not None and len(r) < 4 for r in rings):
+        out.add("short_ring")
+    if any(r is not None and len(r) > 0 and r[0] != r[-1] for r in rings):
+        out.add("open_ring")
+    if not out - {"null_pin"}:
+        area = _ring_area(rings[0]) - sum(_ring_area(r) for r in rings[1:])
+        if area < 1e-9:
+            out.add("zero_area")
+    return sorted(out)
+
+
+def test_shape_checks_extent_and_overlap_brute_force(spark, odd):
+    shapes = read_table(spark, odd, "parcel_shapes")
+    rows = shapes.collect()
+    want_issues = {r.shape_id: _issues(r) for r in rows if _issues(r)}
+    got_issues = {r.shape_id: r.issues for r in validate_parcel_shapes(shapes).collect()}
+    assert got_issues == want_issues
+    usable = [r for r in rows if r.pin is not None and r.rings and not _issues(r) or (r.pin is not None and _issues(r) == ["zero_area"])]
+    ext, sums = {}, {}
+    for r in usable:
+        pts = [v for rg in r.rings for v in rg]
+        e = ext.get(r.pin, (math.inf, math.inf, -math.inf, -math.inf))
+        ext[r.pin] = (min(e[0], *(v.x for v in pts)), min(e[1], *(v.y for v in pts)),
+                      max(e[2], *(v.x for v in pts)), max(e[3], *(v.y for v in pts)))
+        rings = [[v.asDict() for v in rg] for rg in r.rings]
+        sums[r.pin] = sums.get(r.pin, 0.0) + _ring_area(rings[0]) - sum(_ring_area(x) for x in rings[1:])
+    got_ext = {r.pin: (r.min_x, r.min_y, r.max_x, r.max_y) for r in G.parcel_extent(shapes).collect()}
+    assert got_ext == ext
+    ref = union_by_pin(spark, [(r.pin, [[v.asDict() for v in rg] for rg in r.rings]) for r in usable])
+    for r in G.parcel_overlap_area(shapes).collect():
+        assert math.isclose(r.sum_area, sums[r.pin], rel_tol=1e-7)
+        assert math.isclose(r.overlap_area, sums[r.pin] - ref[r.pin][0], rel_tol=1e-6, abs_tol=1e-4)
