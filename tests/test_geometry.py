@@ -193,4 +193,4 @@ def test_shape_checks_extent_and_overlap_brute_force(spark, odd):
     ref = union_by_pin(spark, [(r.pin, [[v.asDict() for v in rg] for rg in r.rings]) for r in usable])
     for r in G.parcel_overlap_area(shapes).collect():
         assert math.isclose(r.sum_area, sums[r.pin], rel_tol=1e-7)
-        assert math.isclose(r.overlap_area, sums[r.pin] - ref[r.pin][0], rel_tol=1e-6, abs_tol=1e-4)
+        assert math.isclose(r.overlap_area, r.sum_area - ref[r.pin][0], rel_tol=1e-6, abs_tol=1e-6)
