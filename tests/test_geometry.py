@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from jts import covers, union_by_pin
 from parcelpoint import schemas

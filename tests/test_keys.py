@@ -1,7 +1,6 @@
 """Address keys: the worked cases of both sides and the normalized form."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from parcelpoint.functions.keys import normalized_permit_key, normalized_site_key, permit_key, site_key
 

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from parcelpoint.functions.clock import in_alert_window
 from parcelpoint.operators.permits import stale_flags
