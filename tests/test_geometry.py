@@ -193,3 +193,41 @@ def test_shape_checks_extent_and_overlap_brute_force(spark, odd):
     for r in G.parcel_overlap_area(shapes).collect():
         assert math.isclose(r.sum_area, sums[r.pin], rel_tol=1e-7)
         assert math.isclose(r.overlap_area, r.sum_area - ref[r.pin][0], rel_tol=1e-6, abs_tol=1e-6)
+
+
+def _random_parcels(seed: int, n: int):
+    """Random parcels of boxes, triangles and boxes with holes, overlapping, in either winding, with copies."""
+    import random
+
+    rnd = random.Random(seed)
+    cases = {}
+    for k in range(n):
+        ox, oy = 400000 + rnd.uniform(0, 2e5), 2.0e6 + rnd.uniform(0, 2e5)
+        polys = []
+        for _ in range(rnd.randint(1, 6)):
+            x0, y0 = ox + rnd.uniform(0, 300), oy + rnd.uniform(0, 300)
+            w, h = rnd.uniform(5, 200), rnd.uniform(5, 200)
+            kind = rnd.random()
+            if kind < 0.5:
+                poly = [box(x0, y0, x0 + w, y0 + h)]
+            elif kind < 0.8:
+                poly = [[(x0, y0), (x0 + w, y0 + rnd.uniform(-50, 50)), (x0 + rnd.uniform(0, w), y0 + h), (x0, y0)]]
+            else:
+                poly = [box(x0, y0, x0 + w, y0 + h), box(x0 + w * 0.25, y0 + h * 0.25, x0 + w * 0.5, y0 + h * 0.6)]
+            poly = [list(reversed(r)) if rnd.random() < 0.5 else r for r in poly]
+            polys.append(poly)
+            if rnd.random() < 0.15:
+                polys.append(poly)
+        cases[f"R{k:04d}"] = polys
+    return cases
+
+
+def test_random_parcels_match_jts(spark):
+    cases = _random_parcels(7, 200)
+    df = shapes_df(spark, cases)
+    got = {r.pin: r for r in G.union_moments(df).collect()}
+    ref = union_by_pin(spark, [(pin, [ring(r) for r in poly]) for pin, polys in cases.items() for poly in polys])
+    assert set(got) == set(ref)
+    for pin, (area, cx, cy, _) in ref.items():
+        assert math.isclose(got[pin].area, area, rel_tol=1e-9), pin
+        assert abs(got[pin].x - cx) < 1e-6 and abs(got[pin].y - cy) < 1e-6, pin
