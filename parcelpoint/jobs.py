@@ -68,55 +68,67 @@ def parameterized_scan(spark: SparkSession, path: str, timeout_s: float = 60.0)
 
 
 def project_permits(spark: SparkSession, path: str) -> DataFrame:
+    """Permits reduced to the address key and the stored columns geocoding reads."""
     return perm.project_permits(_t(spark, path).permits)
 
 
 def permit_address_key(spark: SparkSession, path: str) -> DataFrame:
+    """Each permit's address lookup key."""
     return perm.project_permits(_t(spark, path).permits).select("base_id", "lookup_key")
 
 
 def has_parcel(spark: SparkSession, path: str) -> DataFrame:
+    """Permits whose parcel number holds a non-space character."""
     return perm.has_parcel(_t(spark, path).permits).select("base_id", "parcel_no")
 
 
 def stale_permits(spark: SparkSession, path: str) -> DataFrame:
+    """Permits never geocoded or whose parcel number or address key changed since."""
     keyed = perm.project_permits(_t(spark, path).permits)
     return perm.stale_permits(keyed).select("base_id", "lookup_key")
 
 
 def passed_inspections(spark: SparkSession, path: str) -> DataFrame:
+    """Inspection requests with a passing result (A or P)."""
     return insp.passed_inspections(_t(spark, path).inspections)
 
 
 def final_inspections(spark: SparkSession, path: str) -> DataFrame:
+    """Inspection requests of a counted final-inspection code, with the code type."""
     t = _t(spark, path)
     return insp.final_inspections(t.inspections, t.inspection_codes)
 
 
 def passed_final_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Per permit number with a passed final: how many of those requests carry an id."""
     t = _t(spark, path)
     return insp.passed_final_counts(t.inspections, t.inspection_codes)
 
 
 def join_master(spark: SparkSession, path: str) -> DataFrame:
+    """Projects with their master permits (NULLs for projects without)."""
     t = _t(spark, path)
     return projects.join_master(t.permits, t.master_permits)
 
 
 def join_assoc(spark: SparkSession, path: str) -> DataFrame:
+    """Every master by associated permit pair of each project."""
     t = _t(spark, path)
     return projects.join_assoc(projects.join_master(t.permits, t.master_permits), t.assoc_permits)
 
 
 def issued_after(spark: SparkSession, path: str) -> DataFrame:
+    """Project pairs issued (master date, else associated date) after the cutoff year."""
     return projects.issued_after(join_assoc(spark, path))
 
 
 def open_permits(spark: SparkSession, path: str) -> DataFrame:
+    """Project pairs with an open master and an unvoided associated permit."""
     return projects.open_permits(join_assoc(spark, path))
 
 
 def without_passed_final(spark: SparkSession, path: str) -> DataFrame:
+    """Project pairs whose associated permit has not passed a final inspection."""
     t = _t(spark, path)
     return projects.without_passed_final(
         join_assoc(spark, path), insp.finalled_permits(t.inspections, t.inspection_codes)
@@ -124,10 +136,12 @@ def without_passed_final(spark: SparkSession, path: str) -> DataFrame:
 
 
 def distinct_permits(spark: SparkSession, path: str) -> DataFrame:
+    """Master permits without exact repeated rows."""
     return _t(spark, path).master_permits.distinct()
 
 
 def project_eligibility(spark: SparkSession, path: str) -> DataFrame:
+    """Per project, the four eligibility flags and whether it is eligible."""
     t = _t(spark, path)
     return projects.eligibility_flags(
         t.permits, t.master_permits, t.assoc_permits, t.inspections, t.inspection_codes
@@ -138,26 +152,32 @@ def project_eligibility(spark: SparkSession, path: str) -> DataFrame:
 
 
 def geocode_candidates(spark: SparkSession, path: str) -> DataFrame:
+    """Permits that need geocoding: open, recent, with a parcel number, and stale."""
     return cand.geocode_candidates(_t(spark, path))
 
 
 def stale_reasons(spark: SparkSession, path: str) -> DataFrame:
+    """Why each candidate needs geocoding."""
     return cand.stale_reasons(_t(spark, path))
 
 
 def limit_batch(spark: SparkSession, path: str) -> DataFrame:
+    """The batch of candidates with the smallest ids (1000)."""
     return cand.limit_batch(cand.geocode_candidates(_t(spark, path))).select("base_id", "lookup_key", "parcel_no")
 
 
 def distinct_address_keys(spark: SparkSession, path: str) -> DataFrame:
+    """Address keys the candidates need looked up."""
     return cand.distinct_address_keys(cand.geocode_candidates(_t(spark, path)))
 
 
 def distinct_parcel_keys(spark: SparkSession, path: str) -> DataFrame:
+    """Parcel numbers the candidates need looked up."""
     return cand.distinct_parcel_keys(cand.geocode_candidates(_t(spark, path)))
 
 
 def backlog_count(spark: SparkSession, path: str) -> DataFrame:
+    """Number of candidates awaiting geocoding."""
     return cand.backlog_count(cand.geocode_candidates(_t(spark, path)))
 
 
@@ -165,31 +185,38 @@ def backlog_count(spark: SparkSession, path: str) -> DataFrame:
 
 
 def site_address_key(spark: SparkSession, path: str) -> DataFrame:
+    """Each address site's lookup key (NULL for incomplete sites)."""
     return sites.site_address_keys(_t(spark, path).address_sites)
 
 
 def valid_points(spark: SparkSession, path: str) -> DataFrame:
+    """Address sites whose x is present."""
     return sites.valid_points(_t(spark, path).address_sites)
 
 
 def address_points(spark: SparkSession, path: str) -> DataFrame:
+    """Newest valid address site per key."""
     return sites.address_points(_t(spark, path).address_sites)
 
 
 def latest_valid_site(spark: SparkSession, path: str) -> DataFrame:
+    """Newest valid address site per key."""
     return sites.address_points(_t(spark, path).address_sites)
 
 
 def sites_for_keys(spark: SparkSession, path: str) -> DataFrame:
+    """Address sites whose key some candidate requests."""
     t = _t(spark, path)
     return sites.sites_for_keys(t.address_sites, cand.distinct_address_keys(cand.geocode_candidates(t)))
 
 
 def ordered_points(spark: SparkSession, path: str) -> DataFrame:
+    """Requested address sites, newest first."""
     return sites_for_keys(spark, path).orderBy(F.desc("object_id"))
 
 
 def round_coordinates(spark: SparkSession, path: str) -> DataFrame:
+    """Address-site coordinates rounded half to even into 32-bit integers."""
     s = _t(spark, path).address_sites
     out = s.select("object_id", round_half_even_int("x").alias("rx"), round_half_even_int("y").alias("ry"))
     return out.withColumn("ok", F.col("rx").isNotNull() & F.col("ry").isNotNull())
@@ -199,34 +226,42 @@ def round_coordinates(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parcel_union(spark: SparkSession, path: str) -> DataFrame:
+    """Per parcel: usable pieces and the area of their union."""
     return geometry.parcel_union(_t(spark, path).parcel_shapes)
 
 
 def parcel_centroid(spark: SparkSession, path: str) -> DataFrame:
+    """Per parcel: union area and area-weighted centroid."""
     return geometry.parcel_centroid(_t(spark, path).parcel_shapes)
 
 
 def parcel_points(spark: SparkSession, path: str) -> DataFrame:
+    """Centroid of each parcel whose union has area."""
     return geometry.parcel_points(_t(spark, path).parcel_shapes)
 
 
 def valid_centroid_per_parcel(spark: SparkSession, path: str) -> DataFrame:
+    """Centroid of each parcel whose union has area."""
     return geometry.parcel_points(_t(spark, path).parcel_shapes)
 
 
 def approx_parcel_centroid(spark: SparkSession, path: str) -> DataFrame:
+    """Parcel centroids within half a unit; exact here."""
     return geometry.parcel_points(_t(spark, path).parcel_shapes)
 
 
 def parcel_extent(spark: SparkSession, path: str) -> DataFrame:
+    """Bounding box of each parcel's usable polygons."""
     return geometry.parcel_extent(_t(spark, path).parcel_shapes)
 
 
 def parcel_overlap_area(spark: SparkSession, path: str) -> DataFrame:
+    """How much the pieces of multi-piece parcels overlap."""
     return geometry.parcel_overlap_area(_t(spark, path).parcel_shapes)
 
 
 def centroid_outside_parcel(spark: SparkSession, path: str) -> DataFrame:
+    """Parcels whose centroid lies outside the parcel."""
     return geometry.centroid_outside_parcel(_t(spark, path).parcel_shapes)
 
 
@@ -236,6 +271,7 @@ def parcel_interior_point(spark: SparkSession, path: str) -> DataFrame:
 
 
 def shapes_for_parcels(spark: SparkSession, path: str) -> DataFrame:
+    """Parcel polygons whose parcel number some candidate requests."""
     t = _t(spark, path)
     keys = cand.distinct_parcel_keys(cand.geocode_candidates(t)).withColumnRenamed("parcel_no", "pin")
     return t.parcel_shapes.join(keys, "pin", "left_semi").select("shape_id", "pin")
@@ -245,48 +281,58 @@ def shapes_for_parcels(spark: SparkSession, path: str) -> DataFrame:
 
 
 def geocode_permits(spark: SparkSession, path: str) -> DataFrame:
+    """Flagship: each candidate's lookups, source and rounded coordinates."""
     return geo.geocode_permits(_t(spark, path))
 
 
 def choose_coordinates(spark: SparkSession, path: str) -> DataFrame:
+    """Each candidate's source and unrounded coordinates."""
     return geo.choose_coordinates(_t(spark, path))
 
 
 def attach_address_point(spark: SparkSession, path: str) -> DataFrame:
+    """Each candidate's address point, or zeros."""
     return geo.attach_address_point(_t(spark, path))
 
 
 def attach_parcel_point(spark: SparkSession, path: str) -> DataFrame:
+    """Each candidate's parcel centroid, or zeros."""
     return geo.attach_parcel_point(_t(spark, path))
 
 
 def resolved_only(spark: SparkSession, path: str) -> DataFrame:
+    """Candidates whose coordinates are written back."""
     return geo.resolved_only(geo.resolution(_t(spark, path)))
 
 
 def stage_updates(spark: SparkSession, path: str) -> DataFrame:
+    """The updates table a write-back consumes."""
     from parcelpoint.sinks.writeback import stage_updates as _stage
 
     return _stage(geo.resolution(_t(spark, path)))
 
 
 def stamp_updates(spark: SparkSession, path: str) -> DataFrame:
+    """Fingerprints and time recorded for each resolved candidate."""
     return _stamp(geo.resolution(_t(spark, path)), DEFAULT_RUN_TS)
 
 
 def geocode_pass(spark: SparkSession, path: str) -> DataFrame:
+    """One full pass; returns the next permits snapshot."""
     return geo.geocode_pass(
         _t(spark, path), run_folder(spark, "geocode_pass"), DEFAULT_RUN_TS, rejects_path=_log_table(spark, "rejects")
     )
 
 
 def full_regeocode(spark: SparkSession, path: str) -> DataFrame:
+    """A pass that ignores stored geocoding state; returns the next snapshot."""
     return geo.full_regeocode(
         _t(spark, path), run_folder(spark, "full_regeocode"), DEFAULT_RUN_TS, rejects_path=_log_table(spark, "rejects")
     )
 
 
 def batched_drain(spark: SparkSession, path: str) -> DataFrame:
+    """Capped passes until a short batch or the pass limit; returns the final snapshot."""
     return geo.batched_drain(_t(spark, path), run_folder(spark, "batched_drain"), run_ts=DEFAULT_RUN_TS)
 
 
@@ -307,6 +353,7 @@ def in_alert_window(spark: SparkSession, path: str) -> DataFrame:
 
 
 def backlog_by_city(spark: SparkSession, path: str) -> DataFrame:
+    """Candidates per city as typed."""
     from parcelpoint.plans.monitor import backlog_by_city as _by_city
 
     return _by_city(_t(spark, path))
@@ -333,30 +380,35 @@ def outbox_append(spark: SparkSession, path: str) -> DataFrame:
 
 
 def unresolved_report(spark: SparkSession, path: str) -> DataFrame:
+    """Candidates the pass could not write, with the reason."""
     from parcelpoint.plans.reports import unresolved_report as _report
 
     return _report(geo.resolution(_t(spark, path)))
 
 
 def geocode_outcome_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Candidates per outcome of the pass."""
     from parcelpoint.plans.reports import geocode_outcome_counts as _counts
 
     return _counts(geo.resolution(_t(spark, path)))
 
 
 def match_rate_by_zip(spark: SparkSession, path: str) -> DataFrame:
+    """Per zip, how candidates resolve."""
     from parcelpoint.plans.reports import match_rate_by_zip as _rate
 
     return _rate(geo.resolution(_t(spark, path), extra_columns=("zip",)))
 
 
 def geocode_disagreement(spark: SparkSession, path: str) -> DataFrame:
+    """Candidates whose address point lies far from their parcel centroid."""
     from parcelpoint.plans.reports import geocode_disagreement as _dis
 
     return _dis(geo.resolution(_t(spark, path)))
 
 
 def regeocode_on_gis_change(spark: SparkSession, path: str) -> DataFrame:
+    """Geocoded permits whose coordinates the current layers would change."""
     from parcelpoint.plans.reports import regeocode_on_gis_change as _regeo
 
     t = _t(spark, path)
@@ -365,6 +417,7 @@ def regeocode_on_gis_change(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parcel_fallback_upgrades(spark: SparkSession, path: str) -> DataFrame:
+    """Permits placed by parcel whose stored key now has a usable address point."""
     from parcelpoint.plans.reports import parcel_fallback_upgrades as _up
 
     t = _t(spark, path)
@@ -381,30 +434,35 @@ def _quarantine(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def validate_permits(spark: SparkSession, path: str) -> DataFrame:
+    """Permits with issues that block or distort geocoding, also written to a quarantine table."""
     from parcelpoint.plans.quality import validate_permits as _v
 
     return _quarantine(spark, _v(_t(spark, path).permits), "validate_permits")
 
 
 def validate_address_sites(spark: SparkSession, path: str) -> DataFrame:
+    """Address sites with missing key parts or unusable coordinates, also written to a quarantine table."""
     from parcelpoint.plans.quality import validate_address_sites as _v
 
     return _quarantine(spark, _v(_t(spark, path).address_sites), "validate_address_sites")
 
 
 def validate_parcel_shapes(spark: SparkSession, path: str) -> DataFrame:
+    """Parcel polygons with structural defects, also written to a quarantine table."""
     from parcelpoint.plans.quality import validate_parcel_shapes as _v
 
     return _quarantine(spark, _v(_t(spark, path).parcel_shapes), "validate_parcel_shapes")
 
 
 def stored_state_audit(spark: SparkSession, path: str) -> DataFrame:
+    """Permits whose stored geocoding state is inconsistent."""
     from parcelpoint.plans.quality import stored_state_audit as _audit
 
     return _audit(_t(spark, path).permits)
 
 
 def orphan_references(spark: SparkSession, path: str) -> DataFrame:
+    """Counts of references between tables that point at nothing."""
     from parcelpoint.plans.quality import orphan_references as _orphans
 
     t = _t(spark, path)
@@ -412,12 +470,14 @@ def orphan_references(spark: SparkSession, path: str) -> DataFrame:
 
 
 def inspection_duplicates(spark: SparkSession, path: str) -> DataFrame:
+    """Inspection requests entered more than once."""
     from parcelpoint.plans.quality import inspection_duplicates as _dups
 
     return _dups(_t(spark, path).inspections)
 
 
 def unknown_inspection_codes(spark: SparkSession, path: str) -> DataFrame:
+    """Inspection codes missing from the code table."""
     from parcelpoint.plans.quality import unknown_inspection_codes as _unknown
 
     t = _t(spark, path)
@@ -425,6 +485,7 @@ def unknown_inspection_codes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def inspection_result_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Requests per code and result with the code's final flag."""
     from parcelpoint.plans.quality import inspection_result_summary as _summary
 
     t = _t(spark, path)
@@ -432,30 +493,35 @@ def inspection_result_summary(spark: SparkSession, path: str) -> DataFrame:
 
 
 def permits_per_parcel(spark: SparkSession, path: str) -> DataFrame:
+    """Permits per parcel number."""
     from parcelpoint.plans.quality import permits_per_parcel as _ppp
 
     return _ppp(_t(spark, path).permits)
 
 
 def heavy_parcel_numbers(spark: SparkSession, path: str) -> DataFrame:
+    """Parcel numbers used by an outsized share of permits."""
     from parcelpoint.plans.quality import heavy_parcel_numbers as _heavy
 
     return _heavy(_t(spark, path).permits)
 
 
 def approx_distinct_keys(spark: SparkSession, path: str) -> DataFrame:
+    """Estimated distinct address keys per city."""
     from parcelpoint.plans.quality import approx_distinct_keys as _adk
 
     return _adk(_t(spark, path).permits)
 
 
 def address_key_ambiguity(spark: SparkSession, path: str) -> DataFrame:
+    """Address keys carried by valid sites at different places."""
     from parcelpoint.plans.quality import address_key_ambiguity as _amb
 
     return _amb(_t(spark, path).address_sites)
 
 
 def unit_direction_collisions(spark: SparkSession, path: str) -> DataFrame:
+    """Sites whose unit reads as a direction, with the permits sharing their key."""
     from parcelpoint.plans.quality import unit_direction_collisions as _udc
 
     t = _t(spark, path)
@@ -466,24 +532,28 @@ def unit_direction_collisions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def normalized_address_points(spark: SparkSession, path: str) -> DataFrame:
+    """Second-chance matches on keys that ignore case and spacing."""
     from parcelpoint.plans.matching import normalized_address_points as _n
 
     return _n(_t(spark, path))
 
 
 def fuzzy_address_match(spark: SparkSession, path: str) -> DataFrame:
+    """Matches to sites whose street is spelled at most two edits differently."""
     from parcelpoint.plans.matching import fuzzy_address_match as _f
 
     return _f(_t(spark, path))
 
 
 def street_interpolation(spark: SparkSession, path: str) -> DataFrame:
+    """Positions interpolated between neighbouring house numbers."""
     from parcelpoint.plans.matching import street_interpolation as _si
 
     return _si(_t(spark, path))
 
 
 def street_position_model(spark: SparkSession, path: str) -> DataFrame:
+    """Positions from a per-street line fitted to house numbers."""
     from parcelpoint.plans.matching import street_position_model as _spm
 
     return _spm(_t(spark, path))
@@ -493,6 +563,7 @@ def street_position_model(spark: SparkSession, path: str) -> DataFrame:
 
 
 def incremental_geocode(spark: SparkSession, path: str) -> DataFrame:
+    """Streaming geocoding of arriving permit rows; returns the updates."""
     from parcelpoint.streaming.incremental import incremental_geocode as _inc
 
     t = _t(spark, path)
@@ -500,6 +571,7 @@ def incremental_geocode(spark: SparkSession, path: str) -> DataFrame:
 
 
 def streaming_passed_finals(spark: SparkSession, path: str) -> DataFrame:
+    """Passed final inspection counts maintained over an inspection stream."""
     from parcelpoint.streaming.inspections import streaming_passed_finals as _spf
 
     t = _t(spark, path)
@@ -509,6 +581,7 @@ def streaming_passed_finals(spark: SparkSession, path: str) -> DataFrame:
 
 
 def daily_inspection_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Daily request and pass counts over an inspection stream."""
     from parcelpoint.streaming.inspections import daily_inspection_counts as _daily
 
     return _daily(spark, f"{path.rstrip('/')}/inspections.parquet", run_folder(spark, "daily_inspection_counts"))
