@@ -50,19 +50,28 @@ def typed_scan(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     Only the file footers are read to validate, so the check costs no data
     scan; the returned DataFrame keeps Parquet filter and column pushdown.
     """
-    df = spark.read.format(fmt).load(path)
-    have = {f.name: f.dataType for f in df.schema.fields}
+    return conform(spark.read.format(fmt).load(path), schema, path)
+
+
+def conform(df: DataFrame, schema: T.StructType, source: str) -> DataFrame:
+    """``df`` with exactly the declared columns and types, or a :class:`SchemaMismatch` naming the column.
+
+    Names match case-insensitively (databases may upper-case them); lossless
+    widenings are cast; extra columns are dropped.
+    """
+    have = {f.name.lower(): f for f in df.schema.fields}
     cols = []
     for f in schema.fields:
-        if f.name not in have:
-            raise SchemaMismatch(f"{path}: column {f.name!r} is missing")
-        if not _fits(have[f.name], f.dataType):
+        found = have.get(f.name.lower())
+        if found is None:
+            raise SchemaMismatch(f"{source}: column {f.name!r} is missing")
+        if not _fits(found.dataType, f.dataType):
             raise SchemaMismatch(
-                f"{path}: column {f.name!r} has type {have[f.name].simpleString()}, "
+                f"{source}: column {f.name!r} has type {found.dataType.simpleString()}, "
                 f"declared {f.dataType.simpleString()}"
             )
-        col = F.col(f.name)
-        cols.append(col if have[f.name] == f.dataType else col.cast(f.dataType).alias(f.name))
+        col = F.col(f"`{found.name}`")
+        cols.append((col if found.dataType == f.dataType else col.cast(f.dataType)).alias(f.name))
     return df.select(*cols)
 
 
