@@ -96,3 +96,19 @@ def test_resolution_cases(spark):
     assert (got[5].source, got[5].x, got[5].y, got[5].rejected, got[5].resolved) == ("none", 0, 0, False, False)
     assert (got[6].rejected, got[6].x, got[6].y, got[6].address_y) == (True, None, None, 0.0)
     assert (got[7].rejected, got[7].x) == (True, None)
+
+
+def test_result_ignores_row_order_and_partitioning(spark, odd):
+    from parcelpoint.plans.geocode import geocode_permits
+    from parcelpoint.sources.tables import load_tables
+
+    t = load_tables(spark, odd)
+    shuffled = t.replace(
+        permits=t.permits.repartition(7).orderBy("street"),
+        inspections=t.inspections.repartition(5, "result"),
+        parcel_shapes=t.parcel_shapes.repartition(3).sortWithinPartitions("shape_id", ascending=False),
+        address_sites=t.address_sites.repartition(6, "zip"),
+    )
+    a = [tuple(r) for r in geocode_permits(t).collect()]
+    b = [tuple(r) for r in geocode_permits(shuffled).collect()]
+    assert diff_rows(a, b, rel=1e-12, abs_=1e-9) is None
