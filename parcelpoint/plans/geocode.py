@@ -22,6 +22,7 @@ from parcelpoint.operators.resolve import attach_points, choose
 from parcelpoint.operators.util import broadcast_if_small
 from parcelpoint.operators.sites import keyed_valid_sites, latest_per_key
 from parcelpoint.plans.candidates import candidate_rows
+from parcelpoint.sinks.attempts import completed, write_once
 from parcelpoint.sinks.logs import APPLICATION, append, reject_rows, run_id_for
 from parcelpoint.sinks.writeback import apply_updates, stage_updates
 from parcelpoint.sources.tables import TableSet
@@ -195,22 +196,13 @@ class PassResult:
     resolution: str
 
 
-def _complete(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` unless an earlier attempt of the run completed it; read it back.
+    """Write ``df`` once under ``path`` (skipped when an earlier attempt completed it) and read it back.
 
-    A pass rerun with the same folder after a failure resumes from its last
-    completed step instead of recomputing or duplicating it.
+    A pass rerun with the same folder resumes after its last completed
+    step; nothing an earlier attempt wrote is removed.
     """
-    spark = df.sparkSession
-    if not _complete(spark, path):
-        df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(write_once(df, path))
 
 
 def run_pass(
@@ -244,8 +236,11 @@ def run_pass(
     updates = _materialize(stage_updates(res), f"{out_dir}/updates")
     append(reject_rows(res, application), rejects_path, run_id_for(out_dir))
     small = broadcast_if_small(updates, max_rows=UPDATE_BROADCAST_ROWS)
-    _materialize(apply_updates(t.permits, small, run_ts, check_unique=False), f"{out_dir}/snapshot")
-    return PassResult(f"{out_dir}/snapshot", f"{out_dir}/updates", rejects_path, f"{out_dir}/resolution")
+    snapshot = write_once(apply_updates(t.permits, small, run_ts, check_unique=False), f"{out_dir}/snapshot")
+    spark = t.spark
+    return PassResult(
+        snapshot, completed(spark, f"{out_dir}/updates"), rejects_path, completed(spark, f"{out_dir}/resolution")
+    )
 
 
 def geocode_pass(
@@ -301,5 +296,5 @@ def batched_drain(
         current = current.replace(permits=spark.read.parquet(result.snapshot))
         if n < batch_size:
             break
-    spark.createDataFrame(log, "pass int, candidates long").write.mode("overwrite").parquet(f"{out_dir}/passes")
+    write_once(spark.createDataFrame(log, "pass int, candidates long"), f"{out_dir}/passes")
     return current.permits

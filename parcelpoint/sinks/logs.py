@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelpoint.sinks.attempts import read_parts, write_once
+
 # Name recorded as the application in the rejects log.
 APPLICATION = "permit_geocoder"
 
@@ -41,7 +43,13 @@ def run_id_for(folder: str) -> str:
 def append(df: DataFrame, path: str, run_id: str) -> None:
     """Add this run's rows to the log table at ``path``.
 
-    Each run owns the partition ``run_id=...``; a retry of the same run
-    replaces only its own rows, and rows of other runs are never rewritten.
+    Each run owns the part ``run_id=...``, written once: a retry of the
+    same run finds its completed rows and adds nothing, and rows of other
+    runs are never touched.
     """
-    df.write.mode("overwrite").parquet(f"{path}/{RUN_COLUMN}={run_id}")
+    write_once(df, f"{path}/{RUN_COLUMN}={run_id}")
+
+
+def read_log(spark, path: str) -> DataFrame | None:
+    """Every run's rows of the log table at ``path`` (None when empty)."""
+    return read_parts(spark, path, RUN_COLUMN)

@@ -2,8 +2,8 @@
 
 Every stream processes all available input and stops (``availableNow``),
 keeps its progress and state in a checkpoint folder so that a restart
-resumes where it stopped, and writes each micro-batch to its own folder
-in overwrite mode, so a replayed batch leaves no duplicate.
+resumes where it stopped, and writes each micro-batch once to its own
+folder, so a replayed batch finds its output done and leaves no duplicate.
 """
 
 from parcelpoint.streaming.incremental import incremental_geocode

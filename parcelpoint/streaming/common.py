@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parcelpoint.sinks.attempts import read_parts, write_once
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -29,9 +31,9 @@ def read_stream(
     return reader.parquet(stream_path(path))
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch to ``folder/batch_id=N``, replacing any earlier attempt of that batch."""
-    df.write.mode("overwrite").parquet(f"{folder}/{BATCH_COLUMN}={batch_id}")
+def write_batch(df: DataFrame, folder: str, batch_id: int) -> str:
+    """Write one micro-batch once to ``folder/batch_id=N``; a replay finds it done and adds nothing."""
+    return write_once(df, f"{folder}/{BATCH_COLUMN}={batch_id}")
 
 
 def run_available(writer, checkpoint: str) -> None:
@@ -42,16 +44,9 @@ def run_available(writer, checkpoint: str) -> None:
 
 def latest_per_key(spark: SparkSession, folder: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """The newest value per key across the batch folders of an update-mode stream."""
-    if not _exists(spark, folder):
+    rows = read_parts(spark, folder, BATCH_COLUMN)
+    if rows is None:
         return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(folder)
     w = Window.partitionBy(*keys).orderBy(F.desc(BATCH_COLUMN))
     newest = rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
     return newest.select(*schema.fieldNames())
-
-
-def _exists(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)

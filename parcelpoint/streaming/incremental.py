@@ -51,8 +51,8 @@ def incremental_geocode(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         tb = t.replace(permits=_one_row_per_permit(batch))
-        write_batch(resolution(tb, cutoff_year, restrict_children=True), f"{out_dir}/resolution", batch_id)
-        res = spark.read.parquet(f"{out_dir}/resolution/batch_id={batch_id}")
+        done = write_batch(resolution(tb, cutoff_year, restrict_children=True), f"{out_dir}/resolution", batch_id)
+        res = spark.read.parquet(done)
         write_batch(stage_updates(res), f"{out_dir}/updates", batch_id)
         write_batch(reject_rows(res, application), f"{out_dir}/rejects", batch_id)
 

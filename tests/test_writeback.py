@@ -7,6 +7,7 @@ from compare import diff_rows
 from parcelpoint import schemas
 from parcelpoint.plans import geocode as geo
 from parcelpoint.session import run_folder
+from parcelpoint.sinks.attempts import read_once
 from parcelpoint.sinks.writeback import DuplicateUpdates, apply_updates
 from parcelpoint.sources.tables import load_tables
 
@@ -64,7 +65,7 @@ def test_batched_drain_records_passes(spark, odd):
     out = run_folder(spark, "drain")
     snap = geo.batched_drain(t, out, batch_size=100, max_passes=3, run_ts="2024-02-01 07:15:00")
     assert snap.count() == t.permits.count()
-    passes = sorted(tuple(r) for r in spark.read.parquet(f"{out}/passes").collect())
+    passes = sorted(tuple(r) for r in read_once(spark, f"{out}/passes").select("pass", "candidates").collect())
     assert [p for p, _ in passes] == [1, 2, 3] and all(n == 100 for _, n in passes)
     updated = snap.where(F.col("geocoded_at") == F.lit("2024-02-01 07:15:00").cast("timestamp_ntz")).count()
     assert 0 < updated <= 300
@@ -79,3 +80,12 @@ def test_rerun_in_same_folder_resumes_without_duplicates(spark, odd):
     second = geo.run_pass(t, out, f"{out}/rejects", "2024-02-01 07:15:00")
     assert diff_rows(_rows(spark.read.parquet(second.snapshot)), snap1) is None
     assert spark.read.parquet(second.rejects).count() == rejects1
+
+
+def test_write_once_keeps_the_first_completed_attempt(spark):
+    from parcelpoint.sinks.attempts import write_once
+
+    folder = run_folder(spark, "once")
+    first = write_once(spark.range(3), folder)
+    again = write_once(spark.range(10), folder)
+    assert first == again and read_once(spark, folder).count() == 3
