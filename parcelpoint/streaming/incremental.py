@@ -3,9 +3,10 @@
 Permit rows are read as a stream; the child permits, inspections and GIS
 layers are read whole for each micro-batch. Each batch is resolved exactly
 as a batch pass would resolve those rows, and its updates and rejects go
-to folders named by the batch id, written once (a replay adds nothing). The result keeps
-the newest update per ``base_id``, so rows that arrive more than once, or
-a split into different micro-batches, give the same table.
+to folders named by the batch id, written once, so a replay adds nothing.
+The result keeps the newest update per ``base_id``, so rows that arrive
+more than once, or a split into different micro-batches, give the same
+table.
 
 Only arriving permit rows are processed: unresolved permits and changes in
 the child tables or GIS layers are picked up by a batch pass.
