@@ -20,6 +20,7 @@ from parcelpoint.operators.geometry import parcel_points
 from parcelpoint.operators.projects import CUTOFF_YEAR
 from parcelpoint.operators.resolve import attach_points, choose
 from parcelpoint.operators.util import broadcast_if_small
+from parcelpoint.session import work_dir
 from parcelpoint.operators.sites import keyed_valid_sites, latest_per_key
 from parcelpoint.plans.candidates import candidate_rows
 from parcelpoint.sinks.attempts import completed, write_once
@@ -156,7 +157,11 @@ def resolution(
     cands = candidate_rows(
         t, cutoff_year, require_stale, extra_columns=extra_columns, restrict_children=restrict_children
     )
-    return resolve(cands, t)
+    # Written once to the shared checkpoint folder, so the lookups and the
+    # geometry's parcel filter read a small table instead of repeating the
+    # eligibility plan in each of their branches.
+    work_dir(t.spark)
+    return resolve(cands.checkpoint(eager=True), t)
 
 
 def geocode_permits(t: TableSet, cutoff_year: int = CUTOFF_YEAR) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from parcelpoint.functions.keys import normalized_part, normalized_permit_key, normalized_site_key
 from parcelpoint.operators.sites import address_points, latest_per_key
 from parcelpoint.plans.candidates import candidate_rows
-from parcelpoint.plans.geocode import resolve
+from parcelpoint.plans.geocode import resolution
 from parcelpoint.sources.tables import TableSet
 
 ADDRESS_PARTS = ("addr_number", "pre_dir", "street", "post_dir", "city", "zip")
@@ -111,7 +111,7 @@ def anchor_sites(sites: DataFrame) -> DataFrame:
 
 def unmatched_numbered(t: TableSet) -> DataFrame:
     """Candidates that resolved to nothing and have an all-digit house number ``h``."""
-    res = resolve(candidate_rows(t, extra_columns=("addr_number", "street", "city", "zip")), t)
+    res = resolution(t, extra_columns=("addr_number", "street", "city", "zip"))
     num = F.trim(F.col("addr_number"))
     return res.where((F.col("source") == "none") & num.rlike("^[0-9]+$")).select(
         "base_id", num.try_cast("long").alias("h"), *_street_group("street", "city", "zip")
