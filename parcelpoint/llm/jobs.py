@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelpoint.llm.decontamination import benchmark_overlaps
 from parcelpoint.llm.hamming import binary_codes, nearest_neighbours
 from parcelpoint.llm.labels import labelled_texts, remainder
 from parcelpoint.llm.language import predict_languages, train_languages
 from parcelpoint.llm.near_join import near_duplicates
 from parcelpoint.llm.packing import pack_documents
+from parcelpoint.llm.perplexity import score_texts, train_bigrams
 from parcelpoint.llm.quality import score_quality, train_quality
+from parcelpoint.llm.secrets import find_secrets
 from parcelpoint.llm.sharding import shard_documents
 from parcelpoint.llm.tables import read, stored
 from parcelpoint.llm.toxicity import score_toxicity, train_toxicity
@@ -70,3 +73,23 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten codes nearest to every twentieth embedding, among all of them."""
     codes = stored(binary_codes(read(spark, folder, "embeddings"), "vec_id", "embedding"), "codes")
     return nearest_neighbours(codes, codes.where("id % 20 = 0"), k=10)
+
+
+def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document by a bigram model counted without every seventh one."""
+    documents = read(spark, folder, "documents")
+    held_out = remainder("doc_id", 7) == 2
+    model = train_bigrams(documents.where(~held_out))
+    return score_texts(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold half or more of a benchmark item."""
+    return benchmark_overlaps(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in all documents, with their surroundings."""
+    return find_secrets(read(spark, folder, "documents"))

@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelpoint.llm.tables import texts
+
 GRAM_BITS = 15
 UNKNOWN = "und"
 
@@ -91,4 +93,4 @@ def predict_languages(documents: DataFrame, model: LanguageModel | None) -> Data
                     names[i], scores[i] = model.languages[best], 1 / np.exp(odds - odds[best]).sum()
             yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": names, "score": scores})
 
-    return documents.select("doc_id", "text").mapInPandas(run, "doc_id long, lang_pred string, score double")
+    return texts(documents).mapInPandas(run, "doc_id long, lang_pred string, score double")

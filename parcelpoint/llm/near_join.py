@@ -19,12 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelpoint.llm.components import components
-from parcelpoint.llm.tables import stored
+from parcelpoint.llm.tables import maybe_among, stored, texts
 from parcelpoint.llm.texthash import chunks, mix, shingle_sets
 
 SKETCH_WORDS = 8
 SMALL_SEGMENTS = 64
-FILTER_BITS = 1 << 24
 
 _SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
 
@@ -136,21 +135,6 @@ def _shingles(words: int):
     return run
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose id may be among `ids`, found without shuffling texts.
-
-    Ids are hashed to FILTER_BITS bits, of which at most FILTER_BITS / 64 rows
-    are broadcast however many ids there are. Some other documents pass too.
-    """
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    marks = (
-        ids.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(slot & 63))")).alias("marks"))
-    )
-    found = docs.withColumn("slot", slot).withColumn("word", F.shiftright("slot", 6)).join(F.broadcast(marks), "word")
-    return found.where(F.expr("getbit(marks, int(slot & 63)) = 1")).select("doc_id", "text")
-
-
 def _may_link(a: str, b: str, percent: int) -> Column:
     """False only for pairs whose sizes or short sketches prove them too different."""
     n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
@@ -161,7 +145,7 @@ def _may_link(a: str, b: str, percent: int) -> Column:
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of documents whose shingle sets are similar enough."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = _only(docs, ids).mapInPandas(_shingles(words), "node long, shingles array<long>")
+    sets = maybe_among(docs, ids).where("maybe").mapInPandas(_shingles(words), "node long, shingles array<long>")
     both = (
         pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
         .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
@@ -182,7 +166,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     one document first, and each shared segment compares its documents with one
     of them before comparing what is still apart.
     """
-    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = texts(documents)
     schema = "doc_id long, n_shingles long, class long, " + ", ".join(f"{s} long" for s in _SKETCH) + ", keys array<long>"
     described = stored(docs.mapInPandas(_describe(words, percent), schema), "near_described")
     classes = (

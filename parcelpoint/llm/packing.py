@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from parcelpoint.llm.tables import numbered, stored
+from parcelpoint.llm.tables import numbered, stored, texts
 
 #: How a byte-level vocabulary of this kind splits a text before merging bytes.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -128,7 +128,7 @@ def pack_documents(documents: DataFrame, vocabulary: str | None = None, window:
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-    pieces = stored(documents.select("doc_id", "text").mapInPandas(_pieces(vocabulary, window, end_id), schema), "pieces")
+    pieces = stored(texts(documents).mapInPandas(_pieces(vocabulary, window, end_id), schema), "pieces")
     counts = np.zeros(window + 1, dtype=np.int64)
     for length, n in pieces.groupBy("length").count().collect():  # at most one row per length
         counts[length] = n

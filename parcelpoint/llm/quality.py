@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from parcelpoint.llm.tables import texts
 
 LEVEL = 3
 
@@ -54,35 +56,38 @@ def train_quality(sample: pd.DataFrame, dictionary_bytes: int = 64_000) -> Quali
     Three of four texts fill the dictionaries, the others set the calibration,
     since a text packs too well with a dictionary made from itself.
     """
-    texts = [t.encode("utf-8", "surrogatepass") for t in sample["text"]]
+    raw = [t.encode("utf-8", "surrogatepass") for t in sample["text"]]
     label = sample["label"].to_numpy()
     if not {0, 1} <= set(label.tolist()):
         return None
     tuning = np.zeros(len(label), dtype=bool)
     for v in (0, 1):
         tuning[np.flatnonzero(label == v)[3::4]] = True
-    fill = lambda v: [t for t, one, held in zip(texts, label, tuning) if one == v and not held]
+    fill = lambda v: [t for t, one, held in zip(raw, label, tuning) if one == v and not held]
     good, bad = _dictionary(fill(1), dictionary_bytes), _dictionary(fill(0), dictionary_bytes)
     held = tuning if len(set(label[tuning].tolist())) == 2 else np.ones(len(label), dtype=bool)
-    slope, bias = _fit_line(_differences([t for t, h in zip(texts, held) if h], good, bad), label[held])
+    slope, bias = _fit_line(_differences([t for t, h in zip(raw, held) if h], good, bad), label[held])
     return QualityModel(good, bad, slope, bias)
 
 
-def score_quality(documents: DataFrame, model: QualityModel | None) -> DataFrame:
-    """`doc_id` and `score` (0 to 1, higher is better) of every whole text.
+def quality(model: QualityModel | None) -> Column:
+    """The quality of the column `text`, 0 to 1; higher is better.
 
     A null text scores as an empty one, which gives no evidence: its score is
     the calibration's at no difference. Without a model every score is 0.5.
-    Columns other than `doc_id` and `text` are ignored.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [(t or "").encode("utf-8", "surrogatepass") for t in batch["text"]]
-            score = np.full(len(texts), 0.5)
-            if model and texts:
-                odds = model.slope * _differences(texts, model.good, model.bad) + model.bias
-                score = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": score})
+    @F.pandas_udf("double")
+    def score(column: pd.Series) -> pd.Series:
+        raw = [(t or "").encode("utf-8", "surrogatepass") for t in column]
+        if model is None or not raw:
+            return pd.Series(np.full(len(raw), 0.5))
+        odds = model.slope * _differences(raw, model.good, model.bad) + model.bias
+        return pd.Series(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
+
+    return score("text")
 
-    return documents.select("doc_id", "text").mapInPandas(run, "doc_id long, score double")
+
+def score_quality(documents: DataFrame, model: QualityModel | None) -> DataFrame:
+    """`doc_id` and `score` of every whole text; other columns are ignored."""
+    return texts(documents).select("doc_id", quality(model).alias("score"))

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelpoint.llm.tables import numbered, stored
+from parcelpoint.llm.tables import numbered, stored, texts
 
 #: Groups, or partial partitions, combined in one task.
 TASK_ITEMS = 10_000
@@ -100,8 +100,8 @@ def shard_documents(documents: DataFrame, shards: int = 40, row_bytes: int = 16)
     """
     text = F.coalesce("text", F.lit(""))
     rows = stored(
-        documents.select(
-            F.col("doc_id").cast("long").alias("doc_id"),
+        texts(documents).select(
+            "doc_id",
             (F.octet_length(text) + row_bytes).cast("long").alias("size"),
             F.crc32(text.cast("binary")).alias("text_crc32"),
             F.xxhash64(text, F.octet_length(text)).alias("node"),

@@ -8,10 +8,18 @@ from pyspark.sql import functions as F
 from parcelpoint.session import run_folder
 
 
+FILTER_BITS = 1 << 24
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def texts(documents: DataFrame) -> DataFrame:
+    """`doc_id` as bigint and `text`, whatever other columns there are; rows without an id are left out."""
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table into a new folder of the shared work folder and read it back.
 
@@ -24,6 +32,35 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def maybe_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Mark with `maybe` the documents whose id may be among `ids`, without shuffling texts.
+
+    Both have `doc_id`. Ids are hashed to FILTER_BITS bits, which are broadcast
+    as at most FILTER_BITS / 64 rows however many ids there are. False is
+    certain; with many ids, more and more other documents are marked as well.
+    """
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(FILTER_BITS))
+    marks = (
+        ids.select(slot.alias("_slot")).groupBy(F.shiftright("_slot", 6).alias("_word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, int(_slot & 63))")).alias("_marks"))
+    )
+    found = docs.withColumn("_slot", slot).withColumn("_word", F.shiftright("_slot", 6)).join(F.broadcast(marks), "_word", "left")
+    return found.withColumn("maybe", F.expr("coalesce(getbit(_marks, int(_slot & 63)) = 1, false)")).drop("_slot", "_word", "_marks")
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose `doc_id` is not among `ids`; few texts are shuffled if few ids are given."""
+    marked = maybe_among(docs, ids)
+    gone = ids.select(F.col("doc_id").alias("_gone"))
+    kept = marked.where("maybe").join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    return marked.where("not maybe").union(kept).select(*docs.columns)
+
+
+def small_side(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """Mark a side of a join for broadcast if it has at most `rows` rows; a larger one is shuffled."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
 def numbered(df: DataFrame, key: str, order: list[str], into: str, spread: Column, parts: int = 256) -> DataFrame:
     """Number the rows of each key from 0 without gaps, however many rows a key has.
 

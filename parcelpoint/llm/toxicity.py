@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from parcelpoint.llm.tables import texts
 from parcelpoint.llm.texthash import PUNCTUATION, chunks, word_hashes
 
 TERM_BITS = 20
@@ -114,4 +115,4 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFra
                 score = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": score})
 
-    return documents.select("doc_id", "text").mapInPandas(run, "doc_id long, score double")
+    return texts(documents).mapInPandas(run, "doc_id long, score double")
