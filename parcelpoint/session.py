@@ -43,24 +43,28 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for outputs, run logs and streaming checkpoints.
 
-    Taken from ``spark.parcelpoint.workDir`` if set, else from the cluster's
-    ``spark.checkpoint.dir``. Only a local-mode session without either gets a
-    fresh temporary folder, which also becomes its checkpoint folder.
+    ``spark.parcelpoint.workDir`` if set, else ``parcelpoint`` under
+    ``spark.checkpoint.dir``: both name the same folder in every session, so
+    logs and streams continue across runs. Only a local-mode session without
+    either gets a fresh temporary folder. A session that has no checkpoint
+    folder yet checkpoints under the work folder.
     """
     conf = spark.sparkContext.getConf()
-    explicit = spark.conf.get(WORK_DIR_CONF, None)
-    if explicit:
-        return explicit.rstrip("/")
-    ckpt = spark.sparkContext.getCheckpointDir() or conf.get("spark.checkpoint.dir", None)
-    if ckpt:
-        return ckpt.rstrip("/") + "/parcelpoint"
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(
-            "set spark.checkpoint.dir (or spark.parcelpoint.workDir) to a folder shared by all executors"
-        )
-    folder = tempfile.mkdtemp(prefix="parcelpoint-")
-    spark.sparkContext.setCheckpointDir(folder + "/checkpoints")
-    spark.conf.set(WORK_DIR_CONF, folder)
+    folder = spark.conf.get(WORK_DIR_CONF, None)
+    if not folder:
+        shared = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        if shared:
+            folder = shared.rstrip("/") + "/parcelpoint"
+        elif spark.sparkContext.master.startswith("local"):
+            folder = tempfile.mkdtemp(prefix="parcelpoint-")
+            spark.conf.set(WORK_DIR_CONF, folder)
+        else:
+            raise RuntimeError(
+                "set spark.checkpoint.dir (or spark.parcelpoint.workDir) to a folder shared by all executors"
+            )
+    folder = folder.rstrip("/")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder + "/checkpoints")
     return folder
 
 
