@@ -9,48 +9,63 @@ lengths last, so the work depends on the window, not on the number of documents.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from parcelpoint.llm.tables import numbered, stored, texts
 
 #: How a byte-level vocabulary of this kind splits a text before merging bytes.
-SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-KNOWN_WORDS = 300_000
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+KNOWN_WORDS = 1_000_000
 
 
 class ByteTokenizer:
     """Token ids of texts as little-endian 32-bit bytes; each split word is encoded once."""
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        # The file writes bytes as printable characters: those that aren't printable, in order, from 256 on.
+        shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+        byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(shown))}
+        special = {t["content"]: t["id"] for t in content["added_tokens"]}
+        ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in content["model"]["vocab"].items() if t not in special}
+        self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.special = list(special)
+        self.split = regex.compile(SPLIT).findall
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
     def ids(self, text: str) -> bytes:
         if any(s in text for s in self.special):
-            return self._encode([text])[0]
-        words = SPLIT.findall(text)
+            return np.array(self.encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
+        words, known = self.split(text), self.known
         try:
-            return b"".join(map(self.known.__getitem__, words))
+            return b"".join(map(known.__getitem__, words))
         except KeyError:
-            if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
-            new = [w for w in dict.fromkeys(words) if w not in self.known]
-            self.known.update(zip(new, self._encode(new)))
-            return b"".join(map(self.known.__getitem__, words))
+            if len(known) > KNOWN_WORDS:
+                known.clear()
+            encode = self.encoding.encode_ordinary
+            for word in words:
+                if word not in known:
+                    known[word] = array("I", encode(word)).tobytes()
+            return b"".join(map(known.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> ByteTokenizer:
+    """One tokenizer, with the words it knows, for all tasks of a worker."""
+    return ByteTokenizer(path)
 
 
 def fill_windows(counts: np.ndarray, window: int) -> list[tuple[int, dict[int, int]]]:
@@ -101,7 +116,7 @@ def _places(spark: SparkSession, fillings: list[tuple[int, dict[int, int]]]) ->
 
 def _pieces(vocabulary: str, window: int, end_id: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, end = ByteTokenizer(vocabulary), np.uint32(end_id).tobytes()
+        tokenizer, end = _tokenizer(vocabulary), np.uint32(end_id).tobytes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
