@@ -47,85 +47,6 @@ GEOCODE_COLUMNS = [
 ]
 
 
-# The flagship result in SQL, over the input tables plus a ``parcel_points``
-# view (pin, x, y) of union centroids, which plain SQL cannot compute.
-GEOCODE_PERMITS_SQL = """
-WITH cands AS (
-WITH passed_final AS (
-  SELECT i.permit_no, count(i.insp_req_id) AS n
-  FROM inspections i
-  JOIN inspection_codes c ON i.inspection_code = c.inspection_code AND c.is_final = 1 AND c.code_type <> 1
-  WHERE i.result IN ('A', 'P')
-  GROUP BY i.permit_no
-), keyed AS (
-  SELECT coalesce(addr_number, '') || '-'
-    || CASE WHEN length(trim(pre_dir, ' ')) > 0 THEN '-' || trim(pre_dir, ' ') ELSE '' END
-    || coalesce(street, '') || '-'
-    || CASE WHEN length(trim(post_dir, ' ')) > 0 THEN '-' || trim(post_dir, ' ') ELSE '' END
-    || coalesce(city, '')
-    || CASE WHEN length(trim(zip, ' ')) > 0 THEN zip ELSE '99999' END AS lookup_key, base_id, parcel_no, x, y, address_x, address_y, parcel_x, parcel_y,
-    geocoded_at, geocoded_parcel, geocoded_address
-  FROM permits
-)
-SELECT DISTINCT b.*
-FROM keyed b
-LEFT JOIN master_permits m ON b.base_id = m.base_id
-LEFT JOIN assoc_permits a ON b.base_id = a.base_id
-LEFT JOIN passed_final f ON a.permit_no = f.permit_no
-WHERE year(coalesce(m.issue_date, a.issue_date)) > 2014
-  AND f.n IS NULL
-  AND m.co_date IS NULL AND m.void_date IS NULL AND a.void_date IS NULL
-  AND length(trim(b.parcel_no, ' ')) > 0
-  AND (b.geocoded_at IS NULL
-    OR rtrim(b.parcel_no, ' ') <> rtrim(coalesce(b.geocoded_parcel, ''), ' ')
-    OR rtrim(b.lookup_key, ' ') <> rtrim(coalesce(b.geocoded_address, ''), ' '))
-), ap AS (
-SELECT lookup_key, object_id, x, y FROM (
-    SELECT CAST(house AS VARCHAR) || '-'
-    || CASE WHEN length(trim(unit, ' ')) > 0 THEN '-' || trim(unit, ' ') ELSE '' END
-    || CASE WHEN length(trim(pre_dir, ' ')) > 0 THEN '-' || trim(pre_dir, ' ') ELSE '' END
-    || street || '-'
-    || CASE WHEN length(trim(suffix_dir, ' ')) > 0 THEN '-' || trim(suffix_dir, ' ') ELSE '' END
-    || substring(community, 1, 50) || substring(zip, 1, 50) AS lookup_key, object_id, x, y,
-      row_number() OVER (PARTITION BY CAST(house AS VARCHAR) || '-'
-    || CASE WHEN length(trim(unit, ' ')) > 0 THEN '-' || trim(unit, ' ') ELSE '' END
-    || CASE WHEN length(trim(pre_dir, ' ')) > 0 THEN '-' || trim(pre_dir, ' ') ELSE '' END
-    || street || '-'
-    || CASE WHEN length(trim(suffix_dir, ' ')) > 0 THEN '-' || trim(suffix_dir, ' ') ELSE '' END
-    || substring(community, 1, 50) || substring(zip, 1, 50) ORDER BY object_id DESC) AS rk
-    FROM address_sites
-    WHERE x IS NOT NULL
-  ) s
-  WHERE lookup_key IS NOT NULL AND rk = 1
-), j AS (
-  SELECT c.base_id, c.lookup_key, c.parcel_no,
-    a.lookup_key IS NOT NULL AS a_hit, a.x AS ax, a.y AS ay,
-    p.pin IS NOT NULL AS p_hit, p.x AS px, p.y AS py
-  FROM cands c
-  LEFT JOIN ap a ON c.lookup_key = a.lookup_key
-  LEFT JOIN parcel_points p ON c.parcel_no = p.pin
-), s AS (
-  SELECT *, CASE WHEN a_hit AND ax <> 0 THEN 'address' WHEN p_hit AND px <> 0 THEN 'parcel' ELSE 'none' END AS source
-  FROM j
-), r AS (
-  SELECT *,
-    TRY_CAST(round_even(CASE source WHEN 'address' THEN ax WHEN 'parcel' THEN px ELSE 0.0 END, 0) AS INTEGER) AS rx,
-    TRY_CAST(round_even(CASE source WHEN 'address' THEN ay WHEN 'parcel' THEN py ELSE 0.0 END, 0) AS INTEGER) AS ry
-  FROM s
-)
-SELECT base_id, lookup_key, parcel_no,
-  CASE WHEN a_hit THEN ax ELSE 0.0 END AS address_x,
-  CASE WHEN a_hit THEN coalesce(ay, 0.0) ELSE 0.0 END AS address_y,
-  CASE WHEN p_hit THEN px ELSE 0.0 END AS parcel_x,
-  CASE WHEN p_hit THEN py ELSE 0.0 END AS parcel_y,
-  source,
-  CASE WHEN rx IS NOT NULL AND ry IS NOT NULL THEN rx END AS x,
-  CASE WHEN rx IS NOT NULL AND ry IS NOT NULL THEN ry END AS y,
-  rx IS NULL OR ry IS NULL AS rejected
-FROM r
-"""
-
-
 def requested_points(candidates: DataFrame, t: TableSet) -> tuple[DataFrame, DataFrame]:
     """Address points and parcel centroids of only the keys the candidates request.
 

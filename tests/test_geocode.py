@@ -1,30 +1,30 @@
-"""The flagship result against SQL fed with JTS centroids, and the resolution rules."""
+"""The flagship result against plain Python fed with JTS centroids, and the resolution rules."""
 
 import pytest
 
+import plain
 from compare import diff_rows, duck_views
 from jts import union_by_pin
 from parcelpoint import jobs
 from parcelpoint.operators import geometry as G
 from parcelpoint.operators.resolve import choose
-from parcelpoint.plans.geocode import GEOCODE_PERMITS_SQL
 from parcelpoint.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
 def duck(spark, odd):
-    """DuckDB over the odd tables plus JTS centroids and the flagship result in SQL."""
+    """DuckDB over the odd tables plus the flagship result, as table g."""
     shapes = read_table(spark, odd, "parcel_shapes")
     usable = [(r.pin, [[v.asDict() for v in rg] for rg in r.rings]) for r in G.usable_shapes(shapes).collect()]
-    points = [(pin, cx, cy) for pin, (area, cx, cy, _) in union_by_pin(spark, usable).items() if area >= 1e-9]
+    points = {pin: (cx, cy) for pin, (area, cx, cy, _) in union_by_pin(spark, usable).items() if area >= 1e-9}
     con = duck_views(odd)
-    con.execute("CREATE TABLE parcel_points (pin VARCHAR, x DOUBLE, y DOUBLE)")
-    con.executemany("INSERT INTO parcel_points VALUES (?, ?, ?)", points)
-    con.execute(f"CREATE TABLE g AS {GEOCODE_PERMITS_SQL}")
+    con.execute("""CREATE TABLE g (base_id BIGINT, lookup_key VARCHAR, parcel_no VARCHAR, address_x DOUBLE, address_y DOUBLE,
+        parcel_x DOUBLE, parcel_y DOUBLE, source VARCHAR, x INTEGER, y INTEGER, rejected BOOLEAN)""")
+    con.executemany("INSERT INTO g VALUES (" + ", ".join("?" * 11) + ")", plain.resolved(con, points))
     return con
 
 
-def test_geocode_permits_matches_sql(spark, odd, duck):
+def test_geocode_permits(spark, odd, duck):
     want = duck.execute("SELECT * FROM g").fetchall()
     got = [tuple(r) for r in jobs.geocode_permits(spark, odd).collect()]
     assert diff_rows(got, want, rel=1e-12, abs_=1e-6) is None
