@@ -55,7 +55,7 @@ def _odds(weights: np.ndarray, bias: float, at: np.ndarray, start: np.ndarray) -
     return bias + total[:, 0] + pairs.sum(axis=1) / 2, total
 
 
-def train_toxicity(sample: pd.DataFrame, factors: int = 8, epochs: int = 15, least_texts: int = 5, least_z: float = 4.0) -> ToxicityModel | None:
+def train_toxicity(sample: pd.DataFrame, factors: int = 8, steps: int = 600, least_texts: int = 5, least_z: float = 4.0) -> ToxicityModel | None:
     """A model from `text` and `label` (1: toxic), or None if either label is missing.
 
     Fitted by mini-batches with step sizes that shrink per weight (AdaGrad),
@@ -72,14 +72,19 @@ def train_toxicity(sample: pd.DataFrame, factors: int = 8, epochs: int = 15, lea
     weights = np.concatenate([np.zeros((len(used), 1)), rng.normal(0, 0.01, (len(used), factors))], axis=1)
     bias, seen, seen_bias, rate = float(np.log(label.mean() / (1 - label.mean()))), np.full(weights.shape, 1e-6), 1e-6, 0.05
     weight = np.where(label == 1, np.sqrt((1 - label.mean()) / label.mean()), 1.0)
-    filled = np.flatnonzero([len(r) for r in rows])
-    for _ in range(epochs):
-        order = rng.permutation(filled)
-        for batch in np.split(order, range(256, len(order), 256)) if len(order) else []:
+    batches = -(-len(rows) // 256)
+    for _ in range(-(-steps // batches)):
+        for batch in np.array_split(rng.permutation(len(rows)), batches):
             size = np.array([len(rows[i]) for i in batch])
-            at, start = np.concatenate([rows[i] for i in batch]), np.cumsum(size) - size
-            odds, total = _odds(weights, bias, at, start)
+            at, full, odds = np.concatenate([rows[i] for i in batch]), size > 0, np.full(len(batch), bias)
+            total = np.zeros((len(batch), 1 + factors))
+            if full.any():
+                odds[full], total[full] = _odds(weights, bias, at, (np.cumsum(size) - size)[full])
             miss = weight[batch] * (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - label[batch])
+            seen_bias += miss.mean() ** 2
+            bias -= rate * miss.mean() / np.sqrt(seen_bias)
+            if not full.any():
+                continue
             each = np.repeat(miss, size)[:, None]
             slope = np.concatenate([each, each * (np.repeat(total[:, 1:], size, axis=0) - weights[at, 1:])], axis=1)
             order_at = np.argsort(at, kind="stable")
@@ -87,8 +92,6 @@ def train_toxicity(sample: pd.DataFrame, factors: int = 8, epochs: int = 15, lea
             step = np.add.reduceat(slope[order_at], cut) / len(batch) + 3e-4 * weights[touched]
             seen[touched] += step**2
             weights[touched] -= rate * step / np.sqrt(seen[touched])
-            seen_bias += miss.mean() ** 2
-            bias -= rate * miss.mean() / np.sqrt(seen_bias)
     return ToxicityModel(used, weights, bias)
 
 
