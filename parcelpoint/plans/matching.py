@@ -113,7 +113,7 @@ def unmatched_numbered(t: TableSet) -> DataFrame:
     """Candidates that resolved to nothing and have an all-digit house number ``h``."""
     res = resolution(t, extra_columns=("addr_number", "street", "city", "zip"))
     num = F.trim(F.col("addr_number"))
-    return res.where((F.col("source") == "none") & num.rlike("^[0-9]+$")).select(
+    return res.where((F.col("source") == "none") & num.rlike(r"^[0-9]+\z")).select(
         "base_id", num.try_cast("long").alias("h"), *_street_group("street", "city", "zip")
     ).where(F.col("h").isNotNull())
 

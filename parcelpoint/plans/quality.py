@@ -51,7 +51,7 @@ def validate_permits(permits: DataFrame) -> DataFrame:
         "no_street": _blank("street"),
         "no_city": _blank("city"),
         "blank_zip": _blank("zip"),
-        "zip_format": ~_blank("zip") & ~F.col("zip").rlike("^[0-9]{5}$"),
+        "zip_format": ~_blank("zip") & ~F.col("zip").rlike(r"^[0-9]{5}\z"),
         "half_state": (~geocoded & F.col("x").isNotNull()) | (geocoded & F.col("x").isNull()),
     }
     return _with_issues(permits, ["base_id"], checks)

@@ -75,20 +75,32 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 @contextlib.contextmanager
 def time_limit(spark: SparkSession, seconds: float) -> Iterator[None]:
-    """Cancel the Spark jobs started in this block after ``seconds``.
+    """Fail this block if it is not done after ``seconds``.
 
-    A cancelled job raises in the calling thread, so a stuck scan fails the
-    run instead of holding its executors.
+    From then on its running Spark jobs are cancelled, and so are those it
+    starts later. A block that ends too late without a cancelled job raises
+    :class:`TimeoutError` itself.
     """
     sc = spark.sparkContext
     group = f"parcelpoint-{uuid.uuid4().hex}"
+    done, late = threading.Event(), threading.Event()
+
+    def watch() -> None:
+        if not done.wait(seconds):
+            late.set()
+            while not done.is_set():
+                sc.cancelJobGroup(group)
+                done.wait(0.2)
+
     sc.setJobGroup(group, "time-limited block", interruptOnCancel=True)
-    timer = threading.Timer(seconds, sc.cancelJobGroup, args=(group,))
-    timer.daemon = True
-    timer.start()
+    watcher = threading.Thread(target=watch, daemon=True)
+    watcher.start()
     try:
         yield
     finally:
-        timer.cancel()
+        done.set()
+        watcher.join()
         sc.setLocalProperty("spark.jobGroup.id", None)
         sc.setLocalProperty("spark.job.description", None)
+    if late.is_set():
+        raise TimeoutError(f"not done within {seconds} seconds")

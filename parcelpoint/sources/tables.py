@@ -9,11 +9,16 @@ of silently reading NULLs.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import pandas as pd
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from parcelpoint import schemas
 
@@ -47,10 +52,46 @@ def typed_scan(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     """Read ``path`` into exactly the columns and types of ``schema``.
 
     Extra columns in the files are dropped and lossless widenings are cast.
-    Only the file footers are read to validate, so the check costs no data
-    scan; the returned DataFrame keeps Parquet filter and column pushdown.
+    The footer of every file is checked, in tasks, so one file that lacks a
+    column stops the job instead of being read as NULLs. No data is scanned for
+    it; the returned DataFrame keeps Parquet filter and column pushdown.
     """
-    return conform(spark.read.format(fmt).load(path), schema, path)
+    df = spark.read.format(fmt).load(path)
+    if fmt == "parquet":
+        _check_files(df, schema)
+    return conform(df, schema, path)
+
+
+def _check_files(df: DataFrame, schema: T.StructType) -> None:
+    """Raise for the first file of a table that does not fit the declared schema."""
+    files = df.inputFiles()
+    if len(files) < 2:  # the DataFrame's own schema is that of the file
+        return
+
+    def misfits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for uri in batch["file"]:
+                system, name = pafs.FileSystem.from_uri(uri)
+                found = from_arrow_schema(pq.read_schema(name, filesystem=system), prefer_timestamp_ntz=True)
+                if problem := _misfit(found, schema):
+                    yield pd.DataFrame({"problem": [f"{uri}: {problem}"]})
+
+    spark = df.sparkSession
+    listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 200))
+    if bad := listed.mapInPandas(misfits, "problem string").first():
+        raise SchemaMismatch(bad.problem)
+
+
+def _misfit(found: T.StructType, declared: T.StructType) -> str | None:
+    """What keeps columns from fitting the declared ones, naming the first that doesn't."""
+    have = {f.name.lower(): f for f in found.fields}
+    for f in declared.fields:
+        if f.name.lower() not in have:
+            return f"column {f.name!r} is missing"
+        kind = have[f.name.lower()].dataType
+        if not _fits(kind, f.dataType):
+            return f"column {f.name!r} has type {kind.simpleString()}, declared {f.dataType.simpleString()}"
+    return None
 
 
 def conform(df: DataFrame, schema: T.StructType, source: str) -> DataFrame:
@@ -59,17 +100,12 @@ def conform(df: DataFrame, schema: T.StructType, source: str) -> DataFrame:
     Names match case-insensitively (databases may upper-case them); lossless
     widenings are cast; extra columns are dropped.
     """
+    if problem := _misfit(df.schema, schema):
+        raise SchemaMismatch(f"{source}: {problem}")
     have = {f.name.lower(): f for f in df.schema.fields}
     cols = []
     for f in schema.fields:
-        found = have.get(f.name.lower())
-        if found is None:
-            raise SchemaMismatch(f"{source}: column {f.name!r} is missing")
-        if not _fits(found.dataType, f.dataType):
-            raise SchemaMismatch(
-                f"{source}: column {f.name!r} has type {found.dataType.simpleString()}, "
-                f"declared {f.dataType.simpleString()}"
-            )
+        found = have[f.name.lower()]
         col = F.col(f"`{found.name}`")
         cols.append((col if found.dataType == f.dataType else col.cast(f.dataType)).alias(f.name))
     return df.select(*cols)

@@ -29,6 +29,19 @@ def test_typed_scan_fails_on_missing_or_mistyped(spark, small):
         typed_scan(spark, mistyped, schemas.PERMITS)
 
 
+def test_typed_scan_checks_every_file(spark, small):
+    src = read_table(spark, small, "permits")
+    for changed, named in ((src.drop("zip"), "zip"), (src.withColumn("x", F.col("x").cast("string")), "'x'")):
+        folder = run_folder(spark, "typed_mixed")
+        src.coalesce(1).write.parquet(folder)
+        changed.coalesce(1).write.mode("append").parquet(folder)
+        with pytest.raises(SchemaMismatch, match=named):
+            typed_scan(spark, folder, schemas.PERMITS)
+    whole = run_folder(spark, "typed_whole")
+    src.repartition(3).write.parquet(whole)
+    assert typed_scan(spark, whole, schemas.PERMITS).count() == src.count()
+
+
 def test_parameterized_scan_binds_values(spark, small):
     insp = read_table(spark, small, "inspections")
     got = parameterized_scan(spark, insp, "2015-01-01 00:00:00", "2016-01-01 00:00:00")
@@ -51,3 +64,19 @@ def test_time_limit_cancels_long_jobs(spark):
             spark.range(0, 20_000_000_000, numPartitions=4).selectExpr("sum(id * id % 7)").collect()
     assert time.time() - start < 60
     assert spark.range(10).count() == 10
+
+
+def test_time_limit_stops_jobs_that_start_late(spark):
+    import time
+
+    from parcelpoint.session import time_limit
+
+    start = time.time()
+    with pytest.raises(Exception):
+        with time_limit(spark, 0.2):
+            time.sleep(0.5)
+            spark.range(0, 20_000_000_000, numPartitions=4).selectExpr("sum(id * id % 7)").collect()
+    assert time.time() - start < 60
+    with pytest.raises(TimeoutError):
+        with time_limit(spark, 0.1):
+            time.sleep(0.3)
