@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="parcelpoint", description=__doc__.split("\n\n")[0])
     parser.add_argument("command", choices=["pass", "full", "drain", "stream", "report"])
     parser.add_argument("tables", help="folder holding the input tables")
-    parser.add_argument("out", help="new folder for this run's outputs")
+    parser.add_argument("out", help="folder of this run's outputs; the same one again resumes the run")
     parser.add_argument("--run-ts", default=None, help="run time (local, no zone); default now")
     parser.add_argument("--rejects", default=None, help="shared rejects table to append to")
     parser.add_argument("--permits-source", default=None, help="folder of arriving permit files (stream)")
@@ -49,11 +49,11 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "full":
         geo.full_regeocode(t, args.out, args.run_ts, rejects_path=args.rejects)
     elif args.command == "drain":
-        geo.batched_drain(t, args.out, args.batch_size, args.max_passes, args.run_ts)
+        geo.batched_drain(t, args.out, args.batch_size, args.max_passes, args.run_ts, rejects_path=args.rejects)
     elif args.command == "stream":
         from parcelpoint.streaming import incremental_geocode
 
-        incremental_geocode(t, args.permits_source or f"{args.tables}/permits.parquet", args.out)
+        incremental_geocode(t, args.permits_source or f"{args.tables}/permits.parquet", args.out, rejects_path=args.rejects)
     else:
         res = geo.resolution(t)
         geocode_outcome_counts(res).write.parquet(f"{args.out}/outcomes")

@@ -8,6 +8,8 @@ session's work folder (see :func:`parcelpoint.session.work_dir`).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,11 @@ def _log_table(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}"
 
 
+def _stream_folder(spark: SparkSession, job: str, source: str) -> str:
+    """Where the stream of ``job`` over ``source`` keeps its progress, so the next call resumes it."""
+    return f"{work_dir(spark)}/{job}/{uuid.uuid5(uuid.NAMESPACE_URL, source).hex}"
+
+
 def _append_run_rows(spark: SparkSession, rows: DataFrame, job: str, table: str) -> DataFrame:
     """Write this run's rows once, add them to the shared table, and return them."""
     from parcelpoint.sinks.logs import append, run_id_for
@@ -333,7 +340,7 @@ def full_regeocode(spark: SparkSession, path: str) -> DataFrame:
 
 def batched_drain(spark: SparkSession, path: str) -> DataFrame:
     """Capped passes until a short batch or the pass limit; returns the final snapshot."""
-    return geo.batched_drain(_t(spark, path), run_folder(spark, "batched_drain"), run_ts=DEFAULT_RUN_TS)
+    return geo.batched_drain(_t(spark, path), run_folder(spark, "batched_drain"), run_ts=DEFAULT_RUN_TS, rejects_path=_log_table(spark, "rejects"))
 
 
 def reject_log(spark: SparkSession, path: str) -> DataFrame:
@@ -566,22 +573,23 @@ def incremental_geocode(spark: SparkSession, path: str) -> DataFrame:
     """Streaming geocoding of arriving permit rows; returns the updates."""
     from parcelpoint.streaming.incremental import incremental_geocode as _inc
 
-    t = _t(spark, path)
-    return _inc(t, f"{path.rstrip('/')}/permits.parquet", run_folder(spark, "incremental_geocode"))
+    source = f"{path.rstrip('/')}/permits.parquet"
+    return _inc(
+        _t(spark, path), source, _stream_folder(spark, "incremental_geocode", source), rejects_path=_log_table(spark, "rejects")
+    )
 
 
 def streaming_passed_finals(spark: SparkSession, path: str) -> DataFrame:
     """Passed final inspection counts maintained over an inspection stream."""
     from parcelpoint.streaming.inspections import streaming_passed_finals as _spf
 
-    t = _t(spark, path)
-    return _spf(
-        spark, f"{path.rstrip('/')}/inspections.parquet", t.inspection_codes, run_folder(spark, "streaming_passed_finals")
-    )
+    source = f"{path.rstrip('/')}/inspections.parquet"
+    return _spf(spark, source, _t(spark, path).inspection_codes, _stream_folder(spark, "streaming_passed_finals", source))
 
 
 def daily_inspection_counts(spark: SparkSession, path: str) -> DataFrame:
     """Daily request and pass counts over an inspection stream."""
     from parcelpoint.streaming.inspections import daily_inspection_counts as _daily
 
-    return _daily(spark, f"{path.rstrip('/')}/inspections.parquet", run_folder(spark, "daily_inspection_counts"))
+    source = f"{path.rstrip('/')}/inspections.parquet"
+    return _daily(spark, source, _stream_folder(spark, "daily_inspection_counts", source))

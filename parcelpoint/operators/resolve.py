@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelpoint.functions.numbers import round_half_even_int
-from parcelpoint.operators.joins import split_lookup_join
+from parcelpoint.operators.joins import hot_keys, split_lookup_join
 
 SOURCE_ADDRESS = "address"
 SOURCE_PARCEL = "parcel"
@@ -39,7 +39,9 @@ def attach_points(
         F.col("pin").alias("parcel_no"), F.lit(True).alias("p_hit"), F.col("x").alias("p_x"), F.col("y").alias("p_y")
     )
     if split_hot_keys:
-        out = split_lookup_join(split_lookup_join(candidates, a, "lookup_key"), p, "parcel_no")
+        hot_addresses, hot_parcels = hot_keys(candidates, "lookup_key"), hot_keys(candidates, "parcel_no")
+        out = split_lookup_join(candidates, a, "lookup_key", hot_addresses)
+        out = split_lookup_join(out, p, "parcel_no", hot_parcels)
     else:
         out = candidates.join(a, "lookup_key", "left").join(p, "parcel_no", "left")
     return out.withColumn("a_hit", F.coalesce("a_hit", F.lit(False))).withColumn(

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint a broadcast only when ``df`` is proven to hold at most ``max_rows`` rows.
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap; a larger
-    table is left to the planner, which shuffles it or, with adaptive
-    execution, broadcasts it once its real size is known.
+    The rows are counted where they are; a larger table is left to the
+    planner, which shuffles it or, with adaptive execution, broadcasts it once
+    its real size is known.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 

@@ -11,6 +11,7 @@ however many outputs it feeds.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ from parcelpoint.operators.util import broadcast_if_small
 from parcelpoint.session import work_dir
 from parcelpoint.operators.sites import keyed_valid_sites, latest_per_key
 from parcelpoint.plans.candidates import candidate_rows
-from parcelpoint.sinks.attempts import completed, write_once
+from parcelpoint.sinks.attempts import claim, completed, write_once
 from parcelpoint.sinks.logs import APPLICATION, append, reject_rows, run_id_for
 from parcelpoint.sinks.writeback import apply_updates, stage_updates
 from parcelpoint.sources.tables import TableSet
@@ -112,6 +113,13 @@ def resolved_only(res: DataFrame) -> DataFrame:
     return res.where("resolved").select("base_id", "x", "y")
 
 
+def _claimed_time(t: TableSet, out_dir: str, run_ts: str | _dt.datetime | None, facts: dict[str, str]) -> str:
+    """Claim the run folder; the run time is the given one, else that of an earlier attempt, else now."""
+    if run_ts is None and completed(t.spark, f"{out_dir}/run") is None:
+        run_ts = _dt.datetime.now().replace(microsecond=0)
+    return claim(t.spark, out_dir, {**facts, "run_ts": None if run_ts is None else str(run_ts)})["run_ts"]
+
+
 @dataclass
 class PassResult:
     """Locations written by one geocoding pass."""
@@ -131,6 +139,14 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(write_once(df, path))
 
 
+def _input_digest(t: TableSet) -> str:
+    """One value for the files behind all input tables."""
+    digest = hashlib.sha256()
+    for name in ("permits", "master_permits", "assoc_permits", "inspections", "inspection_codes", "address_sites", "parcel_shapes"):
+        digest.update("\n".join([name, *sorted(getattr(t, name).inputFiles())]).encode())
+    return digest.hexdigest()
+
+
 def run_pass(
     t: TableSet,
     out_dir: str,
@@ -145,12 +161,19 @@ def run_pass(
 
     ``out_dir`` is the pass's own folder; the snapshot goes to
     ``out_dir/snapshot`` and never over the input. Rerunning with the same
-    folder resumes after the last completed step. ``batch_size`` keeps only
-    the candidates with the smallest ids. ``run_ts`` is fixed once for every
-    output of the pass.
+    folder resumes after the last completed step, and raises if the input
+    files or parameters are not those of the first run. ``batch_size`` keeps
+    only the candidates with the smallest ids. ``run_ts`` is fixed once for
+    every output of the pass; a retry without one takes that of the first run.
     """
-    if run_ts is None:
-        run_ts = _dt.datetime.now().replace(microsecond=0)
+    facts = {
+        "inputs": _input_digest(t),
+        "cutoff_year": str(cutoff_year),
+        "require_stale": str(require_stale),
+        "batch_size": str(batch_size),
+        "application": application,
+    }
+    run_ts = _claimed_time(t, out_dir, run_ts, facts)
     cands = candidate_rows(t, cutoff_year, require_stale)
     if batch_size is not None:
         cands = cands.orderBy("base_id").limit(batch_size)
@@ -202,20 +225,21 @@ def batched_drain(
     max_passes: int = 11,
     run_ts: str | _dt.datetime | None = None,
     cutoff_year: int = CUTOFF_YEAR,
+    rejects_path: str | None = None,
 ) -> DataFrame:
     """Repeated capped passes, each from the previous snapshot, until a short batch or ``max_passes``.
 
     Unresolved candidates stay candidates and take batch places again. The
     number of candidates of each pass is written to ``out_dir/passes``.
     """
-    if run_ts is None:
-        run_ts = _dt.datetime.now().replace(microsecond=0)
+    facts = {"inputs": _input_digest(t), "batch_size": str(batch_size), "max_passes": str(max_passes), "cutoff_year": str(cutoff_year)}
+    run_ts = _claimed_time(t, out_dir, run_ts, facts)
     spark = t.spark
     current = t
     log = []
     for k in range(1, max_passes + 1):
         result = run_pass(
-            current, f"{out_dir}/pass_{k:03d}", f"{out_dir}/rejects", run_ts, cutoff_year, batch_size=batch_size
+            current, f"{out_dir}/pass_{k:03d}", rejects_path or f"{out_dir}/rejects", run_ts, cutoff_year, batch_size=batch_size
         )
         n = spark.read.parquet(result.resolution).count()
         log.append((k, n))

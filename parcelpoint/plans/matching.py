@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelpoint.functions.keys import normalized_part, normalized_permit_key, normalized_site_key
+from parcelpoint.functions.keys import MISSING_ZIP, normalized_part, normalized_permit_key, normalized_site_key
 from parcelpoint.operators.sites import address_points, latest_per_key
 from parcelpoint.plans.candidates import candidate_rows
 from parcelpoint.plans.geocode import resolution
@@ -35,6 +35,11 @@ def _zip5(c: str) -> Column:
     return F.substring(normalized_part(c), 1, 5)
 
 
+def _permit_zip5(c: str) -> Column:
+    """A permit's blank zip stands for the placeholder that its lookup key has, too."""
+    return F.when(F.length(F.trim(_zip5(c))) > 0, _zip5(c)).otherwise(F.lit(MISSING_ZIP))
+
+
 def _blank_unit() -> Column:
     return F.col("unit").isNull() | (F.length(F.trim(F.col("unit"))) == 0)
 
@@ -71,7 +76,7 @@ def fuzzy_address_match(t: TableSet, max_edits: int = MAX_EDITS) -> DataFrame:
         "base_id",
         normalized_part("addr_number").alias("house_text"),
         normalized_part("city").alias("community_n"),
-        _zip5("zip").alias("zip_n"),
+        _permit_zip5("zip").alias("zip_n"),
         normalized_part("street").alias("street_c"),
     )
     s = t.address_sites.where(F.col("x").isNotNull() & _blank_unit() & F.col("house").isNotNull()).select(
@@ -89,11 +94,11 @@ def fuzzy_address_match(t: TableSet, max_edits: int = MAX_EDITS) -> DataFrame:
     return best.select("base_id", (-F.col("b.neg")).alias("object_id"), F.col("b.distance").alias("distance"))
 
 
-def _street_group(street: str, community: str, zip_code: str) -> list[Column]:
+def _street_group(street: str, community: str, zip5: Column) -> list[Column]:
     return [
         normalized_part(street).alias("g_street"),
         normalized_part(community).alias("g_community"),
-        _zip5(zip_code).alias("g_zip"),
+        zip5.alias("g_zip"),
     ]
 
 
@@ -104,7 +109,7 @@ def anchor_sites(sites: DataFrame) -> DataFrame:
     """One usable point per (street group, house): the newest site with both coordinates and x not 0."""
     usable = sites.where(
         F.col("x").isNotNull() & F.col("y").isNotNull() & (F.col("x") != 0) & _blank_unit() & F.col("house").isNotNull()
-    ).select(*_street_group("street", "community", "zip"), "house", "object_id", "x", "y")
+    ).select(*_street_group("street", "community", _zip5("zip")), "house", "object_id", "x", "y")
     best = usable.groupBy(*GROUP, "house").agg(F.max(F.struct("object_id", "x", "y")).alias("b"))
     return best.select(*GROUP, "house", F.col("b.x").alias("x"), F.col("b.y").alias("y"))
 
@@ -114,7 +119,7 @@ def unmatched_numbered(t: TableSet) -> DataFrame:
     res = resolution(t, extra_columns=("addr_number", "street", "city", "zip"))
     num = F.trim(F.col("addr_number"))
     return res.where((F.col("source") == "none") & num.rlike(r"^[0-9]+\z")).select(
-        "base_id", num.try_cast("long").alias("h"), *_street_group("street", "city", "zip")
+        "base_id", num.try_cast("long").alias("h"), *_street_group("street", "city", _permit_zip5("zip"))
     ).where(F.col("h").isNotNull())
 
 
@@ -123,23 +128,23 @@ def interpolate_on_streets(points: DataFrame, anchors: DataFrame) -> DataFrame:
 
     One window per street group orders its anchors and query houses; both
     are distinct per house number, so a partition holds at most twice the
-    street's house numbers however many permits share an address.
+    street's house numbers however many permits share an address. Each
+    anchor knows the next one, so one running look-back finds both ends.
     """
+    site = F.struct(F.col("house").alias("h"), "x", "y")
     rows = anchors.select(
-        *GROUP, F.col("house").alias("pos"), F.lit(0).alias("kind"),
-        F.struct(F.col("house").alias("h"), "x", "y").alias("site"),
+        *GROUP, F.col("house").alias("pos"), F.lit(0).alias("kind"), site.alias("site"),
+        F.lead(site).over(Window.partitionBy(*GROUP).orderBy("house")).alias("next"),
     ).unionByName(
         points.select(*GROUP, F.col("h").alias("pos"), F.lit(1).alias("kind"),
-                      F.lit(None).cast("struct<h:bigint,x:double,y:double>").alias("site"))
+                      F.lit(None).cast("struct<h:bigint,x:double,y:double>").alias("site"),
+                      F.lit(None).cast("struct<h:bigint,x:double,y:double>").alias("next"))
     )
-    order = Window.partitionBy(*GROUP).orderBy("pos", "kind")
-    before = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    scan = rows.withColumn("lo", F.last("site", ignorenulls=True).over(before)).withColumn(
-        "hi_after", F.first("site", ignorenulls=True).over(after)
-    ).where(F.col("kind") == 1)
-    hi = F.when(F.col("lo.h") == F.col("pos"), F.col("lo")).otherwise(F.col("hi_after"))
-    scan = scan.withColumn("hi", hi).where(F.col("lo").isNotNull() & F.col("hi").isNotNull())
+    before = Window.partitionBy(*GROUP).orderBy("pos", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = F.when(F.col("site").isNotNull(), F.struct(F.col("site").alias("lo"), "next"))
+    scan = rows.withColumn("ends", F.last(ends, ignorenulls=True).over(before)).where(F.col("kind") == 1)
+    hi = F.when(F.col("ends.lo.h") == F.col("pos"), F.col("ends.lo")).otherwise(F.col("ends.next"))
+    scan = scan.withColumn("lo", F.col("ends.lo")).withColumn("hi", hi).where(F.col("lo").isNotNull() & F.col("hi").isNotNull())
     same = F.col("lo.h") == F.col("hi.h")
     frac = F.try_divide((F.col("pos") - F.col("lo.h")).cast("double"), (F.col("hi.h") - F.col("lo.h")).cast("double"))
     x = F.when(same, F.col("lo.x")).otherwise(F.col("lo.x") + frac * (F.col("hi.x") - F.col("lo.x")))

@@ -115,8 +115,10 @@ def stored_state_audit(permits: DataFrame) -> DataFrame:
     return _with_issues(permits, ["base_id"], checks)
 
 
-def _count_row(df: DataFrame, name: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("check"), "n")
+def _orphans(rows: DataFrame, key: str, known: DataFrame, name: str) -> DataFrame:
+    """Rows whose ``key`` is not in ``known``; counted per key first, so a hot key is one row in the join."""
+    missing = rows.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).join(known, key, "left_anti")
+    return missing.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("n")).select(F.lit(name).alias("check"), "n")
 
 
 def orphan_references(
@@ -129,22 +131,13 @@ def orphan_references(
 ) -> DataFrame:
     """Five rows counting references that point at nothing (repeated rows counted each time)."""
     ids = permits.select("base_id")
+    pins = shapes.where(F.col("pin").isNotNull()).select(F.col("pin").alias("parcel_no"))
     checks = [
-        _count_row(master.join(ids, "base_id", "left_anti"), "master_without_permit"),
-        _count_row(assoc.join(ids, "base_id", "left_anti"), "assoc_without_permit"),
-        _count_row(
-            inspections.join(assoc.select("permit_no"), "permit_no", "left_anti"), "inspection_without_permit"
-        ),
-        _count_row(
-            inspections.join(broadcast_if_small(codes.select("inspection_code"), 100_000), "inspection_code", "left_anti"),
-            "inspection_unknown_code",
-        ),
-        _count_row(
-            permits.where(has_parcel_cond()).join(
-                shapes.where(F.col("pin").isNotNull()).select(F.col("pin").alias("parcel_no")), "parcel_no", "left_anti"
-            ),
-            "parcel_without_shape",
-        ),
+        _orphans(master, "base_id", ids, "master_without_permit"),
+        _orphans(assoc, "base_id", ids, "assoc_without_permit"),
+        _orphans(inspections, "permit_no", assoc.select("permit_no"), "inspection_without_permit"),
+        _orphans(inspections, "inspection_code", codes.select("inspection_code"), "inspection_unknown_code"),
+        _orphans(permits.where(has_parcel_cond()), "parcel_no", pins, "parcel_without_shape"),
     ]
     out = checks[0]
     for c in checks[1:]:

@@ -43,13 +43,40 @@ def completed(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
+def write_attempt(df: DataFrame, folder: str) -> str:
+    """Write ``df`` as a new attempt under ``folder``, whatever is there."""
+    path = f"{folder}/{ATTEMPT}={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
 def write_once(df: DataFrame, folder: str) -> str:
-    """Write ``df`` as a new attempt under ``folder`` unless one completed; return the completed attempt."""
-    done = completed(df.sparkSession, folder)
-    if done is None:
-        done = f"{folder}/{ATTEMPT}={uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(done)
-    return done
+    """Write ``df`` as a new attempt under ``folder`` unless one completed; return the completed attempt.
+
+    Rows are not compared: a folder belongs to one step of one run, which
+    :func:`claim` holds to its inputs and parameters.
+    """
+    return completed(df.sparkSession, folder) or write_attempt(df, folder)
+
+
+class OtherRun(ValueError):
+    """A run folder already holds a run with other inputs or parameters."""
+
+
+def claim(spark: SparkSession, folder: str, facts: dict[str, str | None]) -> dict[str, str]:
+    """Record the inputs and parameters of the run that owns ``folder``, and return them.
+
+    A retry must give the same ones, or None for those it takes from the
+    record; anything else raises :class:`OtherRun` before a row is written.
+    """
+    if completed(spark, f"{folder}/run") is None:
+        rows = [(k, v) for k, v in facts.items() if v is not None]
+        write_once(spark.createDataFrame(rows, "name string, value string").coalesce(1), f"{folder}/run")
+    recorded = {r.name: r.value for r in read_once(spark, f"{folder}/run").collect()}
+    for name, value in facts.items():
+        if value is not None and recorded.get(name) != value:
+            raise OtherRun(f"{folder} holds a run with {name} {recorded.get(name)}, not {value}; use a new folder")
+    return recorded
 
 
 def read_once(spark: SparkSession, folder: str) -> DataFrame:

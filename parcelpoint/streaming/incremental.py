@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from parcelpoint import schemas
 from parcelpoint.operators.projects import CUTOFF_YEAR
 from parcelpoint.plans.geocode import resolution
-from parcelpoint.sinks.logs import APPLICATION, reject_rows
+from parcelpoint.sinks.logs import APPLICATION, append, reject_rows, run_id_for
 from parcelpoint.sinks.writeback import stage_updates
 from parcelpoint.sources.tables import TableSet
 from parcelpoint.streaming.common import latest_per_key, read_stream, run_available, write_batch
@@ -40,11 +40,13 @@ def incremental_geocode(
     cutoff_year: int = CUTOFF_YEAR,
     max_files_per_trigger: int | None = None,
     application: str = APPLICATION,
+    rejects_path: str | None = None,
 ) -> DataFrame:
     """Geocode permit rows arriving under ``permits_source``; returns the updates so far.
 
-    ``out_dir`` holds the checkpoint, the per-batch updates and the
-    per-batch rejects; running again with the same ``out_dir`` resumes after
+    ``out_dir`` holds the checkpoint and the per-batch updates. Each batch
+    appends its rejects once to the table at ``rejects_path``, by default
+    ``out_dir/rejects``. Running again with the same ``out_dir`` resumes after
     the last completed batch.
     """
     spark = t.spark
@@ -55,7 +57,7 @@ def incremental_geocode(
         done = write_batch(resolution(tb, cutoff_year, restrict_children=True), f"{out_dir}/resolution", batch_id)
         res = spark.read.parquet(done)
         write_batch(stage_updates(res), f"{out_dir}/updates", batch_id)
-        write_batch(reject_rows(res, application), f"{out_dir}/rejects", batch_id)
+        append(reject_rows(res, application), rejects_path or f"{out_dir}/rejects", run_id_for(f"{out_dir}/{batch_id}"))
 
     run_available(stream.writeStream.foreachBatch(process), f"{out_dir}/_checkpoint")
     return latest_per_key(spark, f"{out_dir}/updates", ["base_id"], schemas.UPDATES)

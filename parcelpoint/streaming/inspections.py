@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 from parcelpoint import schemas
 from parcelpoint.operators.inspections import PASS_RESULTS, final_codes
 from parcelpoint.operators.util import broadcast_if_small
-from parcelpoint.streaming.common import latest_per_key, read_stream, run_available, write_batch
+from parcelpoint.sinks.attempts import write_attempt
+from parcelpoint.streaming.common import BATCH_COLUMN, latest_per_key, read_stream, run_available
 
 PASSED_FINALS = T.StructType(
     [T.StructField("permit_no", T.StringType()), T.StructField("n", T.LongType())]
@@ -31,8 +32,13 @@ DAILY = T.StructType(
 
 
 def _run_update_stream(agg: DataFrame, out_dir: str) -> None:
+    """Write each micro-batch's changed keys.
+
+    A replayed batch is written again, since only running it commits its
+    state; readers take one attempt of each batch.
+    """
     writer = agg.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: write_batch(df, f"{out_dir}/values", batch_id)
+        lambda df, batch_id: write_attempt(df, f"{out_dir}/values/{BATCH_COLUMN}={batch_id}")
     )
     run_available(writer, f"{out_dir}/_checkpoint")
 

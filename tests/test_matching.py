@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelpoint.plans import matching as M
 from parcelpoint.plans.candidates import candidate_rows
@@ -25,9 +26,13 @@ def zip5(v):
     return None if n is None else n[:5]
 
 
+def permit_zip5(v):
+    z = zip5(v)
+    return z if z is not None and z.strip(" ") else "99999"
+
+
 def permit_nkey(r):
-    z = zip5(r["zip"])
-    z = z if z is not None and z.strip(" ") else "99999"
+    z = permit_zip5(r["zip"])
     return (norm(r["addr_number"]) or "") + "-" + opt(norm(r["pre_dir"])) + (norm(r["street"]) or "") + "-" + \
         opt(norm(r["post_dir"])) + (norm(r["city"]) or "") + z
 
@@ -84,7 +89,7 @@ def test_fuzzy_matches(data):
                 continue
             if str(s["house"]) != norm(c["addr_number"]) or norm(s["community"]) != norm(c["city"]):
                 continue
-            if zip5(s["zip"]) != zip5(c["zip"]) or s["street"] is None or c["street"] is None:
+            if zip5(s["zip"]) != permit_zip5(c["zip"]) or s["street"] is None or c["street"] is None:
                 continue
             d = lev(norm(c["street"]), norm(s["street"]))
             if 1 <= d <= 2:
@@ -118,7 +123,7 @@ def test_interpolation_and_model(spark, data):
         if r["source"] != "none" or not re.fullmatch("[0-9]+", num):
             continue
         h = int(num)
-        pts = sorted(by_group.get((norm(r["street"]), norm(r["city"]), zip5(r["zip"])), []))
+        pts = sorted(by_group.get((norm(r["street"]), norm(r["city"]), permit_zip5(r["zip"])), []))
         lo = [p for p in pts if p[0] <= h]
         hi = [p for p in pts if p[0] >= h]
         if lo and hi:
@@ -143,3 +148,17 @@ def test_interpolation_and_model(spark, data):
     assert got_m.keys() == want_m.keys()
     for k, v in want_m.items():
         assert got_m[k] == pytest.approx(v, rel=1e-7)
+
+
+def test_long_street_interpolates_between_neighbours(spark):
+    group = {g: F.lit("A") for g in M.GROUP}
+    anchors = spark.range(100_000).select((F.col("id") * 10).alias("house"), (F.col("id") * 5.0).alias("x"), F.lit(1.0).alias("y"))
+    points = spark.range(99_999).select((F.col("id") * 10 + 4).alias("h"))
+    got = M.interpolate_on_streets(points.withColumns(group), anchors.withColumns(group))
+    right = (F.col("lo_house") == F.col("h") - 4) & (F.col("hi_house") == F.col("h") + 6) & (F.abs(F.col("x") - F.col("h") / 2) < 1e-6)
+    assert got.where(right).count() == 99_999
+
+
+def test_blank_permit_zip_is_the_placeholder(spark):
+    rows = spark.createDataFrame([(None,), ("  ",), (" 84020-1234",)], "zip string")
+    assert [r[0] for r in rows.select(M._permit_zip5("zip")).collect()] == ["99999", "99999", "84020"]

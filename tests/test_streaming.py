@@ -1,5 +1,7 @@
 """Streams equal their batch forms, whatever the micro-batch split, also after a restart."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from compare import diff_rows
@@ -53,3 +55,17 @@ def test_daily_counts_stream(spark, odd):
         .agg(F.count(F.lit(1)).alias("requests"), F.count(F.when(F.col("result").isin("A", "P"), 1)).alias("passes"))
     )
     assert diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
+
+
+def test_restart_after_a_lost_commit_record(spark, odd):
+    t = load_tables(spark, odd)
+    src, out = run_folder(spark, "lost_commit_stream"), run_folder(spark, "lost_commit")
+    _split(t.inspections, src, 3)
+    streaming_passed_finals(spark, src, t.inspection_codes, out, max_files_per_trigger=1)
+    commits = Path(out, "_checkpoint", "commits")
+    last = max(int(p.name) for p in commits.iterdir() if p.name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+    got = streaming_passed_finals(spark, src, t.inspection_codes, out, max_files_per_trigger=1)
+    want = passed_final_counts(t.inspections, t.inspection_codes)
+    assert diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None

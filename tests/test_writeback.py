@@ -7,7 +7,7 @@ from compare import diff_rows
 from parcelpoint import schemas
 from parcelpoint.plans import geocode as geo
 from parcelpoint.session import run_folder
-from parcelpoint.sinks.attempts import read_once
+from parcelpoint.sinks.attempts import OtherRun, read_once
 from parcelpoint.sinks.writeback import DuplicateUpdates, apply_updates
 from parcelpoint.sources.tables import load_tables
 
@@ -80,6 +80,12 @@ def test_rerun_in_same_folder_resumes_without_duplicates(spark, odd):
     second = geo.run_pass(t, out, f"{out}/rejects", "2024-02-01 07:15:00")
     assert diff_rows(_rows(spark.read.parquet(second.snapshot)), snap1) is None
     assert spark.read.parquet(second.rejects).count() == rejects1
+    geo.run_pass(t, out, f"{out}/rejects")  # takes the run time of the first attempt
+    for other in ({"run_ts": "2024-02-02 07:15:00"}, {"batch_size": 10}):
+        with pytest.raises(OtherRun):
+            geo.run_pass(t, out, f"{out}/rejects", **other)
+    with pytest.raises(OtherRun, match="inputs"):
+        geo.run_pass(t.replace(permits=spark.read.parquet(first.snapshot)), out, f"{out}/rejects")
 
 
 def test_write_once_keeps_the_first_completed_attempt(spark):
