@@ -431,6 +431,24 @@ def parcel_fallback_upgrades(spark: SparkSession, path: str) -> DataFrame:
     return _up(t.permits, t.address_sites)
 
 
+def geocode_pass_report(spark: SparkSession, path: str) -> DataFrame:
+    """Candidates, resolved and rejected permits and run time of every past pass."""
+    from parcelpoint.plans.history import geocode_pass_report as _report
+
+    folder = path.rstrip("/")
+    runs = _typed_scan(spark, f"{folder}/pass_runs.parquet", schemas.PASS_RUNS)
+    return _report(runs, _typed_scan(spark, f"{folder}/pass_results.parquet", schemas.PASS_RESULTS))
+
+
+def lost_updates(spark: SparkSession, path: str) -> DataFrame:
+    """Updates of past passes that never reached the permits table."""
+    from parcelpoint.plans.history import lost_updates as _lost
+
+    folder = path.rstrip("/")
+    results = _typed_scan(spark, f"{folder}/pass_results.parquet", schemas.PASS_RESULTS)
+    return _lost(results, _typed_scan(spark, f"{folder}/permit_snapshots.parquet", schemas.PERMIT_SNAPSHOTS))
+
+
 # --- data quality ----------------------------------------------------------
 
 

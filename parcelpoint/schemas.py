@@ -101,6 +101,27 @@ UPDATES = _struct(
     ("parcel_y", _D),
 )
 
+# Past geocoding passes, what each found, and the permits table as each began.
+PASS_RUNS = _struct(("run_ts", T.TimestampNTZType()), ("finished_at", T.TimestampNTZType()))
+PASS_RESULTS = _struct(
+    ("result_id", _L),
+    ("run_ts", T.TimestampNTZType()),
+    ("base_id", _L),
+    ("parcel_no", _S),
+    ("lookup_key", _S),
+    ("x", T.IntegerType()),
+    ("y", T.IntegerType()),
+)
+PERMIT_SNAPSHOTS = _struct(
+    ("base_id", _L),
+    ("run_ts", T.TimestampNTZType()),
+    ("x", T.IntegerType()),
+    ("y", T.IntegerType()),
+    ("geocoded_at", T.TimestampNTZType()),
+    ("geocoded_parcel", _S),
+    ("geocoded_address", _S),
+)
+
 # Append-only log of records that could not be stored.
 REJECTS = _struct(
     ("application", _S),
