@@ -1,5 +1,6 @@
 """Second-chance matchers against plain-Python brute force over the odd-rows tables."""
 
+import random
 import re
 
 import pytest
@@ -162,3 +163,21 @@ def test_long_street_interpolates_between_neighbours(spark):
 def test_blank_permit_zip_is_the_placeholder(spark):
     rows = spark.createDataFrame([(None,), ("  ",), (" 84020-1234",)], "zip string")
     assert [r[0] for r in rows.select(M._permit_zip5("zip")).collect()] == ["99999", "99999", "84020"]
+
+
+def test_interpolation_on_random_streets(spark):
+    draw = random.Random(3)
+    anchors = {(g, draw.randrange(60)): (draw.random(), draw.random()) for g in "abcd" for _ in range(12)}
+    points = {(g, draw.randrange(-3, 65)) for g in "abcde" for _ in range(50)}
+    rest = {"g_community": F.lit("c"), "g_zip": F.lit("z")}
+    a = spark.createDataFrame([(*k, *v) for k, v in anchors.items()], "g_street string, house long, x double, y double")
+    p = spark.createDataFrame(list(points), "g_street string, h long")
+    got = {(r.g_street, r.h): (r.lo_house, r.hi_house, r.x, r.y) for r in M.interpolate_on_streets(p.withColumns(rest), a.withColumns(rest)).collect()}
+    want = {}
+    for g, h in points:
+        houses = [house for street, house in anchors if street == g]
+        lo, hi = max((k for k in houses if k <= h), default=None), min((k for k in houses if k >= h), default=None)
+        if lo is not None and hi is not None:
+            share = 0 if lo == hi else (h - lo) / (hi - lo)
+            want[g, h] = (lo, hi, *(s + share * (e - s) for s, e in zip(anchors[g, lo], anchors[g, hi])))
+    assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k]) for k in want)
