@@ -419,8 +419,10 @@ def regeocode_on_gis_change(spark: SparkSession, path: str) -> DataFrame:
     from parcelpoint.plans.reports import regeocode_on_gis_change as _regeo
 
     t = _t(spark, path)
-    cands = cand.candidate_rows(t, require_stale=False).withColumns({"old_x": F.col("x"), "old_y": F.col("y")})
-    return _regeo(geo.resolve(cands.drop("x", "y"), t))
+    placed = cand.candidate_rows(t, require_stale=False).where("geocoded_at is not null")
+    placed = placed.withColumns({"old_x": F.col("x"), "old_y": F.col("y")}).drop("x", "y")
+    work_dir(spark)
+    return _regeo(geo.resolve(placed.checkpoint(eager=True), t))
 
 
 def parcel_fallback_upgrades(spark: SparkSession, path: str) -> DataFrame:

@@ -56,8 +56,8 @@ def eligibility(con: duckdb.DuckDBPyConnection) -> dict[int, tuple[bool, bool, b
     return out
 
 
-def candidates(con: duckdb.DuckDBPyConnection) -> list[dict]:
-    """Permits to geocode, with `lookup_key` and the three reasons why."""
+def candidates(con: duckdb.DuckDBPyConnection, stale_only: bool = True) -> list[dict]:
+    """Permits to geocode, with `lookup_key` and the three reasons why; all eligible ones unless `stale_only`."""
     eligible, out = eligibility(con), []
     for p in table(con, "permits"):
         if not (p["parcel_no"] or "").strip(" ") or not eligible[p["base_id"]][4]:
@@ -68,7 +68,7 @@ def candidates(con: duckdb.DuckDBPyConnection) -> list[dict]:
             "parcel_changed": p["parcel_no"].rstrip(" ") != (p["geocoded_parcel"] or "").rstrip(" "),
             "address_changed": key.rstrip(" ") != (p["geocoded_address"] or "").rstrip(" "),
         }
-        if any(why.values()):
+        if any(why.values()) or not stale_only:
             out.append({**p, **why, "lookup_key": key})
     return out
 
@@ -78,14 +78,14 @@ def _stored(v: float | None) -> int | None:
     return round(v) if v is not None and abs(v) < 3e9 and -(2**31) <= round(v) < 2**31 else None
 
 
-def resolved(con: duckdb.DuckDBPyConnection, parcels: dict[str, tuple[float, float]]) -> list[tuple]:
+def resolved(con: duckdb.DuckDBPyConnection, parcels: dict[str, tuple[float, float]], stale_only: bool = True) -> list[tuple]:
     """The candidates with both lookups and the chosen point, given each parcel's centroid."""
     newest: dict[str, dict] = {}
     for s in sorted(table(con, "address_sites"), key=lambda s: s["object_id"]):
         if s["x"] is not None and site_key(s) is not None:
             newest[site_key(s)] = s
     out = []
-    for c in candidates(con):
+    for c in candidates(con, stale_only):
         site, parcel = newest.get(c["lookup_key"]), parcels.get(c["parcel_no"])
         source, point = "none", (0.0, 0.0)
         if site and site["x"] != 0:

@@ -13,14 +13,15 @@ from parcelpoint.sources.tables import read_table
 
 @pytest.fixture(scope="module")
 def duck(spark, odd):
-    """DuckDB over the odd tables plus the flagship result, as table g."""
+    """DuckDB over the odd tables, the flagship result as table g, and that of all eligible permits as table everyone."""
     shapes = read_table(spark, odd, "parcel_shapes")
     usable = [(r.pin, [[v.asDict() for v in rg] for rg in r.rings]) for r in G.usable_shapes(shapes).collect()]
     points = {pin: (cx, cy) for pin, (area, cx, cy, _) in union_by_pin(spark, usable).items() if area >= 1e-9}
     con = duck_views(odd)
-    con.execute("""CREATE TABLE g (base_id BIGINT, lookup_key VARCHAR, parcel_no VARCHAR, address_x DOUBLE, address_y DOUBLE,
-        parcel_x DOUBLE, parcel_y DOUBLE, source VARCHAR, x INTEGER, y INTEGER, rejected BOOLEAN)""")
-    con.executemany("INSERT INTO g VALUES (" + ", ".join("?" * 11) + ")", plain.resolved(con, points))
+    for name, stale_only in (("g", True), ("everyone", False)):
+        con.execute(f"""CREATE TABLE {name} (base_id BIGINT, lookup_key VARCHAR, parcel_no VARCHAR, address_x DOUBLE, address_y DOUBLE,
+            parcel_x DOUBLE, parcel_y DOUBLE, source VARCHAR, x INTEGER, y INTEGER, rejected BOOLEAN)""")
+        con.executemany(f"INSERT INTO {name} VALUES (" + ", ".join("?" * 11) + ")", plain.resolved(con, points, stale_only))
     return con
 
 
@@ -59,7 +60,11 @@ DERIVED = {
         CASE WHEN u.base_id IS NULL THEN p.geocoded_parcel ELSE u.parcel_no END,
         CASE WHEN u.base_id IS NULL THEN p.geocoded_address ELSE u.lookup_key END
         FROM permits p LEFT JOIN (SELECT * FROM g WHERE {RESOLVED}) u ON p.base_id = u.base_id""",
+    "regeocode_on_gis_change": """SELECT base_id, p.x, p.y, e.x, e.y, e.source FROM everyone e JOIN permits p USING (base_id)
+        WHERE p.geocoded_at IS NOT NULL AND NOT e.rejected AND e.x <> 0
+          AND (e.x IS DISTINCT FROM p.x OR e.y IS DISTINCT FROM p.y)""",
 }
+DERIVED["full_regeocode"] = DERIVED["geocode_pass"].replace("FROM g", "FROM everyone")
 
 
 @pytest.mark.parametrize("name", sorted(DERIVED))
