@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelpoint.llm.decontamination import benchmark_overlaps
-from parcelpoint.llm.hamming import binary_codes, nearest_neighbours
 from parcelpoint.llm.labels import labelled_texts, remainder
 from parcelpoint.llm.language import predict_languages, train_languages
 from parcelpoint.llm.near_join import near_duplicates
+from parcelpoint.llm.neighbours import nearest_vectors
 from parcelpoint.llm.packing import pack_documents
 from parcelpoint.llm.perplexity import score_texts, train_bigrams
 from parcelpoint.llm.quality import score_quality, train_quality
 from parcelpoint.llm.secrets import find_secrets
 from parcelpoint.llm.sharding import shard_documents
-from parcelpoint.llm.tables import read, stored
+from parcelpoint.llm.tables import read
 from parcelpoint.llm.toxicity import score_toxicity, train_toxicity
 
 #: Labelled texts drawn for each label to fit a classifier, and their greatest length.
@@ -70,9 +70,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten codes nearest to every twentieth embedding, among all of them."""
-    codes = stored(binary_codes(read(spark, folder, "embeddings"), "vec_id", "embedding"), "codes")
-    return nearest_neighbours(codes, codes.where("id % 20 = 0"), k=10)
+    """The ten embeddings nearest to every twentieth one by cosine distance, among all others."""
+    vectors = read(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return nearest_vectors(vectors, vectors.where("id % 20 = 0"), k=10)
 
 
 def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
