@@ -1,37 +1,67 @@
-"""Secrets in texts: long unbroken strings, told from harmless ones by a random forest."""
+"""Secrets in texts: long unbroken strings and values of secret names, told from harmless ones by a random forest."""
 
 from __future__ import annotations
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelpoint.llm.tables import maybe_among, stored, texts
 
-#: What may be a secret: 16 or more characters that keys and passwords are written in.
+#: What may be a secret under any name or none: 16 or more characters that keys and passwords are written in.
 CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}"
 #: Published formats that are secrets wherever they occur, and names that a secret is assigned to.
 KEY_FORMATS = r"^(AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9\-]{10,}|AIza[A-Za-z0-9_\-]{35})$"
-SECRET_NAMES = r"(?i)(passw|pwd|secret|token|api.?key|credential|auth)"
+SECRET_NAMES = r"(?i:passw|pwd|secret(?!ar)|token(?!i[sz])|api.?key|credential|auth(?!or(?!i[sz])))"
+#: A secret name and what assigns to it, as in `db_password = `, `"token": ` or `secret: str = `; then the start of a value.
+ASSIGNED = SECRET_NAMES + r"""[\w\-]{0,40}\\?["'`]?\]?[ \t]*(?::[ \t]?\w{1,20}[ \t]?=|:=|=>|={1,3}|:)[ \t]*"""
+VALUE_START = r"""(?:\\?["'`](?=[^"'`\n])|(?=[^\s"'`=>\\])(?!(?i:none|null|nil|true|false|undefined)\b|\w+[ \t]=[ \t]))"""
+#: Short values and plain words or numbers are hidden only where they are assigned, as they also occur by chance.
+COMMON = r"^(.{1,7}|[\p{L}\-]{1,15}|[0-9.\-]{1,15})$"
 
 FEATURES = ["length", "digits", "capitals", "class_changes", "vowel_changes", "dictionary", "path", "assigned", "named", "word_before"]
 DICTIONARY_WORDS = 200
 
 
+def assigned_values(documents: DataFrame) -> DataFrame:
+    """Each value assigned to a secret name, of any length and characters, as in `candidates`.
+
+    A quoted value ends at its closing quote or the line's end, any other at a blank or quote.
+    """
+    start = F.lit(ASSIGNED + VALUE_START)
+    parts = F.split("text", start)
+    pieces = F.arrays_zip(F.regexp_extract_all("text", start, F.lit(0)).alias("name"), parts.alias("left"), F.slice(parts, 2, 1 << 30).alias("rest"))
+    each = texts(documents).where(F.regexp_like("text", start)).select("doc_id", F.explode(pieces).alias("x")).select("doc_id", "x.*").where("name is not null")
+    value = F.when(F.col("name").rlike(r"""\\["'`]$"""), F.regexp_extract("rest", r"""^[^"'`\\\n]+""", 0))
+    for quote in "\"'`":
+        inside = rf"[^{quote}\\\n]*"
+        value = value.when(F.col("name").endswith(quote), F.regexp_extract("rest", rf"^{inside}(?:\\.{inside}){{0,200}}", 0))
+    value = value.otherwise(F.regexp_extract("rest", r"""^[^\s"'`]+?(?=[,;]?(?:[\s"'`]|$))""", 0))
+    found = each.withColumn("found", value).where("found != ''")
+    return found.select("doc_id", "found", F.expr("right(concat(left, name), 40)").alias("before"), F.expr("substring(rest, length(found) + 1, 20)").alias("after"))
+
+
 def candidates(documents: DataFrame) -> DataFrame:
-    """Each candidate of each text: `doc_id`, `found`, the 40 characters `before` it and 20 `after` it.
+    """Each candidate of each text: `doc_id`, `found`, up to 40 characters `before` it and 20 `after` it.
 
-    A string that a text repeats counts once for each different surrounding.
-    Null texts have none.
+    These are all long unbroken strings and all values assigned to a secret
+    name. A string that a text repeats counts once for each different
+    surrounding. Null texts have none.
     """
     text = texts(documents).where(F.col("text").rlike(CANDIDATE))
     around = F.regexp_extract_all("text", F.lit(rf"(?s)(?<![A-Za-z0-9+/_\-])({CANDIDATE})"), F.lit(1))
     each = text.select("doc_id", "text", F.explode(F.array_distinct(around)).alias("found"))
     parts = each.select("doc_id", "found", F.split("text", F.concat(F.lit(r"(?<![A-Za-z0-9+/_\-])\Q"), "found", F.lit(r"\E(?![A-Za-z0-9+/_\-])"))).alias("parts"))
     sides = F.expr("array_distinct(transform(sequence(0, size(parts) - 2), i -> struct(right(parts[i], 40) as before, left(parts[i + 1], 20) as after)))")
-    return parts.where("size(parts) > 1").select("doc_id", "found", F.explode(sides).alias("side")).select("doc_id", "found", "side.before", "side.after")
+    runs = parts.where("size(parts) > 1").select("doc_id", "found", F.explode(sides).alias("side")).select("doc_id", "found", "side.before", "side.after")
+    return runs.where(~named()).union(assigned_values(documents)).distinct()
+
+
+def named() -> Column:
+    """Whether a candidate is the value assigned to a secret name."""
+    return F.col("before").rlike(ASSIGNED + r"""(?:\\?["'`])?$""")
 
 
 def common_words(documents: DataFrame) -> list[str]:
@@ -57,7 +87,7 @@ def described(found: DataFrame, dictionary: list[str]) -> DataFrame:
         "vowel_changes": share(turns),
         "dictionary": 1 - F.length(F.regexp_replace(F.lower("found"), known, "")) / size,
         "path": (F.regexp_count("found", F.lit("/")) + F.col("before").rlike(r"[/.\\]$").cast("int") + F.col("after").rlike(r"^[./\\]").cast("int")).cast("double"),
-        "assigned": F.col("before").rlike(r"""[=:]\s*["']?$""").cast("double"),
+        "assigned": F.col("before").rlike(r"""[=:]>?\s*\\?["'`]?$""").cast("double"),
         "named": near.rlike(SECRET_NAMES).cast("double"),
         "word_before": F.length(F.regexp_extract("before", r"([A-Za-z]+)[^A-Za-z]*$", 1)).cast("double"),
     }
@@ -68,11 +98,10 @@ def labelled_by_format(found: DataFrame) -> DataFrame:
     """Label findings by published key formats and assignments to secret names, where nobody has checked any.
 
     A string of letters alone that nothing names is labelled as harmless, and
-    so is a number; what is neither gets no label and is left to the forest.
+    so is such a number; what is neither gets no label and is left to the forest.
     """
-    named = F.col("before").rlike(SECRET_NAMES.replace("(?i)", "(?i)\\b") + r"""\w*\s*[=:]\s*["']?$""")
     harmless = F.col("found").rlike(r"^([A-Za-z\-]+|[0-9\-]+)$")
-    label = F.when(F.col("found").rlike(KEY_FORMATS) | (named & ~harmless), 1.0).when(harmless, 0.0)
+    label = F.when(F.col("found").rlike(KEY_FORMATS) | named(), 1.0).when(harmless, 0.0)
     return found.withColumn("label", label).where("label is not null")
 
 
@@ -107,10 +136,21 @@ def find_secrets(documents: DataFrame, findings: DataFrame | None = None, least:
 
 
 def mask_secrets(documents: DataFrame, secrets: DataFrame) -> DataFrame:
-    """The documents with every found secret overwritten by as many asterisks; nothing else changes."""
+    """The documents with every found secret overwritten by as many asterisks; nothing else changes.
+
+    A secret is hidden wherever its text repeats it, but a COMMON one only
+    where it is assigned to a secret name.
+    """
     marked = maybe_among(documents, secrets.select("doc_id").distinct())
     by_doc = secrets.groupBy(F.col("doc_id").alias("_doc")).agg(F.sort_array(F.collect_set("found"), asc=False).alias("_secrets"))
+
+    def hide(text: Column, secret: Column) -> Column:
+        stars = F.repeat(F.lit("*"), F.length(secret))
+        quoted = F.concat(F.lit(r"\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+        there = F.regexp_replace(text, F.concat(F.lit(f"({ASSIGNED}{VALUE_START})"), quoted), F.concat(F.lit("$1"), stars))
+        return F.when(secret.rlike(COMMON), there).otherwise(F.replace(text, secret, stars))
+
     hidden = marked.where("maybe").join(by_doc, F.col("doc_id") == F.col("_doc"), "left").withColumn(
-        "text", F.expr("aggregate(coalesce(_secrets, array()), text, (t, s) -> replace(t, s, repeat('*', length(s))))")
+        "text", F.aggregate(F.coalesce("_secrets", F.expr("cast(array() as array<string>)")), F.col("text"), hide)
     )
     return marked.where("not maybe").select(*documents.columns).union(hidden.select(*documents.columns))
