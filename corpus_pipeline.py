@@ -37,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold half or more of a benchmark item."""
+    """Drop documents that hold half or more of a benchmark item or quote a part of it."""
     leaks = stored(benchmark_overlaps(docs, read(spark, folder, "benchmark")), "benchmark_leaks")
     return without(docs, leaks.select("doc_id").distinct())
 

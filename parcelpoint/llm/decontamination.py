@@ -15,6 +15,8 @@ from parcelpoint.llm.tables import maybe_among, small_side, stored, texts
 #: Places of a run of eight words that each seed looks at.
 SEEDS = ((0, 1, 3, 4, 7), (0, 1, 2, 5, 7), (0, 2, 3, 6, 7))
 SPAN = 8
+#: A quotation is told by so many words of an item in a row, of which so many at least are in place.
+QUOTED, QUOTED_SAME = 13, 11
 
 
 def word_codes(text: str) -> Column:
@@ -36,7 +38,9 @@ def _seeded(rows: DataFrame, key: str, words: Column) -> DataFrame:
 
 
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, least_share: float = 0.5) -> DataFrame:
-    """Documents that hold at least `least_share` of a benchmark item's words in place.
+    """Documents that hold at least `least_share` of a benchmark item's words in place, or quote a part of it.
+
+    A quotation has QUOTED_SAME of QUOTED words in a row, however long the item is.
 
     Returns `doc_id`, `item_id`, `matched_words` and `item_words`, one row per
     pair. Words are compared without case and punctuation. An item may lie in a
@@ -57,8 +61,10 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, least_share:
     hit_docs = maybe_among(docs, hits.select("doc_id").distinct()).where("maybe").select("doc_id", word_codes("text").alias("words"))
     shifts = hits.join(items.withColumnRenamed("words", "item"), "item_id").join(hit_docs, "doc_id")
     same = F.expr("filter(sequence(0, size(item) - 1), i -> get(words, i + shift) = item[i])")
+    more = QUOTED_SAME - 1
+    quoted = f"exists(sequence(0, greatest(size(places) - {QUOTED_SAME}, 0)), i -> get(places, i + {more}) - get(places, i) < {QUOTED})"
     return (
         shifts.select("doc_id", "item_id", F.size("item").alias("item_words"), F.explode(same).alias("word")).distinct()
-        .groupBy("doc_id", "item_id").agg(F.count("word").alias("matched_words"), F.max("item_words").alias("item_words"))
-        .where(F.col("matched_words") >= F.col("item_words") * least_share)
+        .groupBy("doc_id", "item_id").agg(F.count("word").alias("matched_words"), F.max("item_words").alias("item_words"), F.sort_array(F.collect_list("word")).alias("places"))
+        .where((F.col("matched_words") >= F.col("item_words") * least_share) | F.expr(quoted)).drop("places")
     )

@@ -86,7 +86,7 @@ def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents that hold half or more of a benchmark item."""
+    """Documents that hold half or more of a benchmark item or quote a part of it."""
     return benchmark_overlaps(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
 
 
