@@ -38,13 +38,14 @@ def text_terms(texts: list[str | None]) -> Iterator[np.ndarray]:
             yield np.unique(words[a:b])
 
 
-def _associated(terms: list[np.ndarray], label: np.ndarray, least_texts: int, least_z: float) -> np.ndarray:
-    """Terms that occur with one label more often than chance explains."""
+def _frequent(terms: list[np.ndarray], label: np.ndarray, least_texts: int, least_z: float) -> tuple[np.ndarray, np.ndarray]:
+    """Terms of at least `least_texts` texts, and which of them occur with one label more often than chance explains."""
     total = np.bincount(np.concatenate(terms), minlength=1 << TERM_BITS)
     toxic = np.bincount(np.concatenate([t for t, y in zip(terms, label) if y]), minlength=1 << TERM_BITS)
     rate = label.mean()
     z = (toxic - total * rate) / np.sqrt(np.maximum(total * rate * (1 - rate), 1e-9))
-    return np.flatnonzero((total >= least_texts) & (np.abs(z) >= least_z))
+    used = np.flatnonzero(total >= least_texts)
+    return used, np.abs(z[used]) >= least_z
 
 
 def _odds(weights: np.ndarray, bias: float, at: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,21 +60,26 @@ def train_toxicity(sample: pd.DataFrame, factors: int = 8, steps: int = 600, lea
     """A model from `text` and `label` (1: toxic), or None if either label is missing.
 
     Fitted by mini-batches with step sizes that shrink per weight (AdaGrad),
-    from a fixed seed. The rarer label weighs more, by the root of the odds,
+    from a fixed seed: first the terms that tell a label alone, then all terms
+    of at least `least_texts` texts together, which learn from what is still
+    missed, as one that tells nothing alone may do so beside another. The rarer label weighs more, by the root of the odds,
     as a missed toxic text costs more than its share of the rows.
     """
     label = sample["label"].to_numpy()
     if not {0, 1} <= set(label.tolist()):
         return None
     terms = list(text_terms(sample["text"].tolist()))
-    used = _associated(terms, label, least_texts, least_z)
-    rows = [np.searchsorted(used, t[np.isin(t, used)]) for t in terms]
+    used, telling = _frequent(terms, label, least_texts, least_z)
+    row = np.full(1 << TERM_BITS, -1)
+    row[used] = np.arange(len(used))
+    every = [r[r >= 0] for r in (row[t] for t in terms)]
     rng = np.random.default_rng(1)
     weights = np.concatenate([np.zeros((len(used), 1)), rng.normal(0, 0.01, (len(used), factors))], axis=1)
-    bias, seen, seen_bias, rate = float(np.log(label.mean() / (1 - label.mean()))), np.full(weights.shape, 1e-6), 1e-6, 0.05
+    bias, seen, seen_bias, rate = float(np.log(label.mean() / (1 - label.mean()))), np.where(telling, 1e-6, 1e-3)[:, None] + np.zeros(weights.shape), 1e-6, 0.05
     weight = np.where(label == 1, np.sqrt((1 - label.mean()) / label.mean()), 1.0)
-    batches = -(-len(rows) // 256)
-    for _ in range(-(-steps // batches)):
+    batches = -(-len(every) // 256)
+    rounds = -(-steps // batches)
+    for rows in [[r[telling[r]] for r in every]] * rounds + [every] * rounds:
         for batch in np.array_split(rng.permutation(len(rows)), batches):
             size = np.array([len(rows[i]) for i in batch])
             at, full, odds = np.concatenate([rows[i] for i in batch]), size > 0, np.full(len(batch), bias)
