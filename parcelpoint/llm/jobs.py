@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelpoint.llm.curves import nearest_along_curves
 from parcelpoint.llm.decontamination import benchmark_overlaps
+from parcelpoint.llm.infilling import fill_in_middle, original_text
 from parcelpoint.llm.labels import labelled_texts, remainder
 from parcelpoint.llm.language import predict_languages, train_languages
 from parcelpoint.llm.near_join import near_duplicates
@@ -13,6 +15,7 @@ from parcelpoint.llm.neighbours import nearest_vectors
 from parcelpoint.llm.packing import pack_documents
 from parcelpoint.llm.perplexity import score_texts, train_bigrams
 from parcelpoint.llm.quality import score_quality, train_quality
+from parcelpoint.llm.resampling import importance_ranks
 from parcelpoint.llm.secrets import find_secrets
 from parcelpoint.llm.sharding import shard_documents
 from parcelpoint.llm.tables import read
@@ -93,3 +96,25 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in all documents, with their surroundings."""
     return find_secrets(read(spark, folder, "documents"))
+
+
+def importance_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn for their likeness to the benchmark texts."""
+    return importance_ranks(read(spark, folder, "documents"), read(spark, folder, "benchmark"), percent=25)
+
+
+def infilling_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents rearranged for fill-in-middle training, with checksums of the result and of the text rebuilt from it."""
+    cut = fill_in_middle(read(spark, folder, "documents"))
+    return cut.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def nearest_by_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty embeddings of largest inner product with every twentieth one, among all others."""
+    vectors = read(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = nearest_along_curves(vectors, vectors.where("id % 20 = 0"), k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")

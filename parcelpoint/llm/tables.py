@@ -81,3 +81,16 @@ def numbered(df: DataFrame, key: str, order: list[str], into: str, spread: Colum
         .withColumn(into, F.col(into) + F.col("_shift"))
         .drop("_part", "_shift")
     )
+
+
+def in_order(df: DataFrame, order: list[Column], into: str) -> DataFrame:
+    """Number all rows from 0 in the given order without gaps, no task sorting more than its range of them.
+
+    `order` must tell rows apart. The rows are written once, so that every
+    later read sees the same ranges.
+    """
+    ranges = stored(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # over one row a range
+    shift = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_shift"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
+    return ranges.withColumn(into, within).join(F.broadcast(shift), "_range").withColumn(into, F.col(into) + F.col("_shift")).drop("_range", "_shift")
