@@ -4,7 +4,8 @@
     python -m parcelpoint pass /data/tables /shared/runs/2024-02-01 --run-ts "2024-02-01 07:15:00"
 
 Commands: ``pass`` (one pass over all candidates), ``full`` (re-geocode
-every eligible permit), ``drain`` (capped passes), ``stream`` (geocode
+every eligible permit), ``run`` (a pass with its alert and run log, within
+time limits), ``drain`` (capped passes), ``stream`` (geocode
 permit files arriving in a folder, then stop), ``report`` (write the
 outcome counts and the unresolved report of the current tables).
 """
@@ -17,6 +18,7 @@ from pyspark.sql import SparkSession
 
 from parcelpoint.plans import geocode as geo
 from parcelpoint.plans.reports import geocode_outcome_counts, unresolved_report
+from parcelpoint.plans.schedule import Logs, scheduled_run
 from parcelpoint.session import RECOMMENDED_CONF
 from parcelpoint.sources.tables import load_tables
 
@@ -32,11 +34,13 @@ def _session() -> SparkSession:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="parcelpoint", description=__doc__.split("\n\n")[0])
-    parser.add_argument("command", choices=["pass", "full", "drain", "stream", "report"])
+    parser.add_argument("command", choices=["pass", "full", "run", "drain", "stream", "report"])
     parser.add_argument("tables", help="folder holding the input tables")
     parser.add_argument("out", help="folder of this run's outputs; the same one again resumes the run")
     parser.add_argument("--run-ts", default=None, help="run time (local, no zone); default now")
     parser.add_argument("--rejects", default=None, help="shared rejects table to append to")
+    parser.add_argument("--logs", default=None, help="folder of the rejects, outbox and run logs (run); default in the run's folder")
+    parser.add_argument("--time-limit", type=float, default=60.0, help="seconds for the lookups and for the write-back (run)")
     parser.add_argument("--permits-source", default=None, help="folder of arriving permit files (stream)")
     parser.add_argument("--batch-size", type=int, default=1000)
     parser.add_argument("--max-passes", type=int, default=11)
@@ -48,6 +52,9 @@ def main(argv: list[str] | None = None) -> None:
         geo.geocode_pass(t, args.out, args.run_ts, rejects_path=args.rejects)
     elif args.command == "full":
         geo.full_regeocode(t, args.out, args.run_ts, rejects_path=args.rejects)
+    elif args.command == "run":
+        logs = Logs.under(args.logs or f"{args.out}/logs")
+        scheduled_run(t, args.out, logs, args.run_ts, lookup_seconds=args.time_limit, write_seconds=args.time_limit)
     elif args.command == "drain":
         geo.batched_drain(t, args.out, args.batch_size, args.max_passes, args.run_ts, rejects_path=args.rejects)
     elif args.command == "stream":

@@ -18,6 +18,10 @@ from parcelpoint.functions.numbers import round_half_even_int
 from parcelpoint.operators import geometry, inspections as insp, permits as perm, projects, sites
 from parcelpoint.plans import candidates as cand
 from parcelpoint.plans import geocode as geo
+from parcelpoint.plans import history, repair
+from parcelpoint.plans.activity import permit_map_tiles as _map_tiles
+from parcelpoint.plans.schedule import Logs, scheduled_run as _scheduled_run
+from parcelpoint.plans.site_groups import site_groups as _site_groups
 from parcelpoint.session import run_folder, time_limit, work_dir
 from parcelpoint.sinks.writeback import stamp_updates as _stamp
 from parcelpoint.sources.tables import TableSet, load_tables, read_table
@@ -451,6 +455,50 @@ def lost_updates(spark: SparkSession, path: str) -> DataFrame:
     return _lost(results, _typed_scan(spark, f"{folder}/permit_snapshots.parquet", schemas.PERMIT_SNAPSHOTS))
 
 
+def _snapshots(spark: SparkSession, path: str) -> DataFrame:
+    return _typed_scan(spark, f"{path.rstrip('/')}/permit_snapshots.parquet", schemas.PERMIT_HISTORY)
+
+
+def candidate_history(spark: SparkSession, path: str) -> DataFrame:
+    """The runs in which each permit was a candidate, and why."""
+    return history.candidate_history(_snapshots(spark, path), _t(spark, path))
+
+
+def permit_versions(spark: SparkSession, path: str) -> DataFrame:
+    """Every state of each permit with the runs between which it held."""
+    return history.permit_versions(_snapshots(spark, path))
+
+
+def scheduled_run(spark: SparkSession, path: str) -> DataFrame:
+    """A whole run at the default time, with its log row; an hour each for lookups and write-back."""
+    return _scheduled_run(
+        _t(spark, path), run_folder(spark, "scheduled_run"), Logs.under(work_dir(spark)), DEFAULT_RUN_TS, lookup_seconds=3600, write_seconds=3600
+    )
+
+
+# --- sites and places ------------------------------------------------------
+
+
+def site_groups(spark: SparkSession, path: str) -> DataFrame:
+    """Each permit's site: all permits linked by shared parcel numbers and addresses."""
+    return _site_groups(_t(spark, path).permits)
+
+
+def permit_map_tiles(spark: SparkSession, path: str) -> DataFrame:
+    """Located and active projects per map tile, for three tile sizes."""
+    return _map_tiles(_t(spark, path))
+
+
+def repair_parcel_numbers(spark: SparkSession, path: str) -> DataFrame:
+    """Suggested parcels for permits whose parcel number is missing or unknown."""
+    return repair.repair_parcel_numbers(_t(spark, path))
+
+
+def repair_addresses(spark: SparkSession, path: str) -> DataFrame:
+    """Suggested addresses for permits whose address no site has."""
+    return repair.repair_addresses(_t(spark, path))
+
+
 # --- data quality ----------------------------------------------------------
 
 

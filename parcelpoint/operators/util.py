@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelpoint.session import run_folder
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint a broadcast only when ``df`` is proven to hold at most ``max_rows`` rows.
@@ -15,3 +17,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """
     return F.broadcast(df) if df.count() <= max_rows else df
 
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table into a new folder of the shared work folder and read it back.
+
+    Later steps restart from this table, not from the inputs, when an executor is lost.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

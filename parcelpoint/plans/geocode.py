@@ -21,7 +21,7 @@ from parcelpoint.operators.geometry import parcel_points
 from parcelpoint.operators.projects import CUTOFF_YEAR
 from parcelpoint.operators.resolve import attach_points, choose
 from parcelpoint.operators.util import broadcast_if_small
-from parcelpoint.session import work_dir
+from parcelpoint.session import time_limit, work_dir
 from parcelpoint.operators.sites import keyed_valid_sites, latest_per_key
 from parcelpoint.plans.candidates import candidate_rows
 from parcelpoint.sinks.attempts import claim, completed, write_once
@@ -128,6 +128,7 @@ class PassResult:
     updates: str
     rejects: str
     resolution: str
+    run_ts: str
 
 
 def _materialize(df: DataFrame, path: str) -> DataFrame:
@@ -156,6 +157,8 @@ def run_pass(
     require_stale: bool = True,
     batch_size: int | None = None,
     application: str = APPLICATION,
+    lookup_seconds: float | None = None,
+    write_seconds: float | None = None,
 ) -> PassResult:
     """One pass: resolve candidates, write updates, append rejects, write the next snapshot.
 
@@ -165,7 +168,10 @@ def run_pass(
     files or parameters are not those of the first run. ``batch_size`` keeps
     only the candidates with the smallest ids. ``run_ts`` is fixed once for
     every output of the pass; a retry without one takes that of the first run.
+    The pass fails when its lookups take over ``lookup_seconds`` or writing the
+    snapshot takes over ``write_seconds``; a rerun goes on from there.
     """
+    spark = t.spark
     facts = {
         "inputs": _input_digest(t),
         "cutoff_year": str(cutoff_year),
@@ -181,14 +187,15 @@ def run_pass(
     # and the main join all read this copy instead of re-planning the
     # eligibility joins in every branch.
     cands = _materialize(cands, f"{out_dir}/candidates")
-    res = _materialize(resolve(cands, t, split_hot_keys=True), f"{out_dir}/resolution")
+    with time_limit(spark, lookup_seconds):
+        res = _materialize(resolve(cands, t, split_hot_keys=True), f"{out_dir}/resolution")
     updates = _materialize(stage_updates(res), f"{out_dir}/updates")
     append(reject_rows(res, application), rejects_path, run_id_for(out_dir))
     small = broadcast_if_small(updates, max_rows=UPDATE_BROADCAST_ROWS)
-    snapshot = write_once(apply_updates(t.permits, small, run_ts, check_unique=False), f"{out_dir}/snapshot")
-    spark = t.spark
+    with time_limit(spark, write_seconds):
+        snapshot = write_once(apply_updates(t.permits, small, run_ts, check_unique=False), f"{out_dir}/snapshot")
     return PassResult(
-        snapshot, completed(spark, f"{out_dir}/updates"), rejects_path, completed(spark, f"{out_dir}/resolution")
+        snapshot, completed(spark, f"{out_dir}/updates"), rejects_path, completed(spark, f"{out_dir}/resolution"), run_ts
     )
 
 

@@ -122,6 +122,19 @@ PERMIT_SNAPSHOTS = _struct(
     ("geocoded_address", _S),
 )
 
+# Whole permits rows as each pass found them.
+PERMIT_HISTORY = T.StructType([PERMITS["base_id"], *_struct(("run_ts", _TS)), *PERMITS.fields[1:]])
+
+# One row per scheduled run.
+RUNS = _struct(
+    ("run_ts", _TS),
+    ("candidates", _L),
+    ("resolved", _L),
+    ("rejected", _L),
+    ("remaining", _L),
+    ("alerted", T.BooleanType()),
+)
+
 # Append-only log of records that could not be stored.
 REJECTS = _struct(
     ("application", _S),

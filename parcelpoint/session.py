@@ -74,13 +74,16 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 @contextlib.contextmanager
-def time_limit(spark: SparkSession, seconds: float) -> Iterator[None]:
-    """Fail this block if it is not done after ``seconds``.
+def time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
+    """Fail this block if it is not done after ``seconds``; None sets no limit.
 
     From then on its running Spark jobs are cancelled, and so are those it
     starts later. A block that ends too late without a cancelled job raises
     :class:`TimeoutError` itself.
     """
+    if seconds is None:
+        yield
+        return
     sc = spark.sparkContext
     group = f"parcelpoint-{uuid.uuid4().hex}"
     done, late = threading.Event(), threading.Event()
