@@ -9,14 +9,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from parcelpoint.llm.decontamination import benchmark_overlaps
+from parcelpoint.llm.decontamination import SPAN, benchmark_overlaps, word_codes
 from parcelpoint.llm.labels import labelled_texts
 from parcelpoint.llm.near_join import near_duplicates
 from parcelpoint.llm.packing import pack_documents
 from parcelpoint.llm.quality import quality, train_quality
 from parcelpoint.llm.secrets import find_secrets, mask_secrets
-from parcelpoint.llm.tables import read, stored, without
+from parcelpoint.llm.tables import read, small_side, stored, without
 
 #: Documents of lower quality are dropped.
 LEAST_QUALITY = 0.3
@@ -37,9 +38,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold half or more of a benchmark item or quote a part of it."""
+    """Drop documents that hold half or more of a benchmark item or quote a part of it.
+
+    An item of few words may stand in any text: it only counts against
+    documents of which it makes up half or more.
+    """
     leaks = stored(benchmark_overlaps(docs, read(spark, folder, "benchmark")), "benchmark_leaks")
-    return without(docs, leaks.select("doc_id").distinct())
+    short = leaks.where(F.col("item_words") < SPAN).groupBy(F.col("doc_id").alias("_id")).agg(F.max("item_words").alias("_words"))
+    little_else = docs.select("doc_id", "text").join(small_side(short), F.col("doc_id") == F.col("_id")).where(F.col("_words") * 2 >= F.size(word_codes("text")))
+    return without(docs, leaks.where(F.col("item_words") >= SPAN).select("doc_id").union(little_else.select("doc_id")).distinct())
 
 
 def mask_document_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,8 +55,8 @@ def mask_document_secrets(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the token ids of all documents left into sequences of 2048."""
-    return pack_documents(docs)
+    """Pack the token ids of all documents left into sequences of 2048, a row per piece with its ids."""
+    return pack_documents(docs, keep_ids=True)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -70,7 +70,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, least_share:
     whole = [placed(items.where(F.size("words") == n), (tuple(range(n)),), n) for n in short]
     hits = stored(reduce(DataFrame.union, whole, placed(items)).distinct(), "benchmark_hits")
 
-    hit_docs = maybe_among(docs, hits.select("doc_id").distinct()).where("maybe").select("doc_id", word_codes("text").alias("words"))
+    hit_docs = maybe_among(docs, hits.select("doc_id").distinct()).where("_maybe").select("doc_id", word_codes("text").alias("words"))
     shifts = hits.join(items.withColumnRenamed("words", "item"), "item_id").join(hit_docs, "doc_id")
     same = F.expr("filter(sequence(0, size(item) - 1), i -> get(words, i + shift) = item[i])")
     more = QUOTED_SAME - 1

@@ -22,6 +22,6 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, rows: in
     known = labels.select(F.col("doc_id").alias("_id"), F.col(label).cast("int").alias("label"))
     drawn = [known.where(F.col("label") == v).orderBy(F.xxhash64("_id"), "_id").limit(rows) for v in (0, 1)]
     ids = F.broadcast(drawn[0].union(drawn[1]))
-    texts = documents.where(F.length("text") <= longest).join(ids, F.col("doc_id") == F.col("_id"))
+    texts = documents.select("doc_id", "text").where(F.length("text") <= longest).join(ids, F.col("doc_id") == F.col("_id"))
     sample = texts.select("_id", "text", "label").toPandas()
     return sample.sort_values("_id", kind="stable", ignore_index=True)[["text", "label"]]

@@ -17,12 +17,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
-from parcelpoint.llm.components import components
 from parcelpoint.llm.tables import maybe_among, stored, texts
 from parcelpoint.llm.texthash import chunks, mix, shingle_sets
+from parcelpoint.operators.components import components
 
-SKETCH_WORDS = 8
+SKETCH_WORDS = 16
 SMALL_SEGMENTS = 64
 
 _SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
@@ -100,7 +101,7 @@ def _describe(words: int, percent: int):
                 n = len(raw)
                 row = np.repeat(np.arange(n), sizes)
                 codes = mix(sets + np.uint64(0x51ED270B))
-                bits = np.bincount(row * 64 * SKETCH_WORDS + (codes >> np.uint64(55)).astype(np.int64), minlength=n * 64 * SKETCH_WORDS)
+                bits = np.bincount(row * 64 * SKETCH_WORDS + (codes >> np.uint64(54)).astype(np.int64), minlength=n * 64 * SKETCH_WORDS)
                 short = np.packbits((bits & 1).astype(np.uint8)).view(np.int64).reshape(n, SKETCH_WORDS)
                 full = np.flatnonzero(sizes)
                 print_ = np.zeros(n, dtype=np.uint64)
@@ -135,17 +136,21 @@ def _shingles(words: int):
     return run
 
 
+def _distance(a: str, b: str) -> Column:
+    """In how many bits two short sketches differ; never more than their sets do in shingles."""
+    return sum((F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in _SKETCH), F.lit(0))
+
+
 def _may_link(a: str, b: str, percent: int) -> Column:
     """False only for pairs whose sizes or short sketches prove them too different."""
     n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    apart = sum((F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in _SKETCH), F.lit(0))
-    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (apart * (100 + percent) <= (n + m) * (100 - percent))
+    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (_distance(a, b) * (100 + percent) <= (n + m) * (100 - percent))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of documents whose shingle sets are similar enough."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = maybe_among(docs, ids).where("maybe").mapInPandas(_shingles(words), "node long, shingles array<long>")
+    sets = maybe_among(docs, ids).where("_maybe").mapInPandas(_shingles(words), "node long, shingles array<long>")
     both = (
         pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
         .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
@@ -154,6 +159,30 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
     return both.where(F.col("common") * 100 >= (F.size("left") + F.size("right") - F.col("common")) * percent).select("a", "b")
 
 
+def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the pairs of described documents, `one` and `two`, that are similar enough: `a`, `b`."""
+    likely = pairs.where("one.node != two.node").where(_may_link("one", "two", percent))
+    pair = likely.select(F.least("one.node", "two.node").alias("a"), F.greatest("one.node", "two.node").alias("b")).distinct()
+    return stored(_verified(stored(pair, "near_pairs"), docs, words, percent), "near_links")
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after more links; the same ones if there are none."""
+    if links.isEmpty():
+        return groups
+    return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+
+
+def _placed(members: DataFrame, groups: DataFrame, about: Column, lead: WindowSpec) -> DataFrame:
+    """Members of segments with more than one group: their `component`, and the segment's `first` with its group."""
+    known = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    parted = known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
+    return (
+        known.join(parted, "key", "left_semi")
+        .withColumn("first", F.first(about).over(lead)).withColumn("first_component", F.first("component").over(lead))
+    )
+
+
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents by similar shingle sets: `doc_id`, `n_shingles`, `component_id`.
 
@@ -183,31 +212,25 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     members = stored(shared.join(classes, "class").drop("class"), "near_members")
 
     # Each segment's documents are compared with one of them; varying it joins large groups at once.
-    lead = Window.partitionBy("key").orderBy(F.xxhash64("node", F.col("key").bitwiseAND(7)), "node")
+    chance = [F.xxhash64("node", F.col("key").bitwiseAND(7)), F.col("node")]
     about = F.struct("node", "n_shingles", *_SKETCH)
-    star = (
-        members.select("key", about.alias("one"), F.first(about).over(lead).alias("two"))
-        .where("one.node != two.node").where(_may_link("one", "two", percent))
-        .select(F.least("one.node", "two.node").alias("a"), F.greatest("one.node", "two.node").alias("b")).distinct()
-    )
-    links = stored(_verified(stored(star, "near_pairs"), docs, words, percent), "near_links")
-    groups = components(links)
-
-    # Whatever shares a segment and is not yet in one group is compared as well.
-    placed = (
-        members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        .withColumn("first", F.first(F.struct("node", "component")).over(lead))
-        .where("node != first.node")
-    )
-    apart, rest = placed.where("component != first.component").alias("one"), placed.alias("two")
-    cross = (
-        apart.join(rest, F.col("one.key") == F.col("two.key"))
-        .where("one.component != two.component and (two.component = two.first.component or one.node < two.node)")
-        .where(_may_link("one", "two", percent))
-        .select(F.least("one.node", "two.node").alias("a"), F.greatest("one.node", "two.node").alias("b")).distinct()
-    )
-    more = _verified(stored(cross, "near_pairs"), docs, words, percent)
-    groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    lead = Window.partitionBy("key").orderBy(*chance)
+    groups = components(_linked(members.select(about.alias("one"), F.first(about).over(lead).alias("two")), docs, words, percent))
+
+    # Then with one that is not yet in the group of the first.
+    placed = _placed(members, groups, about, lead)
+    other = Window.partitionBy("key").orderBy(F.col("component") == F.col("first_component"), *chance)
+    outside = placed.select("component", about.alias("one"), F.first(about).over(other).alias("two"), F.first("component").over(other).alias("other"))
+    groups = _merged(groups, _linked(outside.where("component != other"), docs, words, percent))
+
+    # Whatever shares a segment and is still in different groups is compared as well. Similar documents
+    # are about equally far from the segment's first one, so only neighbouring rings around it meet.
+    widest = F.max("n_shingles").over(Window.partitionBy("key")) * (2 * (100 - percent)) / (100 + percent) + 1
+    placed = _placed(members, groups, about, lead).withColumn("one", about).withColumn("ring", F.floor(_distance("one", "first") / widest))
+    rows = placed.select("key", "ring", "one", "component", (F.col("component") == F.col("first_component")).alias("inner"))
+    apart = rows.where("not inner").select("key", F.explode(F.sequence(F.col("ring") - 1, F.col("ring") + 1)).alias("ring"), F.col("one").alias("two"), F.col("component").alias("other"))
+    cross = rows.join(apart, ["key", "ring"]).where("component != other and (inner or one.node < two.node)")
+    groups = _merged(groups, _linked(cross, docs, words, percent))
 
     found = classes.select("class", "node").join(groups, "node", "left").select("class", F.coalesce("component", "node").alias("component"))
     return (

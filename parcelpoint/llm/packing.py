@@ -114,7 +114,7 @@ def _places(spark: SparkSession, fillings: list[tuple[int, dict[int, int]]]) ->
     return spark.createDataFrame(rows, "length long, first long, beyond long, each long, sequence long, at long")
 
 
-def _pieces(vocabulary: str, window: int, end_id: int):
+def _pieces(vocabulary: str, window: int, end_id: int, keep_ids: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer, end = _tokenizer(vocabulary), np.uint32(end_id).tobytes()
         for batch in batches:
@@ -124,18 +124,21 @@ def _pieces(vocabulary: str, window: int, end_id: int):
                 total = len(ids) // 4
                 for start in range(0, total, window):
                     piece = ids[start * 4 : (start + window) * 4]
-                    rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), total))
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                    rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), total, *([np.frombuffer(piece, dtype="<i4")] if keep_ids else [])))
+            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", *(["ids"] if keep_ids else [])])
 
     return run
 
 
-def pack_documents(documents: DataFrame, vocabulary: str | None = None, window: int = 2048, end_id: int = 1) -> DataFrame:
+def pack_documents(
+    documents: DataFrame, vocabulary: str | None = None, window: int = 2048, end_id: int = 1, keep_ids: bool = False
+) -> DataFrame:
     """Pack the token ids of whole documents, each closed by `end_id`, into windows.
 
     Returns a row per piece: `doc_id`, `start` (ids of its document before it),
     `length`, `ids_crc32` (of the ids as little-endian 32-bit numbers),
-    `doc_tokens`, `sequence_id` and `offset`. Each id is in exactly one piece;
+    `doc_tokens`, `sequence_id` and `offset`, and with `keep_ids` the `ids`
+    themselves. Each id is in exactly one piece;
     a sequence's pieces follow each other from offset 0. A null text counts as
     an empty one and has the closing id alone. `vocabulary` is a byte-level
     tokenizer file that every executor can read, by default
@@ -143,16 +146,22 @@ def pack_documents(documents: DataFrame, vocabulary: str | None = None, window:
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-    pieces = stored(texts(documents).mapInPandas(_pieces(vocabulary, window, end_id), schema), "pieces")
+    schema += ", ids array<int>" if keep_ids else ""
+    written = stored(texts(documents).mapInPandas(_pieces(vocabulary, window, end_id, keep_ids), schema), "pieces")
+    pieces = written.drop("ids")
     counts = np.zeros(window + 1, dtype=np.int64)
     for length, n in pieces.groupBy("length").count().collect():  # at most one row per length
         counts[length] = n
     places = F.broadcast(_places(documents.sparkSession, fill_windows(counts, window)))
     ranked = numbered(pieces, "length", ["doc_id", "start"], "rank", F.xxhash64("doc_id", "start"))
     rank = F.col("rank") - F.col("first")
-    return (
+    packed = (
         ranked.join(places, "length").where("rank >= first and rank < beyond")
         .withColumn("sequence_id", F.col("sequence") + F.floor(rank / F.col("each")).cast("long"))
         .withColumn("offset", F.col("at") + rank % F.col("each") * F.col("length"))
         .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
     )
+    if not keep_ids:
+        return packed
+    ids = written.select(F.col("doc_id").alias("_doc"), F.col("start").alias("_start"), "ids")
+    return packed.join(ids, (F.col("doc_id") == F.col("_doc")) & (F.col("start") == F.col("_start"))).drop("_doc", "_start")

@@ -150,7 +150,7 @@ def mask_secrets(documents: DataFrame, secrets: DataFrame) -> DataFrame:
         there = F.regexp_replace(text, F.concat(F.lit(f"({ASSIGNED}{VALUE_START})"), quoted), F.concat(F.lit("$1"), stars))
         return F.when(secret.rlike(COMMON), there).otherwise(F.replace(text, secret, stars))
 
-    hidden = marked.where("maybe").join(by_doc, F.col("doc_id") == F.col("_doc"), "left").withColumn(
+    hidden = marked.where("_maybe").join(by_doc, F.col("doc_id") == F.col("_doc"), "left").withColumn(
         "text", F.aggregate(F.coalesce("_secrets", F.expr("cast(array() as array<string>)")), F.col("text"), hide)
     )
-    return marked.where("not maybe").select(*documents.columns).union(hidden.select(*documents.columns))
+    return marked.where("not _maybe").select(*documents.columns).union(hidden.select(*documents.columns))

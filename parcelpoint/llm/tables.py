@@ -9,6 +9,7 @@ from parcelpoint.session import run_folder
 
 
 FILTER_BITS = 1 << 24
+ROW_GROUP_BYTES = 16 << 20
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,16 +25,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table into a new folder of the shared work folder and read it back.
 
     Later steps then restart from this table, not from the inputs, when an
-    executor is lost.
+    executor is lost. Small row groups keep the memory of tasks low that write
+    or read long texts.
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 def maybe_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Mark with `maybe` the documents whose id may be among `ids`, without shuffling texts.
+    """Mark with `_maybe` the documents whose id may be among `ids`, without shuffling texts.
 
     Both have `doc_id`. Ids are hashed to FILTER_BITS bits, which are broadcast
     as at most FILTER_BITS / 64 rows however many ids there are. False is
@@ -45,15 +47,15 @@ def maybe_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
         .agg(F.bit_or(F.expr("shiftleft(1L, int(_slot & 63))")).alias("_marks"))
     )
     found = docs.withColumn("_slot", slot).withColumn("_word", F.shiftright("_slot", 6)).join(F.broadcast(marks), "_word", "left")
-    return found.withColumn("maybe", F.expr("coalesce(getbit(_marks, int(_slot & 63)) = 1, false)")).drop("_slot", "_word", "_marks")
+    return found.withColumn("_maybe", F.expr("coalesce(getbit(_marks, int(_slot & 63)) = 1, false)")).drop("_slot", "_word", "_marks")
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is not among `ids`; few texts are shuffled if few ids are given."""
     marked = maybe_among(docs, ids)
     gone = ids.select(F.col("doc_id").alias("_gone"))
-    kept = marked.where("maybe").join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
-    return marked.where("not maybe").union(kept).select(*docs.columns)
+    kept = marked.where("_maybe").join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    return marked.where("not _maybe").union(kept).select(*docs.columns)
 
 
 def small_side(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
