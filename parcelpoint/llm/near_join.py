@@ -17,7 +17,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
 from parcelpoint.llm.tables import maybe_among, stored, texts
 from parcelpoint.llm.texthash import chunks, mix, shingle_sets
@@ -90,8 +89,8 @@ def segment_keys(sets: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.
     return np.concatenate(owners), np.concatenate(keys)
 
 
-def _describe(words: int, percent: int):
-    """Per document: set size, set fingerprint, short sketch and join keys."""
+def _describe(words: int, percent: int | None = None):
+    """Per document its set size, set fingerprint and short sketch; with `percent` rows of a fingerprint and a join key."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -105,23 +104,22 @@ def _describe(words: int, percent: int):
                 short = np.packbits((bits & 1).astype(np.uint8)).view(np.int64).reshape(n, SKETCH_WORDS)
                 full = np.flatnonzero(sizes)
                 print_ = np.zeros(n, dtype=np.uint64)
-                keys = [np.zeros(0, dtype=np.int64)] * n
                 if len(full):
                     first = (np.cumsum(sizes) - sizes)[full]
                     print_[full] = mix(np.add.reduceat(codes, first) + sizes[full].astype(np.uint64))
+                if percent is None:
+                    out = pd.DataFrame({"doc_id": batch["doc_id"].iloc[at : at + n].to_numpy(), "n_shingles": sizes, "class": print_.view(np.int64)})
+                    for i, name in enumerate(_SKETCH):
+                        out[name] = short[:, i]
+                    yield out
+                elif len(full):
                     owner, key = segment_keys(sets, sizes[full], percent)
-                    order = np.argsort(owner, kind="stable")
-                    cut = np.searchsorted(owner[order], np.arange(len(full) + 1))
-                    key = key[order].view(np.int64)
-                    for i, d in enumerate(full):
-                        if print_[d] not in seen:  # equal sets have equal keys
-                            seen.add(print_[d])
-                            keys[d] = key[cut[i] : cut[i + 1]]
-                out = pd.DataFrame({"doc_id": batch["doc_id"].iloc[at : at + n].to_numpy(), "n_shingles": sizes, "class": print_.view(np.int64)})
-                for i, name in enumerate(_SKETCH):
-                    out[name] = short[:, i]
-                out["keys"] = keys
-                yield out
+                    new = np.zeros(len(full), dtype=bool)  # equal sets have equal keys
+                    new[np.unique(print_[full], return_index=True)[1]] = True
+                    new &= ~np.isin(print_[full], list(seen)) if seen else True
+                    seen.update(print_[full][new].tolist())
+                    use = new[owner]
+                    yield pd.DataFrame({"class": print_[full][owner[use]].view(np.int64), "key": key[use].view(np.int64)})
 
     return run
 
@@ -136,15 +134,11 @@ def _shingles(words: int):
     return run
 
 
-def _distance(a: str, b: str) -> Column:
-    """In how many bits two short sketches differ; never more than their sets do in shingles."""
-    return sum((F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in _SKETCH), F.lit(0))
-
-
 def _may_link(a: str, b: str, percent: int) -> Column:
     """False only for pairs whose sizes or short sketches prove them too different."""
     n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (_distance(a, b) * (100 + percent) <= (n + m) * (100 - percent))
+    apart = sum((F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in _SKETCH), F.lit(0))
+    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (apart * (100 + percent) <= (n + m) * (100 - percent))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -159,28 +153,35 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
     return both.where(F.col("common") * 100 >= (F.size("left") + F.size("right") - F.col("common")) * percent).select("a", "b")
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the pairs of described documents, `one` and `two`, that are similar enough: `a`, `b`."""
-    likely = pairs.where("one.node != two.node").where(_may_link("one", "two", percent))
-    pair = likely.select(F.least("one.node", "two.node").alias("a"), F.greatest("one.node", "two.node").alias("b")).distinct()
-    return stored(_verified(stored(pair, "near_pairs"), docs, words, percent), "near_links")
-
-
-def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """The groups after more links; the same ones if there are none."""
+def _merged(groups: DataFrame | None, pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The groups after linking those of the pairs of nodes, `a` and `b`, that are similar enough."""
+    links = stored(_verified(stored(pairs, "near_pairs"), docs, words, percent), "near_links")
+    if groups is None:
+        return components(links)
     if links.isEmpty():
         return groups
     return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
 
 
-def _placed(members: DataFrame, groups: DataFrame, about: Column, lead: WindowSpec) -> DataFrame:
-    """Members of segments with more than one group: their `component`, and the segment's `first` with its group."""
-    known = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    parted = known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
-    return (
-        known.join(parted, "key", "left_semi")
-        .withColumn("first", F.first(about).over(lead)).withColumn("first_component", F.first("component").over(lead))
+def _ordered(one: str, two: str) -> list[Column]:
+    return [F.least(one, two).alias("a"), F.greatest(one, two).alias("b")]
+
+
+def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs of nodes that their short sketches don't rule out."""
+    about = F.struct("n_shingles", *_SKETCH)
+    both = (
+        pairs.distinct().join(classes.select(F.col("node").alias("a"), about.alias("one")), "a")
+        .join(classes.select(F.col("node").alias("b"), about.alias("two")), "b")
     )
+    return both.where(_may_link("one", "two", percent)).select("a", "b")
+
+
+def _placed(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of those segments that more than one group shares, with their `component`."""
+    whole = Window.partitionBy("key")
+    known = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return known.withColumn("low", F.min("component").over(whole)).withColumn("high", F.max("component").over(whole)).where("low != high").drop("low", "high")
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -196,41 +197,42 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     of them before comparing what is still apart.
     """
     docs = texts(documents)
-    schema = "doc_id long, n_shingles long, class long, " + ", ".join(f"{s} long" for s in _SKETCH) + ", keys array<long>"
-    described = stored(docs.mapInPandas(_describe(words, percent), schema), "near_described")
-    classes = (
+    schema = "doc_id long, n_shingles long, class long, " + ", ".join(f"{s} long" for s in _SKETCH)
+    described = stored(docs.mapInPandas(_describe(words), schema), "near_described")
+    classes = stored(
         described.where("n_shingles > 0").groupBy("class")
-        .agg(F.min("doc_id").alias("node"), F.min("n_shingles").alias("n_shingles"), *(F.min(s).alias(s) for s in _SKETCH))
+        .agg(F.min("doc_id").alias("node"), F.min("n_shingles").alias("n_shingles"), *(F.min(s).alias(s) for s in _SKETCH)),
+        "near_classes",
     )
 
+    # The keys outweigh the texts, so they go straight to the shuffle and are never stored.
     by_key = Window.partitionBy("key").orderBy("class")
     shared = (
-        described.select("class", F.explode("keys").alias("key"))
+        docs.mapInPandas(_describe(words, percent), "class long, key long")
         .withColumn("before", F.lag("class").over(by_key)).withColumn("after", F.lead("class").over(by_key))
         .where("before != class or after != class").select("key", "class").distinct()
     )
-    members = stored(shared.join(classes, "class").drop("class"), "near_members")
+    members = stored(shared.join(classes.select("class", "node"), "class").select("key", "node"), "near_members")
 
     # Each segment's documents are compared with one of them; varying it joins large groups at once.
     chance = [F.xxhash64("node", F.col("key").bitwiseAND(7)), F.col("node")]
-    about = F.struct("node", "n_shingles", *_SKETCH)
     lead = Window.partitionBy("key").orderBy(*chance)
-    groups = components(_linked(members.select(about.alias("one"), F.first(about).over(lead).alias("two")), docs, words, percent))
+    star = members.withColumn("first", F.first("node").over(lead)).where("node != first")
+    groups = _merged(None, _likely(star.select(*_ordered("node", "first")), classes, percent), docs, words, percent)
 
     # Then with one that is not yet in the group of the first.
-    placed = _placed(members, groups, about, lead)
-    other = Window.partitionBy("key").orderBy(F.col("component") == F.col("first_component"), *chance)
-    outside = placed.select("component", about.alias("one"), F.first(about).over(other).alias("two"), F.first("component").over(other).alias("other"))
-    groups = _merged(groups, _linked(outside.where("component != other"), docs, words, percent))
-
-    # Whatever shares a segment and is still in different groups is compared as well. Similar documents
-    # are about equally far from the segment's first one, so only neighbouring rings around it meet.
-    widest = F.max("n_shingles").over(Window.partitionBy("key")) * (2 * (100 - percent)) / (100 + percent) + 1
-    placed = _placed(members, groups, about, lead).withColumn("one", about).withColumn("ring", F.floor(_distance("one", "first") / widest))
-    rows = placed.select("key", "ring", "one", "component", (F.col("component") == F.col("first_component")).alias("inner"))
-    apart = rows.where("not inner").select("key", F.explode(F.sequence(F.col("ring") - 1, F.col("ring") + 1)).alias("ring"), F.col("one").alias("two"), F.col("component").alias("other"))
-    cross = rows.join(apart, ["key", "ring"]).where("component != other and (inner or one.node < two.node)")
-    groups = _merged(groups, _linked(cross, docs, words, percent))
+    outside = Window.partitionBy("key").orderBy(F.col("component") == F.col("first"), *chance)
+    placed = _placed(members, groups).withColumn("first", F.first("component").over(lead))
+    star = placed.select("node", "component", F.first("node").over(outside).alias("other"), F.first("component").over(outside).alias("group"))
+    groups = _merged(groups, _likely(star.where("component != group").select(*_ordered("node", "other")), classes, percent), docs, words, percent)
+
+    # Whatever shares a segment and is still in different groups is compared as well.
+    about = F.struct("node", "n_shingles", *_SKETCH)
+    placed = _placed(members, groups).withColumn("first", F.first("component").over(lead))
+    rows = stored(placed.join(classes.select("node", about.alias("one")), "node").select("key", "one", "component", (F.col("component") == F.col("first")).alias("inner")), "near_placed")
+    apart = rows.where("not inner").select("key", F.col("one").alias("two"), F.col("component").alias("other"))
+    cross = rows.join(apart, "key").where("component != other and (inner or one.node < two.node)").where(_may_link("one", "two", percent))
+    groups = _merged(groups, cross.select(*_ordered("one.node", "two.node")).distinct(), docs, words, percent)
 
     found = classes.select("class", "node").join(groups, "node", "left").select("class", F.coalesce("component", "node").alias("component"))
     return (
