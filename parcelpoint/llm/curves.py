@@ -8,6 +8,10 @@ every curve, and the best of all curves are merged. How many blocks that takes
 is not guessed: a sample of queries is answered exactly first, and windows are
 made as wide as it takes to find the wanted share of those answers. Data without
 any structure need wide windows, up to a comparison with everything.
+
+A curve is cut into stretches as long as a window reaches, so a query goes to its
+own stretch and to both neighbours, however wide that is. A task reads the rows of
+a stretch as a stream and keeps only the best matches so far.
 """
 
 from __future__ import annotations
@@ -23,8 +27,8 @@ from parcelpoint.llm.tables import in_order, stored
 from parcelpoint.operators.joins import hot_keys, split_lookup_join
 
 AXES, BITS = 9, 7
-BLOCK_ROWS = 4096
-#: Queries that one task compares with a block at a time.
+BLOCK_ROWS = 1024
+#: Queries that one task compares with a stretch of rows at a time.
 QUERY_ROWS = 1 << 16
 SAMPLE = 256
 
@@ -91,7 +95,7 @@ def _spread(points: DataFrame, curves: int, longest: float) -> tuple[np.ndarray,
 
 
 def _places(points: DataFrame, curves: int, longest: float) -> DataFrame:
-    """In which block of rows each point lies on each curve: `node`, `query`, `curve`, `block`."""
+    """In which block of BLOCK_ROWS points each one lies on each curve: `node`, `query`, `curve`, `block`."""
     mean, deviation = _spread(points, curves, longest)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -105,22 +109,33 @@ def _places(points: DataFrame, curves: int, longest: float) -> DataFrame:
 
     keyed = points.mapInPandas(run, "node long, query boolean, curve int, key long")
     placed = in_order(keyed, [F.asc(c) for c in ("curve", "key", "node", "query")], "place")
-    return stored(placed.select("node", "query", "curve", F.floor(F.col("place") / BLOCK_ROWS).cast("long").alias("block")), "curve_places")
+    return stored(placed.select("node", "query", "curve", F.floor(F.col("place") % points.count() / BLOCK_ROWS).cast("int").alias("block")), "curve_places")
+
+
+class Matches:
+    """The `k` largest inner products of each query with all vectors shown so far; ties go to smaller nodes."""
 
+    def __init__(self, queries: np.ndarray, k: int):
+        self.queries, self.k = queries, k
+        self.nodes = np.zeros((len(queries), k), dtype=np.int64)
+        self.scores = np.full((len(queries), k), -np.inf)
 
-def best_matches(queries: np.ndarray, vectors: np.ndarray, nodes: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each query the nodes of its `k` largest inner products and these products; ties go to smaller nodes."""
-    found = []
-    for at in range(0, len(queries), 1024):
-        for query, rough in zip(queries[at : at + 1024], queries[at : at + 1024] @ vectors.T):
-            near = np.arange(len(rough))
-            if len(rough) > k:  # sums in another order differ in their last digits
-                edge = np.partition(rough, -k)[-k]
-                near = np.flatnonzero(rough >= edge - 1e-9 * max(1.0, abs(edge)))
-            exact = (vectors[near] * query).sum(axis=1)
-            order = np.lexsort((nodes[near], -exact))[:k]
-            found.append((nodes[near][order], exact[order]))
-    return found
+    def show(self, vectors: np.ndarray, nodes: np.ndarray) -> None:
+        k, slack = self.k, 1e-9  # sums in another order differ in their last digits
+        for at in range(0, len(self.queries), 512):
+            for i, rough in enumerate(self.queries[at : at + 512] @ vectors.T, at):
+                near = np.flatnonzero(rough >= self.scores[i, -1] - slack)
+                if len(near) > k:
+                    near = near[rough[near] >= np.partition(rough[near], -k)[-k] - slack]
+                if len(near):
+                    scores = np.concatenate([self.scores[i], (vectors[near] * self.queries[i]).sum(axis=1)])
+                    among = np.concatenate([self.nodes[i], nodes[near]])
+                    order = np.lexsort((among, -scores))[:k]
+                    self.nodes[i], self.scores[i] = among[order], scores[order]
+
+    def table(self, ids: np.ndarray) -> pd.DataFrame:
+        found = np.isfinite(self.scores)
+        return pd.DataFrame({"query": np.repeat(ids, found.sum(axis=1)), "node": self.nodes[found], "score": self.scores[found]})
 
 
 def _blocks_needed(points: DataFrame, places: DataFrame, k: int, recall: float) -> int:
@@ -129,51 +144,65 @@ def _blocks_needed(points: DataFrame, places: DataFrame, k: int, recall: float)
     ids, asked = drawn["node"].to_numpy(), np.stack(drawn["vector"].to_numpy())
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = Matches(asked, k)
         for batch in batches:
-            found = best_matches(asked, np.stack(batch["vector"].to_numpy()), batch["node"].to_numpy(), k)
-            yield pd.concat([pd.DataFrame({"asked": i, "node": nodes, "score": scores}) for i, (nodes, scores) in zip(ids, found)])
+            best.show(np.stack(batch["vector"].to_numpy()), batch["node"].to_numpy())
+        yield best.table(ids)
 
-    every = points.where("not query").mapInPandas(run, "asked long, node long, score double")
-    best = Window.partitionBy("asked").orderBy(F.desc("score"), "node")
-    truth = every.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= k).select("asked", "node")
+    every = points.where("not query").mapInPandas(run, "query long, node long, score double")
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "node")
+    truth = every.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= k).select(F.col("query").alias("asked"), "node")
     own = places.where("query").select(F.col("node").alias("asked"), "curve", F.col("block").alias("from"))
     apart = (
         places.where("not query").join(F.broadcast(truth), "node")
         .join(own, ["asked", "curve"]).groupBy("asked", "node").agg(F.min(F.abs(F.col("block") - F.col("from"))).alias("apart"))
     )
     distances = np.sort(apart.select("apart").toPandas()["apart"].to_numpy())  # at most SAMPLE * k
-    return int(distances[int(np.ceil(recall * len(distances))) - 1])
+    return max(1, int(distances[int(np.ceil(recall * len(distances))) - 1]))
+
+
+def _compare(k: int):
+    """Answer the queries of each stretch from its rows, which follow them in order."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        now, asked, best = None, [], None
+        for batch in batches:
+            for stretch, rows in batch.groupby(["curve", "stretch", "slice"], sort=False):
+                if stretch != now:
+                    if best:
+                        yield best.table(ids)
+                    now, asked, best = stretch, [], None
+                queries, rows = rows[rows["query"]], rows[~rows["query"]]
+                if len(queries):
+                    asked.append(queries)
+                if len(rows) and asked:
+                    if best is None:
+                        ids = np.concatenate([part["node"].to_numpy() for part in asked])
+                        best = Matches(np.stack([v for part in asked for v in part["vector"]]), k)
+                    best.show(np.stack(rows["vector"].to_numpy()), rows["node"].to_numpy())
+        if best:
+            yield best.table(ids)
+
+    return run
 
 
 def _search(points: DataFrame, places: DataFrame, reach: int, k: int) -> DataFrame:
-    """The best `k` nodes for each query among the blocks within `reach` of its own: `query`, `node`, `score`."""
+    """The best `k` nodes for each query among all within `reach` blocks of its own: `query`, `node`, `score`."""
     parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = -(-(2 * reach + 1) * BLOCK_ROWS // QUERY_ROWS)  # a block meets at most this many times QUERY_ROWS queries
-    at = places.join(points, ["node", "query"]).select("node", "query", "block", "vector")
-    rows = at.where("not query").select("node", "vector", "block", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"))
-    asked = at.where("query").select(
-        F.col("node").alias("query"), F.col("vector").alias("asked"), F.pmod("block", F.lit(slices)).cast("int").alias("slice"),
-        F.explode(F.sequence(F.col("block") - reach, F.col("block") + reach)).alias("block"),
-    )
-
-    def compare(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        if not len(queries) or not len(block):
-            return pd.DataFrame({"query": [], "node": [], "score": []})
-        block = block.drop_duplicates("node")  # where one curve ends and the next begins
-        found = best_matches(np.stack(queries["asked"].to_numpy()), np.stack(block["vector"].to_numpy()), block["node"].to_numpy(), k)
-        return pd.DataFrame({
-            "query": np.repeat(queries["query"].to_numpy(), [len(nodes) for nodes, _ in found]),
-            "node": np.concatenate([nodes for nodes, _ in found]),
-            "score": np.concatenate([scores for _, scores in found]),
-        })
-
-    key = ["block", "slice"]
-    found = (
-        asked.repartition(parts, *key).groupBy(*key).cogroup(rows.repartition(parts, *key).groupBy(*key))
-        .applyInPandas(compare, "query long, node long, score double")
+    slices = -(-3 * reach * BLOCK_ROWS // QUERY_ROWS)  # a stretch meets at most this many times QUERY_ROWS queries
+    place = F.floor(F.col("block") / reach).cast("int")
+    stretches = F.when(F.col("query"), F.sequence(place - 1, place + 1)).otherwise(F.array(place))
+    own = F.pmod("block", F.lit(slices)).cast("int")
+    every = F.when(F.col("query"), F.array(own)).otherwise(F.sequence(F.lit(0), F.lit(slices - 1)))
+    key = ["curve", "stretch", "slice"]
+    dealt = (
+        places.withColumn("stretch", F.explode(stretches)).withColumn("slice", F.explode(every))
+        .join(points, ["node", "query"]).select(*key, "query", "node", "vector")
+        .repartition(parts, *key).sortWithinPartitions(*key, F.desc("query"))
     )
     # Several curves find the same node: it takes one rank, whatever its repeats.
     best = Window.partitionBy("query").orderBy(F.desc("score"), "node")
+    found = dealt.mapInPandas(_compare(k), "query long, node long, score double")
     return found.withColumn("nth", F.dense_rank().over(best)).where(F.col("nth") <= k).select("query", "node", "score").distinct()
 
 
