@@ -42,9 +42,12 @@ def _log_table(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}"
 
 
-def _stream_folder(spark: SparkSession, job: str, source: str) -> str:
+def _stream_folder(spark: SparkSession, job: str, source: str, table: str) -> str:
     """Where the stream of ``job`` over ``source`` keeps its progress, so the next call resumes it."""
-    return f"{work_dir(spark)}/{job}/{uuid.uuid5(uuid.NAMESPACE_URL, source).hex}"
+    from parcelpoint.streaming.common import progress_folder
+
+    folder = f"{work_dir(spark)}/{job}/{uuid.uuid5(uuid.NAMESPACE_URL, source).hex}"
+    return progress_folder(spark, folder, source, schemas.TABLES[table])
 
 
 def _append_run_rows(spark: SparkSession, rows: DataFrame, job: str, table: str) -> DataFrame:
@@ -643,7 +646,7 @@ def incremental_geocode(spark: SparkSession, path: str) -> DataFrame:
 
     source = f"{path.rstrip('/')}/permits.parquet"
     return _inc(
-        _t(spark, path), source, _stream_folder(spark, "incremental_geocode", source), rejects_path=_log_table(spark, "rejects")
+        _t(spark, path), source, _stream_folder(spark, "incremental_geocode", source, "permits"), rejects_path=_log_table(spark, "rejects")
     )
 
 
@@ -652,7 +655,7 @@ def streaming_passed_finals(spark: SparkSession, path: str) -> DataFrame:
     from parcelpoint.streaming.inspections import streaming_passed_finals as _spf
 
     source = f"{path.rstrip('/')}/inspections.parquet"
-    return _spf(spark, source, _t(spark, path).inspection_codes, _stream_folder(spark, "streaming_passed_finals", source))
+    return _spf(spark, source, _t(spark, path).inspection_codes, _stream_folder(spark, "streaming_passed_finals", source, "inspections"))
 
 
 def daily_inspection_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -660,4 +663,4 @@ def daily_inspection_counts(spark: SparkSession, path: str) -> DataFrame:
     from parcelpoint.streaming.inspections import daily_inspection_counts as _daily
 
     source = f"{path.rstrip('/')}/inspections.parquet"
-    return _daily(spark, source, _stream_folder(spark, "daily_inspection_counts", source))
+    return _daily(spark, source, _stream_folder(spark, "daily_inspection_counts", source, "inspections"))

@@ -24,7 +24,7 @@ from parcelpoint.operators.util import broadcast_if_small
 from parcelpoint.session import time_limit, work_dir
 from parcelpoint.operators.sites import keyed_valid_sites, latest_per_key
 from parcelpoint.plans.candidates import candidate_rows
-from parcelpoint.sinks.attempts import claim, completed, write_once
+from parcelpoint.sinks.attempts import claim, completed, file_versions, write_once
 from parcelpoint.sinks.logs import APPLICATION, append, reject_rows, run_id_for
 from parcelpoint.sinks.writeback import apply_updates, stage_updates
 from parcelpoint.sources.tables import TableSet
@@ -141,10 +141,11 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
 
 
 def _input_digest(t: TableSet) -> str:
-    """One value for the files behind all input tables."""
+    """One value for the files behind all input tables, their sizes and modification times."""
     digest = hashlib.sha256()
     for name in ("permits", "master_permits", "assoc_permits", "inspections", "inspection_codes", "address_sites", "parcel_shapes"):
-        digest.update("\n".join([name, *sorted(getattr(t, name).inputFiles())]).encode())
+        files = file_versions(t.spark, getattr(t, name).inputFiles())
+        digest.update("\n".join([name, *sorted(map(" ".join, files.items()))]).encode())
     return digest.hexdigest()
 
 

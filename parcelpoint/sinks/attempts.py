@@ -10,6 +10,7 @@ completed attempt only.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,16 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def file_versions(spark: SparkSession, files: list[str]) -> dict[str, str]:
+    """Size and modification time of each file, so that a replaced one is told from the old; each folder is listed once."""
+    found = {}
+    for folder in {f.rsplit("/", 1)[0] for f in files}:
+        fs, p = _fs(spark, unquote(folder))
+        for s in fs.listStatus(p):
+            found[folder, s.getPath().getName()] = f"{s.getLen()} {s.getModificationTime()}"
+    return {f: found.get((f.rsplit("/", 1)[0], unquote(f.rsplit("/", 1)[1])), "gone") for f in files}
+
+
 def _children(spark: SparkSession, path: str, prefix: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):

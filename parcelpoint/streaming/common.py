@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcelpoint.sinks.attempts import read_parts, write_once
+from parcelpoint.sinks.attempts import file_versions, read_parts, write_once
+from parcelpoint.sinks.logs import append, read_log
+from parcelpoint.sources.tables import typed_scan
 
 BATCH_COLUMN = "batch_id"
 
@@ -24,13 +27,40 @@ def stream_path(path: str) -> str:
 def read_stream(
     spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Parquet files under ``path`` as a stream with a declared schema."""
+    """Parquet files under ``path`` as a stream with a declared schema.
+
+    The files there are checked first: one that lacks a column stops the stream
+    with its name instead of being read as NULLs.
+    """
+    if spark.read.schema(schema).parquet(path).inputFiles():
+        typed_scan(spark, path, schema)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_path(path))
 
 
+def progress_folder(spark: SparkSession, folder: str, source: str, schema: T.StructType) -> str:
+    """Where under ``folder`` the stream over ``source`` keeps its progress.
+
+    New files continue it. A stream knows its files by path alone, so when one
+    that was seen before has other content, everything starts anew in the next
+    folder. Files that were taken away change nothing.
+    """
+    now = file_versions(spark, spark.read.schema(schema).parquet(source).inputFiles())
+    n, known = 0, {}
+    while (log := read_log(spark, f"{folder}/restart={n}/files")) is not None:
+        known = {r.file: r.version for r in log.collect()}
+        n += 1
+    n = max(n - 1, 0)
+    if any(known.get(f, version) != version for f, version in now.items()):
+        n, known = n + 1, {}
+    if new := sorted((f, version) for f, version in now.items() if f not in known):
+        rows = spark.createDataFrame(new, "file string, version string").coalesce(1)
+        append(rows, f"{folder}/restart={n}/files", hashlib.sha256(repr(new).encode()).hexdigest())
+    return f"{folder}/restart={n}"
+
+
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> str:
     """Write one micro-batch once to ``folder/batch_id=N``; a replay finds it done and adds nothing."""
     return write_once(df, f"{folder}/{BATCH_COLUMN}={batch_id}")

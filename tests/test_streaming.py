@@ -1,15 +1,18 @@
 """Streams equal their batch forms, whatever the micro-batch split, also after a restart."""
 
+import shutil
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import diff_rows
+from parcelpoint import jobs, schemas
 from parcelpoint.operators.inspections import passed_final_counts
 from parcelpoint.plans import geocode as geo
 from parcelpoint.sinks.writeback import stage_updates
 from parcelpoint.session import run_folder
-from parcelpoint.sources.tables import load_tables
+from parcelpoint.sources.tables import SchemaMismatch, load_tables, read_table
 from parcelpoint.streaming import daily_inspection_counts, incremental_geocode, streaming_passed_finals
 
 
@@ -69,3 +72,34 @@ def test_restart_after_a_lost_commit_record(spark, odd):
     got = streaming_passed_finals(spark, src, t.inspection_codes, out, max_files_per_trigger=1)
     want = passed_final_counts(t.inspections, t.inspection_codes)
     assert diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
+
+
+def test_replaced_and_new_files_are_noticed(spark, small, tmp_path):
+    table = tmp_path / "inspections.parquet"
+    rows = read_table(spark, small, "inspections").where("requested_at is not null")
+    table.mkdir()
+
+    def put(n, name):
+        """Write ``n`` requests as one file of the table, over an earlier one of that name."""
+        folder = tmp_path / f"{n}_{name}"
+        rows.limit(n).coalesce(1).write.parquet(str(folder))
+        shutil.copy(next(folder.glob("*.parquet")), table / name)
+
+    counted = lambda: sum(r.requests for r in jobs.daily_inspection_counts(spark, str(tmp_path)).collect())
+    put(30, "a.parquet")
+    assert counted() == counted() == 30
+    put(12, "b.parquet")
+    assert counted() == 42  # a new file is added
+    put(7, "a.parquet")
+    assert counted() == 19  # a replaced one counts with its new content only
+
+
+@pytest.mark.parametrize("job, table, column", [
+    ("daily_inspection_counts", "inspections", "result"), ("streaming_passed_finals", "inspections", "result"), ("incremental_geocode", "permits", "zip"),
+])
+def test_missing_column_stops_the_stream(spark, small, tmp_path, job, table, column):
+    for name in schemas.TABLES:
+        rows = read_table(spark, small, name)
+        (rows.drop(column) if name == table else rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    with pytest.raises(SchemaMismatch, match=column):
+        getattr(jobs, job)(spark, str(tmp_path)).collect()

@@ -1,5 +1,8 @@
 """Write-back laws: same rows, untouched non-matches, idempotent passes, logged rejects."""
 
+import os
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,3 +98,13 @@ def test_write_once_keeps_the_first_completed_attempt(spark):
     first = write_once(spark.range(3), folder)
     again = write_once(spark.range(10), folder)
     assert first == again and read_once(spark, folder).count() == 3
+
+
+def test_rerun_over_replaced_tables_fails(spark, small, tmp_path):
+    for name in schemas.TABLES:
+        shutil.copy(f"{small}/{name}.parquet", tmp_path)
+    geo.geocode_pass(load_tables(spark, str(tmp_path)), f"{tmp_path}/run", "2024-02-01 07:15:00")
+    shutil.copy(f"{small}/permits.parquet", tmp_path)
+    os.utime(tmp_path / "permits.parquet", (1, 1))  # another file of the same name
+    with pytest.raises(OtherRun, match="inputs"):
+        geo.geocode_pass(load_tables(spark, str(tmp_path)), f"{tmp_path}/run", "2024-02-01 07:15:00")
