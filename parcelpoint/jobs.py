@@ -260,8 +260,8 @@ def valid_centroid_per_parcel(spark: SparkSession, path: str) -> DataFrame:
 
 
 def approx_parcel_centroid(spark: SparkSession, path: str) -> DataFrame:
-    """Parcel centroids within half a unit; exact here."""
-    return geometry.parcel_points(_t(spark, path).parcel_shapes)
+    """Parcel centroids within half a unit, without a union where overlaps can't move them further."""
+    return geometry.approximate_points(_t(spark, path).parcel_shapes)
 
 
 def parcel_extent(spark: SparkSession, path: str) -> DataFrame:

@@ -6,8 +6,9 @@ area-weighted centroid of the *union*, so overlapping area counts once.
 Only area and first moments of the union are needed, never its outline,
 and those are computed with DataFrame operations:
 
-* Parcels with a single distinct piece use the shoelace sums over their
-  rings directly (the common case, no join at all).
+* Parcels with a single polygon row (the common case) are measured while
+  the table is read, by shoelace sums; only numbers are shuffled for them.
+* Exact copies of a piece count once, and are measured like a single one.
 * Parcels with several distinct pieces use a vertical-slab sweep. Between
   consecutive x breakpoints (vertices and edge crossings) no two edges
   cross, so the edges spanning a slab are ordered by height and a running
@@ -31,12 +32,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelpoint.operators.util import broadcast_if_small, stored
+
 # Polygons (and rings) with an area below this are treated as having none.
 ZERO_AREA = 1e-9
 
 # Target number of vertices per x bucket of a multi-piece parcel.
 VERTICES_PER_BUCKET = 256
 
+# Largest set of parcels with several pieces that is broadcast to pick their polygons.
+SEVERAL_BROADCAST_PINS = 1_000_000
+
+# Parcels with more pieces than this are never approximated: bounding their
+# overlaps sorts all pieces of a parcel in one task.
+APPROXIMATED_PIECES = 10_000
+
 # Distance within which a point counts as on a polygon's boundary.
 BOUNDARY_TOLERANCE = 1e-9
 
@@ -64,23 +74,63 @@ def usable_shapes(shapes: DataFrame) -> DataFrame:
     return shapes.where(usable_cond())
 
 
-# Edges of ring ``r`` in coordinates relative to the parcel origin (ox, oy).
-# Elements are read by index from the stored ring, never from a derived
-# array, so the optimizer cannot inline an O(n) array into an O(n) loop.
-_LOCAL_EDGES = (
-    "transform(sequence(0, size(r) - 2), i -> named_struct("
-    "'x1', r[i].x - ox, 'y1', r[i].y - oy, 'x2', r[i + 1].x - ox, 'y2', r[i + 1].y - oy))"
-)
+def _edges_sql(ox: str, oy: str) -> str:
+    """Edges of ring ``r`` in coordinates relative to (ox, oy).
+
+    Elements are read by index from the stored ring, never from a derived
+    array, so the optimizer cannot inline an O(n) array into an O(n) loop.
+    """
+    return (
+        "transform(sequence(0, size(r) - 2), i -> named_struct("
+        f"'x1', r[i].x - {ox}, 'y1', r[i].y - {oy}, 'x2', r[i + 1].x - {ox}, 'y2', r[i + 1].y - {oy}))"
+    )
+
 
-# Shoelace sums of one ring in local coordinates: twice the signed area,
-# and six times the signed first moments about the y and x axes.
-_RING_SUMS = f"""aggregate({_LOCAL_EDGES}, named_struct('a2', 0D, 'mx6', 0D, 'my6', 0D),
+def _ring_sums_sql(ox: str, oy: str) -> str:
+    """Shoelace sums of ring ``r`` around (ox, oy): twice the signed area, six times the signed first moments."""
+    return f"""aggregate({_edges_sql(ox, oy)}, named_struct('a2', 0D, 'mx6', 0D, 'my6', 0D),
   (acc, e) -> named_struct(
     'a2', acc.a2 + (e.x1 * e.y2 - e.x2 * e.y1),
     'mx6', acc.mx6 + (e.x1 + e.x2) * (e.x1 * e.y2 - e.x2 * e.y1),
     'my6', acc.my6 + (e.y1 + e.y2) * (e.x1 * e.y2 - e.x2 * e.y1)))"""
 
 
+# Relative to the parcel origin, columns ox and oy.
+_LOCAL_EDGES = _edges_sql("ox", "oy")
+_RING_SUMS = _ring_sums_sql("ox", "oy")
+
+# The same three sums for a whole polygon around its first vertex: the first
+# ring counts as positive, later ones as negative, whatever their winding.
+_POLYGON_SUMS = f"""aggregate(
+  transform(rings, (r, k) -> named_struct('k', k, 's', {_ring_sums_sql("rings[0][0].x", "rings[0][0].y")})),
+  named_struct('a2', 0D, 'mx6', 0D, 'my6', 0D),
+  (acc, q) -> named_struct(
+    'a2', acc.a2 + q.s.a2 * {{f}}, 'mx6', acc.mx6 + q.s.mx6 * {{f}}, 'my6', acc.my6 + q.s.my6 * {{f}}))""".replace(
+    "{f}", f"(CASE WHEN abs(q.s.a2) < {2 * ZERO_AREA} THEN 0D WHEN q.k = 0 THEN signum(q.s.a2) ELSE -signum(q.s.a2) END)"
+)
+
+
+def measured_pieces(shapes: DataFrame) -> DataFrame:
+    """Area, centroid and bounding box of each usable polygon row, computed while it is read.
+
+    Columns: pin, piece_id (equal for exact copies), area, x, y, min_x, min_y,
+    max_x, max_y. x and y are NULL without area.
+    """
+    return usable_shapes(shapes).select(
+        "pin",
+        F.xxhash64("rings").alias("piece_id"),
+        F.expr("rings[0][0]").alias("v"),
+        F.expr(_POLYGON_SUMS).alias("s"),
+        F.expr("array_min(transform(flatten(rings), v -> v.x))").alias("min_x"),
+        F.expr("array_min(transform(flatten(rings), v -> v.y))").alias("min_y"),
+        F.expr("array_max(transform(flatten(rings), v -> v.x))").alias("max_x"),
+        F.expr("array_max(transform(flatten(rings), v -> v.y))").alias("max_y"),
+    ).groupBy("pin", "piece_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        *[F.first(c).alias(c) for c in ("v", "s", "min_x", "min_y", "max_x", "max_y")],
+    )
+
+
 def _pieces_with_origin(shapes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct usable pieces with their parcel's origin, and per-parcel statistics.
 
@@ -142,19 +192,6 @@ def _ring_rows(pieces: DataFrame) -> DataFrame:
     return rings.withColumn("f", factor)
 
 
-def _single_piece_sums(rings: DataFrame) -> DataFrame:
-    """Area and moment sums of parcels whose union is a single distinct polygon."""
-    return (
-        rings.where(F.col("n_uniq") == 1)
-        .groupBy("pin")
-        .agg(
-            F.sum(F.col("f") * F.col("a2")).alias("area2"),
-            F.sum(F.col("f") * F.col("mx6")).alias("mx6"),
-            F.sum(F.col("f") * F.col("my6")).alias("my6"),
-        )
-    )
-
-
 def _edges(rings: DataFrame) -> DataFrame:
     """Non-vertical edges of multi-piece parcels, left to right, with weight +1 (lower) or -1 (upper)."""
     segs = rings.where((F.col("n_uniq") > 1) & (F.col("f") != 0)).select(
@@ -281,22 +318,39 @@ def _slab_sums(rings: DataFrame) -> DataFrame:
     )
 
 
+def _parcels(pieces: DataFrame) -> DataFrame:
+    """Number of pieces and of distinct ones, bounding box and, for use where it is the only one, a piece of each parcel."""
+    return pieces.groupBy("pin").agg(
+        F.sum("copies").alias("pieces"),
+        F.count(F.lit(1)).alias("n_uniq"),
+        *[F.min(c).alias(c) for c in ("min_x", "min_y")],
+        *[F.max(c).alias(c) for c in ("max_x", "max_y")],
+        F.first("v").alias("v"),
+        F.first("s").alias("s"),
+    )
+
+
+def _swept(shapes: DataFrame, pins: DataFrame) -> DataFrame:
+    """Sums of the slab sweep for the parcels ``pins``, all of several distinct pieces."""
+    picked = shapes.join(broadcast_if_small(pins, SEVERAL_BROADCAST_PINS), "pin", "left_semi")
+    return _slab_sums(_ring_rows(_pieces_with_origin(picked)[0]))
+
+
 def union_moments(shapes: DataFrame) -> DataFrame:
     """Per parcel with a usable piece: pieces, union area, centroid and bounding box.
 
     Columns: pin, pieces, area, x, y, min_x, min_y, max_x, max_y.
     x and y are NULL when the union has no area.
     """
-    pieces, stats = _pieces_with_origin(shapes)
-    rings = _ring_rows(pieces)
-    # Each parcel takes exactly one of the two paths; two left joins keep
-    # the plan free of a union in front of a join.
-    single = _single_piece_sums(rings).select(
-        "pin", *[F.col(c).alias(f"s_{c}") for c in ("area2", "mx6", "my6")]
-    )
-    slab = _slab_sums(rings).select("pin", *[F.col(c).alias(f"m_{c}") for c in ("area2", "mx6", "my6")])
-    out = stats.join(single, "pin", "left").join(slab, "pin", "left").withColumns(
-        {c: F.coalesce(f"s_{c}", f"m_{c}") for c in ("area2", "mx6", "my6")}
+    parcels = stored(_parcels(measured_pieces(shapes)), "parcels")
+    swept = _swept(shapes, parcels.where("n_uniq > 1").select("pin"))
+    one = F.col("n_uniq") == 1
+    out = parcels.join(swept, "pin", "left").withColumns(
+        {
+            "ox": F.when(one, F.col("v.x")).otherwise(F.col("min_x")),
+            "oy": F.when(one, F.col("v.y")).otherwise(F.col("min_y")),
+            **{c: F.when(one, F.col(f"s.{m}")).otherwise(F.col(c)) for c, m in (("area2", "a2"), ("mx6", "mx6"), ("my6", "my6"))},
+        }
     )
     area2 = F.coalesce(F.col("area2"), F.lit(0.0))
     positive = area2 / 2 >= ZERO_AREA
@@ -306,13 +360,66 @@ def union_moments(shapes: DataFrame) -> DataFrame:
         F.when(positive, area2 / 2).otherwise(F.lit(0.0)).alias("area"),
         F.when(positive, F.col("ox") + F.try_divide(F.col("mx6"), 3 * area2)).alias("x"),
         F.when(positive, F.col("oy") + F.try_divide(F.col("my6"), 3 * area2)).alias("y"),
-        F.col("ox").alias("min_x"),
-        F.col("oy").alias("min_y"),
+        "min_x",
+        "min_y",
         "max_x",
         "max_y",
     )
 
 
+def approximate_points(shapes: DataFrame, tolerance: float = 0.5) -> DataFrame:
+    """As :func:`parcel_points`, with x and y each at most ``tolerance`` away from the exact centroid.
+
+    The centroid of all distinct pieces together, overlaps counted as often
+    as they are covered, needs no union. With total area A and at most E of
+    it counted too often, it lies within E / A times the parcel's extent of
+    the union's. E is bounded by how far each piece's box reaches into the
+    box around the pieces that start left of it. Only parcels for which that
+    bound exceeds the tolerance are swept.
+    """
+    pieces = stored(measured_pieces(shapes), "parcel_pieces")
+    parcels = _parcels(pieces)
+    area2 = F.col("s.a2")
+    box = pieces.join(parcels.where(F.col("n_uniq") <= APPROXIMATED_PIECES).select("pin"), "pin", "left_semi")
+    earlier = Window.partitionBy("pin").orderBy("min_x", "piece_id").rowsBetween(Window.unboundedPreceding, -1)
+    shared_x = F.least("max_x", F.max("max_x").over(earlier)) - F.col("min_x")
+    shared_y = F.least("max_y", F.max("max_y").over(earlier)) - F.greatest("min_y", F.min("min_y").over(earlier))
+    first = F.row_number().over(Window.partitionBy("pin").orderBy("min_x", "piece_id")) == 1
+    reach = F.when(first, F.lit(0.0)).otherwise(F.greatest(shared_x, F.lit(0.0)) * F.greatest(shared_y, F.lit(0.0)))
+    # Moments around a vertex of the parcel's own pieces would differ from piece
+    # to piece, so each piece enters with its centroid, weighted by its area.
+    sums = (
+        box.withColumn("twice", F.least(reach, area2 / 2))
+        .groupBy("pin")
+        .agg(
+            F.sum(area2 / 2).alias("area"),
+            F.sum("twice").alias("twice"),
+            F.sum(F.col("v.x") * area2 / 2 + F.col("s.mx6") / 6).alias("mx"),
+            F.sum(F.col("v.y") * area2 / 2 + F.col("s.my6") / 6).alias("my"),
+            F.greatest(F.max("max_x") - F.min("min_x"), F.max("max_y") - F.min("min_y")).alias("extent"),
+            F.count(F.lit(1)).alias("n"),
+        )
+    )
+    near = (F.col("twice") * F.col("extent") <= tolerance * 0.99 * F.col("area")) & ((F.col("n") == 1) | (F.col("area") > 1e3 * ZERO_AREA))
+    settled = stored(
+        sums.where(near).select(
+            "pin",
+            (F.col("area") >= ZERO_AREA).alias("has_area"),
+            F.try_divide("mx", "area").alias("x"),
+            F.try_divide("my", "area").alias("y"),
+        ),
+        "settled_parcels",
+    )
+    rest = stored(pieces.select("pin").distinct().join(settled, "pin", "left_anti"), "unsettled_parcels")
+    swept = _swept(shapes, rest).join(parcels.select("pin", "min_x", "min_y"), "pin").where(F.col("area2") / 2 >= ZERO_AREA)
+    exact = swept.select(
+        "pin",
+        (F.col("min_x") + F.col("mx6") / (3 * F.col("area2"))).alias("x"),
+        (F.col("min_y") + F.col("my6") / (3 * F.col("area2"))).alias("y"),
+    )
+    return settled.where("has_area").select("pin", "x", "y").unionByName(exact)
+
+
 def parcel_union(shapes: DataFrame) -> DataFrame:
     """Per parcel: number of usable pieces and area of their union."""
     return union_moments(shapes).select("pin", "pieces", "area")
@@ -330,7 +437,7 @@ def parcel_points(shapes: DataFrame) -> DataFrame:
 
 def parcel_extent(shapes: DataFrame) -> DataFrame:
     """Bounding box of each parcel's usable polygons."""
-    return union_moments(shapes).select("pin", "min_x", "min_y", "max_x", "max_y")
+    return _parcels(measured_pieces(shapes)).select("pin", "min_x", "min_y", "max_x", "max_y")
 
 
 def polygon_area_expr(rings: str = "rings") -> Column:

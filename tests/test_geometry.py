@@ -231,3 +231,18 @@ def test_random_parcels_match_jts(spark):
     for pin, (area, cx, cy, _) in ref.items():
         assert math.isclose(got[pin].area, area, rel_tol=1e-9), pin
         assert abs(got[pin].x - cx) < 1e-6 and abs(got[pin].y - cy) < 1e-6, pin
+
+
+def test_approximate_points_stay_within_their_tolerance(spark, golden, odd):
+    far = {
+        "sliver": [[box(1e6, 0, 1e6 + 100, 100)], [box(1e6 + 99.9, 0, 1e6 + 200, 50)]],  # hardly overlap
+        "half": [[box(0, 0, 100, 100)], [box(50, 0, 300, 100)]],  # overlap a lot
+        "copies": [[box(0, 0, 9, 9)], [box(0, 0, 9, 9)]],
+        "flat": [[[(0, 0), (5, 0), (9, 0), (0, 0)]]],
+    }
+    for shapes in (golden[1], shapes_df(spark, far), read_table(spark, odd, "parcel_shapes")):
+        exact = {r.pin: r for r in G.parcel_points(shapes).collect()}
+        rows = G.approximate_points(shapes).collect()
+        assert len(rows) == len(exact) and {r.pin for r in rows} == set(exact)
+        for r in rows:
+            assert abs(r.x - exact[r.pin].x) <= 0.5 and abs(r.y - exact[r.pin].y) <= 0.5, r.pin
