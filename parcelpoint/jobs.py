@@ -623,6 +623,13 @@ def fuzzy_address_match(spark: SparkSession, path: str) -> DataFrame:
     return _f(_t(spark, path))
 
 
+def geocode_cascade(spark: SparkSession, path: str) -> DataFrame:
+    """Every candidate at the first usable point that any match method finds."""
+    from parcelpoint.plans.matching import geocode_cascade as _gc
+
+    return _gc(_t(spark, path))
+
+
 def street_interpolation(spark: SparkSession, path: str) -> DataFrame:
     """Positions interpolated between neighbouring house numbers."""
     from parcelpoint.plans.matching import street_interpolation as _si

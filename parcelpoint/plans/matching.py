@@ -9,6 +9,8 @@
   per street, never a join of all pairs).
 * ``street_position_model``: per street, a least-squares line from house
   number to x and y, fitted from the street's own address points.
+* ``geocode_cascade``: every candidate at the first usable point that the
+  exact lookups and these methods offer.
 """
 
 from __future__ import annotations
@@ -17,7 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelpoint.functions.keys import MISSING_ZIP, normalized_part, normalized_permit_key, normalized_site_key
+from parcelpoint.functions.numbers import round_half_even_int
 from parcelpoint.operators.sites import address_points, latest_per_key
+from parcelpoint.operators.util import stored
 from parcelpoint.plans.candidates import candidate_rows
 from parcelpoint.plans.geocode import resolution
 from parcelpoint.sources.tables import TableSet
@@ -64,14 +68,12 @@ def normalized_address_points(t: TableSet) -> DataFrame:
     return _normalized_matches(_exact_misses(t), t.address_sites)
 
 
-def fuzzy_address_match(t: TableSet, max_edits: int = MAX_EDITS) -> DataFrame:
-    """Remaining candidates matched to a site with a street at most ``max_edits`` edits away.
+def _fuzzy_matches(rest: DataFrame, sites: DataFrame, max_edits: int) -> DataFrame:
+    """The site spelled most like each permit of ``rest``: ``base_id, object_id, distance, x, y``.
 
     Sites and candidates meet on (house number, city, zip), so the edit
     distance is computed only within one address's handful of sites.
     """
-    misses = _exact_misses(t)
-    rest = misses.join(_normalized_matches(misses, t.address_sites).select("base_id"), "base_id", "left_anti")
     c = rest.select(
         "base_id",
         normalized_part("addr_number").alias("house_text"),
@@ -79,8 +81,10 @@ def fuzzy_address_match(t: TableSet, max_edits: int = MAX_EDITS) -> DataFrame:
         _permit_zip5("zip").alias("zip_n"),
         normalized_part("street").alias("street_c"),
     )
-    s = t.address_sites.where(F.col("x").isNotNull() & _blank_unit() & F.col("house").isNotNull()).select(
+    s = sites.where(F.col("x").isNotNull() & _blank_unit() & F.col("house").isNotNull()).select(
         "object_id",
+        "x",
+        "y",
         F.col("house").cast("string").alias("house_text"),
         normalized_part("community").alias("community_n"),
         _zip5("zip").alias("zip_n"),
@@ -90,8 +94,15 @@ def fuzzy_address_match(t: TableSet, max_edits: int = MAX_EDITS) -> DataFrame:
         "distance", F.levenshtein("street_c", "street_s", max_edits)
     )
     pairs = pairs.where(F.col("distance").between(1, max_edits))
-    best = pairs.groupBy("base_id").agg(F.min(F.struct("distance", (-F.col("object_id")).alias("neg"))).alias("b"))
-    return best.select("base_id", (-F.col("b.neg")).alias("object_id"), F.col("b.distance").alias("distance"))
+    best = pairs.groupBy("base_id").agg(F.min(F.struct("distance", (-F.col("object_id")).alias("neg"), "x", "y")).alias("b"))
+    return best.select("base_id", (-F.col("b.neg")).alias("object_id"), F.col("b.distance").alias("distance"), "b.x", "b.y")
+
+
+def fuzzy_address_match(t: TableSet, max_edits: int = MAX_EDITS) -> DataFrame:
+    """Remaining candidates matched to a site with a street at most ``max_edits`` edits away."""
+    misses = stored(_exact_misses(t), "address_misses")
+    rest = misses.join(_normalized_matches(misses, t.address_sites).select("base_id"), "base_id", "left_anti")
+    return _fuzzy_matches(rest, t.address_sites, max_edits).select("base_id", "object_id", "distance")
 
 
 def _street_group(street: str, community: str, zip5: Column) -> list[Column]:
@@ -114,15 +125,20 @@ def anchor_sites(sites: DataFrame) -> DataFrame:
     return best.select(*GROUP, "house", F.col("b.x").alias("x"), F.col("b.y").alias("y"))
 
 
-def unmatched_numbered(t: TableSet) -> DataFrame:
-    """Candidates that resolved to nothing and have an all-digit house number ``h``."""
-    res = resolution(t, extra_columns=("addr_number", "street", "city", "zip"))
+def numbered_houses(permits: DataFrame) -> DataFrame:
+    """Street group and house number ``h`` of each permit whose number is all digits."""
     num = F.trim(F.col("addr_number"))
-    return res.where((F.col("source") == "none") & num.rlike(r"^[0-9]+\z")).select(
+    return permits.where(num.rlike(r"^[0-9]+\z")).select(
         "base_id", num.try_cast("long").alias("h"), *_street_group("street", "city", _permit_zip5("zip"))
     ).where(F.col("h").isNotNull())
 
 
+def unmatched_numbered(t: TableSet) -> DataFrame:
+    """Candidates that resolved to nothing and have an all-digit house number ``h``."""
+    res = resolution(t, extra_columns=("addr_number", "street", "city", "zip"))
+    return numbered_houses(res.where(F.col("source") == "none"))
+
+
 def interpolate_on_streets(points: DataFrame, anchors: DataFrame) -> DataFrame:
     """For distinct query points (group, ``h``): the nearest anchors at or below and at or above, and the position.
 
@@ -155,11 +171,14 @@ def interpolate_on_streets(points: DataFrame, anchors: DataFrame) -> DataFrame:
     )
 
 
+def _interpolated(cands: DataFrame, sites: DataFrame) -> DataFrame:
+    placed = interpolate_on_streets(cands.select(*GROUP, "h").distinct(), anchor_sites(sites))
+    return cands.join(placed, [*GROUP, "h"]).select("base_id", "lo_house", "hi_house", "x", "y")
+
+
 def street_interpolation(t: TableSet) -> DataFrame:
     """Unmatched candidates placed between their street's nearest lower and higher house numbers."""
-    cands = unmatched_numbered(t)
-    placed = interpolate_on_streets(cands.select(*GROUP, "h").distinct(), anchor_sites(t.address_sites))
-    return cands.join(placed, [*GROUP, "h"]).select("base_id", "lo_house", "hi_house", "x", "y")
+    return _interpolated(unmatched_numbered(t), t.address_sites)
 
 
 def street_models(sites: DataFrame, min_houses: int = MIN_MODEL_HOUSES) -> DataFrame:
@@ -196,3 +215,37 @@ def street_position_model(t: TableSet, min_houses: int = MIN_MODEL_HOUSES) -> Da
         (F.col("c") + F.col("d") * F.col("h")).alias("y"),
         F.col("n_sites").cast("long").alias("n_sites"),
     )
+
+
+def _usable_point(method: str, x: str, y: str) -> Column:
+    """The rounded point as a struct with its method, or NULL when it can't be stored or has no x."""
+    rx, ry = round_half_even_int(x), round_half_even_int(y)
+    return F.when(rx.isNotNull() & ry.isNotNull() & (rx != 0), F.struct(F.lit(method).alias("method"), rx.alias("x"), ry.alias("y")))
+
+
+def geocode_cascade(t: TableSet, max_edits: int = MAX_EDITS) -> DataFrame:
+    """Every candidate with the first usable point of five methods: ``base_id, method, x, y``.
+
+    In this order: the exact address point, the parcel centroid, the address
+    point under its normalized key, that of a street spelled nearly alike, and
+    the place between the street's neighbouring houses. Each later method only
+    sees the candidates that are still without a point. Those that stay
+    without have method ``none`` and no coordinates.
+    """
+    res = stored(resolution(t, extra_columns=ADDRESS_PARTS), "exact_points")
+    exact = F.coalesce(
+        F.when(F.col("a_hit"), _usable_point("address", "a_x", "a_y")),
+        F.when(F.col("p_hit"), _usable_point("parcel", "p_x", "p_y")),
+    )
+    first = res.withColumn("point", exact)
+    # Second-chance addresses are for keys that no site has, not for unusable points.
+    left = first.where(F.col("point").isNull())
+    misses = left.where(~F.col("a_hit"))
+    normalized = stored(_normalized_matches(misses, t.address_sites), "normalized_points")
+    fuzzy = _fuzzy_matches(misses.join(normalized.select("base_id"), "base_id", "left_anti"), t.address_sites, max_edits)
+    between = _interpolated(numbered_houses(left.where(F.col("source") == "none")), t.address_sites)
+    found = first
+    for method, points in (("normalized", normalized), ("fuzzy", fuzzy), ("interpolated", between)):
+        offer = points.select("base_id", _usable_point(method, "x", "y").alias("offer"))
+        found = found.join(offer, "base_id", "left").withColumn("point", F.coalesce("point", "offer")).drop("offer")
+    return found.select("base_id", F.coalesce("point.method", F.lit("none")).alias("method"), "point.x", "point.y")

@@ -181,3 +181,29 @@ def test_interpolation_on_random_streets(spark):
             share = 0 if lo == hi else (h - lo) / (hi - lo)
             want[g, h] = (lo, hi, *(s + share * (e - s) for s, e in zip(anchors[g, lo], anchors[g, hi])))
     assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k]) for k in want)
+
+
+def test_cascade_takes_the_first_usable_point(data):
+    t, cands, sites, _ = data
+    points = {s["object_id"]: (s["x"], s["y"]) for s in sites}
+    offers = {c["base_id"]: [] for c in cands}
+
+    def usable(x, y):
+        fits = x is not None and y is not None and all(abs(v) < 3e9 and -(2**31) <= round(v) < 2**31 for v in (x, y))
+        return fits and round(x) != 0
+
+    for r in resolution(t).collect():
+        offers[r.base_id] += [("address", r.a_x, r.a_y), ("parcel", r.p_x, r.p_y)]
+    for r in M.normalized_address_points(t).collect():
+        offers[r.base_id].append(("normalized", r.x, r.y))
+    for r in M.fuzzy_address_match(t).collect():
+        offers[r.base_id].append(("fuzzy", *points[r.object_id]))
+    for r in M.street_interpolation(t).collect():
+        offers[r.base_id].append(("interpolated", r.x, r.y))
+    want = {}
+    for base_id, found in offers.items():
+        method, x, y = next((o for o in found if usable(*o[1:])), ("none", None, None))
+        want[base_id] = (method, None if x is None else round(x), None if y is None else round(y))
+    rows = M.geocode_cascade(t).collect()
+    assert len(rows) == len(want) and {r.base_id: (r.method, r.x, r.y) for r in rows} == want
+    assert len({r.method for r in rows}) >= 4
