@@ -1,4 +1,4 @@
-"""Tables from 64-bit keys to counts, as sorted arrays in shared files that workers map into memory."""
+"""Tables from 64-bit keys to 64-bit counts, as sorted arrays in shared files that workers map into memory."""
 
 from __future__ import annotations
 
@@ -31,8 +31,8 @@ def _numbers(planes: bytes, dtype: str) -> np.ndarray:
 
 
 def _write(folder: str, array: np.ndarray) -> str:
-    """Write into a file of its own, so that a repeated or lost task never touches another's."""
-    uri = f"{folder}/{uuid.uuid4().hex}.bin"
+    """Write into a file of its own, so that a repeated or lost task never touches another's; its name ends in the numbers' type."""
+    uri = f"{folder}/{uuid.uuid4().hex}.{array.dtype.str[1:]}"
     system, path = pafs.FileSystem.from_uri(uri)
     system.create_dir(path.rpartition("/")[0])
     with system.open_output_stream(path) as file:
@@ -41,9 +41,10 @@ def _write(folder: str, array: np.ndarray) -> str:
 
 
 @lru_cache(maxsize=4096)
-def _mapped(uri: str, dtype: str) -> np.ndarray:
+def _mapped(uri: str) -> np.ndarray:
     """A file's numbers, mapped in place on a mounted folder, else through an unnamed local copy."""
     system, path = pafs.FileSystem.from_uri(uri)
+    dtype = "<" + uri.rpartition(".")[2]
     if isinstance(system, pafs.LocalFileSystem):
         return np.memmap(path, dtype=dtype, mode="r")
     with tempfile.TemporaryFile() as copy, system.open_input_stream(path) as file:
@@ -58,8 +59,8 @@ def summed(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarr
     keys = np.sort(keys) if order is None else keys[order]
     first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, dtype=np.int64)
     if order is None:
-        return keys[first], np.diff(np.append(first, len(keys))).astype(np.uint32)
-    return keys[first], np.add.reduceat(counts[order], first).astype(np.uint32) if len(first) else counts
+        return keys[first], np.diff(np.append(first, len(keys)))
+    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
 
 def dealt(keys: np.ndarray, counts: np.ndarray, bits: int) -> Iterator[pd.DataFrame]:
@@ -93,7 +94,7 @@ class CountTable:
 
     def read(self, part: int) -> tuple[np.ndarray, np.ndarray]:
         keys, counts, _ = self.parts[part]
-        return _mapped(keys, "<u8"), _mapped(counts, "<u4")
+        return _mapped(keys), _mapped(counts)
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number of each key within the table (-1 if it isn't there), and its count (then 0)."""
@@ -116,9 +117,10 @@ def count_table(rows: DataFrame, bits: int) -> CountTable:
     folder = run_folder(rows.sparkSession, "counts")
 
     def merge(part: pd.DataFrame) -> pd.DataFrame:
-        keys, counts = summed(*(np.concatenate([_numbers(x, t) for x in part[c]]) for c, t in (("keys", "<u8"), ("counts", "<u4"))))
-        few = np.bincount(((keys & np.uint64(3)) * np.uint64(5) + np.minimum(counts, 5) % 5).astype(np.int64), minlength=20)
-        return pd.DataFrame({"part": [part["part"].iloc[0]], "keys": [_write(folder, keys)], "counts": [_write(folder, counts)], "n": [len(keys)], "few": [few]})
+        keys, counts = summed(*(np.concatenate([_numbers(x, t) for x in part[c]]) for c, t in (("keys", "<u8"), ("counts", "<i8"))))
+        few = np.bincount(((keys & np.uint64(3)) * np.uint64(5) + (np.minimum(counts, 5) % 5).astype(np.uint64)).astype(np.int64), minlength=20)
+        narrow = counts.astype("<u4") if counts.max(initial=0) < 1 << 32 else counts
+        return pd.DataFrame({"part": [part["part"].iloc[0]], "keys": [_write(folder, keys)], "counts": [_write(folder, narrow)], "n": [len(keys)], "few": [few]})
 
     found = rows.groupBy("part").applyInPandas(merge, "part int, keys string, counts string, n long, few array<long>").collect()
     few = np.sum([r.few for r in found], axis=0).reshape(4, 5) if found else np.zeros((4, 5), dtype=np.int64)

@@ -17,6 +17,8 @@ from parcelpoint.llm.texthash import chunks, word_hashes
 #: The end of a text is a token; it also stands before the first word.
 END = np.uint64(0x0123456789ABCDEF)
 PART_BYTES = 64_000_000
+#: Bits of a word's id; two ids make the key of a pair.
+ID_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,7 @@ def _pair_keys(ids: np.ndarray, start: np.ndarray, end: int) -> np.ndarray:
     """Each token's id with that of the token before it."""
     before = np.concatenate(([end], ids[:-1]))
     before[start] = end
-    return before.astype(np.uint64) << np.uint64(32) | ids.astype(np.uint64)
+    return before.astype(np.uint64) << np.uint64(ID_BITS) | ids.astype(np.uint64)
 
 
 def train_bigrams(documents: DataFrame) -> BigramModel:
@@ -69,6 +71,8 @@ def train_bigrams(documents: DataFrame) -> BigramModel:
             yield from dealt(*summed(_tokens(batch["text"].tolist())[0]), bits)
 
     words = count_table(corpus.mapInPandas(words_of, ROWS), bits)
+    if len(words) >> ID_BITS:
+        raise OverflowError(f"{len(words)} different words don't fit ids of {ID_BITS} bits")
     end = int(words.find(np.array([END]))[0][0])
 
     def pairs_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -83,7 +87,7 @@ def train_bigrams(documents: DataFrame) -> BigramModel:
     def facts_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in (p for batch in batches for p in batch["id"] if p in pairs.parts):
             keys, counts = pairs.read(part)
-            before = keys >> np.uint64(32) << np.uint64(2) | np.minimum(counts, 3).astype(np.uint64) - np.uint64(1)
+            before = keys >> np.uint64(ID_BITS) << np.uint64(2) | np.minimum(counts, 3).astype(np.uint64) - np.uint64(1)
             after = (keys & np.uint64(0xFFFFFFFF)) << np.uint64(2) | np.uint64(3)
             yield from dealt(*summed(np.concatenate([before, after])), bits)
 
@@ -102,11 +106,16 @@ def _totals(table: CountTable):
 
 
 def discounts(few: np.ndarray) -> np.ndarray:
-    """What is taken off counts of 0, 1, 2 and more, from how many keys have counts 1 to 4."""
+    """What is taken off counts of 0, 1, 2 and more, from how many keys have counts 1 to 4.
+
+    Always more than nothing, so that words unseen after another keep some
+    probability: where the counts of counts are too few or too odd for an
+    estimate, half of the count is taken off.
+    """
     n = few[1:5].astype(float)
     y = n[0] / max(n[0] + 2 * n[1], 1)
-    off = [k - (k + 1) * y * n[k] / n[k - 1] if n[k - 1] else k / 2 for k in (1, 2, 3)]
-    return np.clip([0, *off], 0, [0, 1, 2, 3])
+    off = [k - (k + 1) * y * n[k] / n[k - 1] if n[k - 1] else 0.0 for k in (1, 2, 3)]
+    return np.array([0.0, *(d if 0 < d < k else k / 2 for k, d in enumerate(off, 1))])
 
 
 def score_texts(documents: DataFrame, model: BigramModel) -> DataFrame:
