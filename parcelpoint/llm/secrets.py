@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelpoint.llm.secret_examples import labelled_examples
 from parcelpoint.llm.tables import maybe_among, stored, texts
 
 #: What may be a secret under any name or none: 16 or more characters that keys and passwords are written in.
@@ -21,8 +24,17 @@ VALUE_START = r"""(?:\\?["'`](?=[^"'`\n])|(?=[^\s"'`=>\\])(?!(?i:none|null|nil|t
 #: Short values and plain words or numbers are hidden only where they are assigned, as they also occur by chance.
 COMMON = r"^(.{1,7}|[\p{L}\-]{1,15}|[0-9.\-]{1,15})$"
 
-FEATURES = ["length", "digits", "capitals", "class_changes", "vowel_changes", "dictionary", "path", "assigned", "named", "word_before"]
-DICTIONARY_WORDS = 200
+#: Words and fillers that values standing in for a secret are made of, and how code that fetches a secret starts.
+STAND_IN_WORDS = (
+    r"(?i:change|replace|insert|enter|your|example|sample|dummy|test|placeholder|default|redacted|hidden|todo|password|passwd"
+    r"|secret|token|api|key|string|with|here|set|my|me|it|x{3,}|\*{3,}|\.{3,}|[\s_\-]+)"
+)
+CODE = r"^(?:[<{\[(%$]|\w+(?:\.\w+)*[(\[]|[a-z]\w*(?:\.[A-Za-z_]\w*)+$)"
+
+FEATURES = [
+    "length", "digits", "capitals", "class_changes", "vowel_changes", "dictionary", "stand_in", "code", "path", "assigned", "named", "word_before",
+]
+DICTIONARY_WORDS = 1000
 
 
 def assigned_values(documents: DataFrame) -> DataFrame:
@@ -35,9 +47,10 @@ def assigned_values(documents: DataFrame) -> DataFrame:
     pieces = F.arrays_zip(F.regexp_extract_all("text", start, F.lit(0)).alias("name"), parts.alias("left"), F.slice(parts, 2, 1 << 30).alias("rest"))
     each = texts(documents).where(F.regexp_like("text", start)).select("doc_id", F.explode(pieces).alias("x")).select("doc_id", "x.*").where("name is not null")
     value = F.when(F.col("name").rlike(r"""\\["'`]$"""), F.regexp_extract("rest", r"""^[^"'`\\\n]+""", 0))
+    # Escaped characters are blanked to find the closing quote, however many there are.
+    blanked = F.regexp_replace(F.regexp_extract("rest", r"^[^\n]*", 0), r"\\.", "  ")
     for quote in "\"'`":
-        inside = rf"[^{quote}\\\n]*"
-        value = value.when(F.col("name").endswith(quote), F.regexp_extract("rest", rf"^{inside}(?:\\.{inside}){{0,200}}", 0))
+        value = value.when(F.col("name").endswith(quote), F.left("rest", F.length(F.regexp_extract(blanked, rf"^[^{quote}\\]*", 0))))
     value = value.otherwise(F.regexp_extract("rest", r"""^[^\s"'`]+?(?=[,;]?(?:[\s"'`]|$))""", 0))
     found = each.withColumn("found", value).where("found != ''")
     return found.select("doc_id", "found", F.expr("right(concat(left, name), 40)").alias("before"), F.expr("substring(rest, length(found) + 1, 20)").alias("after"))
@@ -86,6 +99,8 @@ def described(found: DataFrame, dictionary: list[str]) -> DataFrame:
         "class_changes": share(changes),
         "vowel_changes": share(turns),
         "dictionary": 1 - F.length(F.regexp_replace(F.lower("found"), known, "")) / size,
+        "stand_in": 1 - F.length(F.regexp_replace("found", STAND_IN_WORDS, "")) / size,
+        "code": F.col("found").rlike(CODE).cast("double"),
         "path": (F.regexp_count("found", F.lit("/")) + F.col("before").rlike(r"[/.\\]$").cast("int") + F.col("after").rlike(r"^[./\\]").cast("int")).cast("double"),
         "assigned": F.col("before").rlike(r"""[=:]>?\s*\\?["'`]?$""").cast("double"),
         "named": near.rlike(SECRET_NAMES).cast("double"),
@@ -95,39 +110,48 @@ def described(found: DataFrame, dictionary: list[str]) -> DataFrame:
 
 
 def labelled_by_format(found: DataFrame) -> DataFrame:
-    """Label findings by published key formats and assignments to secret names, where nobody has checked any.
+    """Label described findings by published key formats and assignments to secret names, where nobody has checked any.
 
     A string of letters alone that nothing names is labelled as harmless, and
-    so is such a number; what is neither gets no label and is left to the forest.
+    so is such a number. The rest gets no label and is left to the forest;
+    so are named values that hold a stand-in's words or look like code.
     """
-    harmless = F.col("found").rlike(r"^([A-Za-z\-]+|[0-9\-]+)$")
-    label = F.when(F.col("found").rlike(KEY_FORMATS) | named(), 1.0).when(harmless, 0.0)
+    harmless = F.col("found").rlike(r"^([A-Za-z\-]+|[0-9\-]+)$") & ~named()
+    plain = (F.col("stand_in") == 0) & (F.col("code") == 0)
+    label = F.when(F.col("found").rlike(KEY_FORMATS) | (named() & plain), 1.0).when(harmless, 0.0)
     return found.withColumn("label", label).where("label is not null")
 
 
-def train_forest(findings: DataFrame, rows: int = 5000) -> RandomForestClassificationModel | None:
+def train_forest(findings: DataFrame, examples: DataFrame | None = None, rows: int = 5000) -> RandomForestClassificationModel | None:
     """A forest from described findings with `label` (1: a secret), or None if either label is missing.
 
-    Fitted on up to `rows` findings of each label, drawn by a hash.
+    Fitted on up to `rows` findings of each label, drawn by a hash, and on all `examples`.
     """
     drawn = [findings.where(F.col("label") == v).orderBy(F.xxhash64("found", "before"), "found", "before").limit(rows) for v in (0.0, 1.0)]
-    sample = stored(drawn[0].union(drawn[1]).select("label", *FEATURES), "secret_sample")
+    picked = [df.select("label", *FEATURES) for df in (*drawn, *([examples] if examples else []))]
+    sample = stored(reduce(DataFrame.union, picked), "secret_sample")
     if sample.select("label").distinct().count() < 2:
         return None
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample.coalesce(1))
-    return RandomForestClassifier(numTrees=20, maxDepth=6, seed=1).fit(vectors)
+    return RandomForestClassifier(numTrees=20, maxDepth=8, featureSubsetStrategy="0.5", seed=1).fit(vectors)
 
 
 def find_secrets(documents: DataFrame, findings: DataFrame | None = None, least: float = 0.5) -> DataFrame:
     """Secrets of all texts: `doc_id`, `found`, `before`, `after` and `score` of at least `least`.
 
-    `findings` are checked ones with `found`, `before`, `after` and `label`;
-    without them, those of the documents are labelled by format. If they lack
-    either label, nothing can be learned and no secret is returned.
+    `findings` are checked ones with `found`, `before`, `after` and `label`; if
+    they lack either label, nothing can be learned and no secret is returned.
+    Without them, the forest learns from those of the documents whose format
+    tells what they are, and from made-up examples of secrets and of what
+    stands in for them (`changeme`, `<your-password>`, `os.environ[`). Null and
+    empty texts hold no secret; rows that share an id are searched one by one.
     """
     dictionary = common_words(documents)
     found = stored(described(candidates(documents), dictionary), "secret_candidates")
-    model = train_forest(labelled_by_format(found) if findings is None else described(findings, dictionary))
+    if findings is None:
+        model = train_forest(labelled_by_format(found), described(labelled_examples(documents.sparkSession), dictionary))
+    else:
+        model = train_forest(described(findings, dictionary))
     columns = ["doc_id", "found", "before", "after"]
     if model is None:
         return found.select(*columns, F.lit(0.0).alias("score")).where("false")
