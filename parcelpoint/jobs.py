@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parcelpoint.functions.clock import in_alert_window as _alert_window
 from parcelpoint.functions.numbers import round_half_even_int
@@ -42,12 +43,12 @@ def _log_table(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}"
 
 
-def _stream_folder(spark: SparkSession, job: str, source: str, table: str) -> str:
+def _stream_folder(spark: SparkSession, job: str, source: str, schema: StructType) -> str:
     """Where the stream of ``job`` over ``source`` keeps its progress, so the next call resumes it."""
     from parcelpoint.streaming.common import progress_folder
 
     folder = f"{work_dir(spark)}/{job}/{uuid.uuid5(uuid.NAMESPACE_URL, source).hex}"
-    return progress_folder(spark, folder, source, schemas.TABLES[table])
+    return progress_folder(spark, folder, source, schema)
 
 
 def _append_run_rows(spark: SparkSession, rows: DataFrame, job: str, table: str) -> DataFrame:
@@ -630,6 +631,13 @@ def geocode_cascade(spark: SparkSession, path: str) -> DataFrame:
     return _gc(_t(spark, path))
 
 
+def fallback_accuracy(spark: SparkSession, path: str) -> DataFrame:
+    """How far parcel centroids and positions between neighbouring houses lie from known address points."""
+    from parcelpoint.plans.accuracy import fallback_accuracy as _fa
+
+    return _fa(_t(spark, path))
+
+
 def street_interpolation(spark: SparkSession, path: str) -> DataFrame:
     """Positions interpolated between neighbouring house numbers."""
     from parcelpoint.plans.matching import street_interpolation as _si
@@ -653,7 +661,7 @@ def incremental_geocode(spark: SparkSession, path: str) -> DataFrame:
 
     source = f"{path.rstrip('/')}/permits.parquet"
     return _inc(
-        _t(spark, path), source, _stream_folder(spark, "incremental_geocode", source, "permits"), rejects_path=_log_table(spark, "rejects")
+        _t(spark, path), source, _stream_folder(spark, "incremental_geocode", source, schemas.PERMITS), rejects_path=_log_table(spark, "rejects")
     )
 
 
@@ -662,7 +670,7 @@ def streaming_passed_finals(spark: SparkSession, path: str) -> DataFrame:
     from parcelpoint.streaming.inspections import streaming_passed_finals as _spf
 
     source = f"{path.rstrip('/')}/inspections.parquet"
-    return _spf(spark, source, _t(spark, path).inspection_codes, _stream_folder(spark, "streaming_passed_finals", source, "inspections"))
+    return _spf(spark, source, _t(spark, path).inspection_codes, _stream_folder(spark, "streaming_passed_finals", source, schemas.INSPECTIONS))
 
 
 def daily_inspection_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -670,4 +678,13 @@ def daily_inspection_counts(spark: SparkSession, path: str) -> DataFrame:
     from parcelpoint.streaming.inspections import daily_inspection_counts as _daily
 
     source = f"{path.rstrip('/')}/inspections.parquet"
-    return _daily(spark, source, _stream_folder(spark, "daily_inspection_counts", source, "inspections"))
+    return _daily(spark, source, _stream_folder(spark, "daily_inspection_counts", source, schemas.INSPECTIONS))
+
+
+def streaming_write_back(spark: SparkSession, path: str) -> DataFrame:
+    """The permits of the first snapshot, kept current from the stream of past results."""
+    from parcelpoint.streaming.write_back import streaming_write_back as _swb
+
+    source, rows = f"{path.rstrip('/')}/pass_results.parquet", _snapshots(spark, path)
+    first = rows.join(F.broadcast(rows.agg(F.min("run_ts").alias("run_ts"))), "run_ts").select(*schemas.PERMIT_COLUMNS)
+    return _swb(first, source, _stream_folder(spark, "streaming_write_back", source, schemas.PLACED_RESULTS))

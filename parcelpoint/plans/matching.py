@@ -125,12 +125,15 @@ def anchor_sites(sites: DataFrame) -> DataFrame:
     return best.select(*GROUP, "house", F.col("b.x").alias("x"), F.col("b.y").alias("y"))
 
 
+def house_on_street() -> list[Column]:
+    """A permit's house number ``h``, NULL unless it is all digits, and its street group."""
+    num = F.trim(F.col("addr_number"))
+    return [F.when(num.rlike(r"^[0-9]+\z"), num.try_cast("long")).alias("h"), *_street_group("street", "city", _permit_zip5("zip"))]
+
+
 def numbered_houses(permits: DataFrame) -> DataFrame:
     """Street group and house number ``h`` of each permit whose number is all digits."""
-    num = F.trim(F.col("addr_number"))
-    return permits.where(num.rlike(r"^[0-9]+\z")).select(
-        "base_id", num.try_cast("long").alias("h"), *_street_group("street", "city", _permit_zip5("zip"))
-    ).where(F.col("h").isNotNull())
+    return permits.select("base_id", *house_on_street()).where(F.col("h").isNotNull())
 
 
 def unmatched_numbered(t: TableSet) -> DataFrame:
@@ -139,28 +142,30 @@ def unmatched_numbered(t: TableSet) -> DataFrame:
     return numbered_houses(res.where(F.col("source") == "none"))
 
 
-def interpolate_on_streets(points: DataFrame, anchors: DataFrame) -> DataFrame:
+def interpolate_on_streets(points: DataFrame, anchors: DataFrame, own_house: bool = True) -> DataFrame:
     """For distinct query points (group, ``h``): the nearest anchors at or below and at or above, and the position.
 
     One window per street group orders its anchors and query houses; both
     are distinct per house number, so a partition holds at most twice the
     street's house numbers however many permits share an address. Each
-    anchor knows the next one, so one running look-back finds both ends.
+    anchor knows its neighbours, so one running look-back finds both ends.
+    Without ``own_house`` an anchor at ``h`` itself is passed over, as if it
+    were unknown.
     """
     site = F.struct(F.col("house").alias("h"), "x", "y")
+    by_house, unknown = Window.partitionBy(*GROUP).orderBy("house"), F.lit(None).cast("struct<h:bigint,x:double,y:double>")
     rows = anchors.select(
         *GROUP, F.col("house").alias("pos"), F.lit(0).alias("kind"), site.alias("site"),
-        F.lead(site).over(Window.partitionBy(*GROUP).orderBy("house")).alias("next"),
+        F.lag(site).over(by_house).alias("previous"), F.lead(site).over(by_house).alias("next"),
     ).unionByName(
-        points.select(*GROUP, F.col("h").alias("pos"), F.lit(1).alias("kind"),
-                      F.lit(None).cast("struct<h:bigint,x:double,y:double>").alias("site"),
-                      F.lit(None).cast("struct<h:bigint,x:double,y:double>").alias("next"))
+        points.select(*GROUP, F.col("h").alias("pos"), F.lit(1).alias("kind"), *(unknown.alias(c) for c in ("site", "previous", "next")))
     )
     before = Window.partitionBy(*GROUP).orderBy("pos", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ends = F.when(F.col("site").isNotNull(), F.struct(F.col("site").alias("lo"), "next"))
+    ends = F.when(F.col("site").isNotNull(), F.struct(F.col("site").alias("lo"), "previous", "next"))
     scan = rows.withColumn("ends", F.last(ends, ignorenulls=True).over(before)).where(F.col("kind") == 1)
-    hi = F.when(F.col("ends.lo.h") == F.col("pos"), F.col("ends.lo")).otherwise(F.col("ends.next"))
-    scan = scan.withColumn("lo", F.col("ends.lo")).withColumn("hi", hi).where(F.col("lo").isNotNull() & F.col("hi").isNotNull())
+    here, lo, hi = F.col("ends.lo.h") == F.col("pos"), F.col("ends.lo"), F.col("ends.next")
+    lo, hi = (lo, F.when(here, lo).otherwise(hi)) if own_house else (F.when(here, F.col("ends.previous")).otherwise(lo), hi)
+    scan = scan.withColumn("lo", lo).withColumn("hi", hi).where(F.col("lo").isNotNull() & F.col("hi").isNotNull())
     same = F.col("lo.h") == F.col("hi.h")
     frac = F.try_divide((F.col("pos") - F.col("lo.h")).cast("double"), (F.col("hi.h") - F.col("lo.h")).cast("double"))
     x = F.when(same, F.col("lo.x")).otherwise(F.col("lo.x") + frac * (F.col("hi.x") - F.col("lo.x")))

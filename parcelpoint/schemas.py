@@ -112,6 +112,8 @@ PASS_RESULTS = _struct(
     ("x", T.IntegerType()),
     ("y", T.IntegerType()),
 )
+# Results with both lookups, as the write-back needs them.
+PLACED_RESULTS = T.StructType(PASS_RESULTS.fields + UPDATES.fields[5:])
 PERMIT_SNAPSHOTS = _struct(
     ("base_id", _L),
     ("run_ts", T.TimestampNTZType()),

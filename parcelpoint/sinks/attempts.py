@@ -98,19 +98,18 @@ def read_once(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(done)
 
 
-def completed_parts(spark: SparkSession, table: str, key: str) -> list[str]:
-    """Completed attempts of every ``key=value`` part of ``table`` (one per part)."""
-    out = []
-    for part in _children(spark, table, f"{key}="):
-        done = completed(spark, part)
-        if done is not None:
-            out.append(done)
-    return out
-
-
-def read_parts(spark: SparkSession, table: str, key: str) -> DataFrame | None:
-    """All completed parts of ``table`` with ``key`` as a column, or None when there is none."""
-    parts = completed_parts(spark, table, key)
-    if not parts:
+def part_numbers(spark: SparkSession, table: str, key: str) -> list[int]:
+    """The numbers of the ``key=number`` parts of ``table``, completed or not, from one listing."""
+    return sorted(int(part.rsplit("=", 1)[1]) for part in _children(spark, table, f"{key}="))
+
+
+def read_parts(spark: SparkSession, table: str, key: str, numbers: list[int] | None = None) -> DataFrame | None:
+    """The completed parts of ``table`` with ``key`` as a column, or None when there is none.
+
+    With ``numbers`` only those parts are looked at.
+    """
+    parts = _children(spark, table, f"{key}=") if numbers is None else [f"{table}/{key}={n}" for n in numbers]
+    done = [attempt for part in parts if (attempt := completed(spark, part)) is not None]
+    if not done:
         return None
-    return spark.read.option("basePath", table).parquet(*parts).drop(ATTEMPT)
+    return spark.read.option("basePath", table).parquet(*done).drop(ATTEMPT)

@@ -27,6 +27,7 @@ def _from_update() -> dict[str, Column]:
         "parcel_y": F.col("u.parcel_y"),
         "geocoded_parcel": F.col("u.parcel_no"),
         "geocoded_address": F.col("u.lookup_key"),
+        "geocoded_at": F.col("u.run_ts"),
     }
 
 
@@ -91,19 +92,25 @@ def apply_updates(
     """
     if check_unique:
         check_unique_updates(updates)
-    u = updates.select(*UPDATES.fieldNames()).withColumn("_hit", F.lit(True)).alias("u")
-    joined = permits.alias("p").join(u, F.col("p.base_id") == F.col("u.base_id"), "left")
-    hit = F.col("u._hit").isNotNull()
+    return _merged(permits, updates.withColumn("run_ts", run_timestamp(run_ts)), F.col("u.base_id").isNotNull())
+
+
+def apply_dated_updates(permits: DataFrame, updates: DataFrame) -> DataFrame:
+    """The permits snapshot with updates of several runs merged in, at most one per ``base_id``.
+
+    Each update has the ``run_ts`` of the run that found it. A permit geocoded
+    after that run keeps its values.
+    """
+    newer = F.coalesce(F.col("p.geocoded_at") > F.col("u.run_ts"), F.lit(False))
+    return _merged(permits, updates, F.col("u.base_id").isNotNull() & ~newer)
+
+
+def _merged(permits: DataFrame, updates: DataFrame, hit: Column) -> DataFrame:
+    """``permits`` (as ``p``) taking the values of ``updates`` (as ``u``) where ``hit`` holds."""
+    u = updates.select(*UPDATES.fieldNames(), "run_ts").alias("u")
     new = _from_update()
-    cols = []
-    for name in PERMIT_COLUMNS:
-        if name in new:
-            cols.append(F.when(hit, new[name]).otherwise(F.col(f"p.{name}")).alias(name))
-        elif name == "geocoded_at":
-            cols.append(F.when(hit, run_timestamp(run_ts)).otherwise(F.col("p.geocoded_at")).alias(name))
-        else:
-            cols.append(F.col(f"p.{name}").alias(name))
-    return joined.select(*cols)
+    cols = [F.when(hit, new[c]).otherwise(F.col(f"p.{c}")).alias(c) if c in new else F.col(f"p.{c}") for c in PERMIT_COLUMNS]
+    return permits.alias("p").join(u, F.col("p.base_id") == F.col("u.base_id"), "left").select(*cols)
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:

@@ -8,5 +8,6 @@ folder, so a replayed batch finds its output done and leaves no duplicate.
 
 from parcelpoint.streaming.incremental import incremental_geocode
 from parcelpoint.streaming.inspections import daily_inspection_counts, streaming_passed_finals
+from parcelpoint.streaming.write_back import streaming_write_back
 
-__all__ = ["daily_inspection_counts", "incremental_geocode", "streaming_passed_finals"]
+__all__ = ["daily_inspection_counts", "incremental_geocode", "streaming_passed_finals", "streaming_write_back"]

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import hashlib
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcelpoint.sinks.attempts import file_versions, read_parts, write_once
+from parcelpoint.sinks.attempts import completed, file_versions, part_numbers, read_parts, write_once
 from parcelpoint.sinks.logs import append, read_log
 from parcelpoint.sources.tables import typed_scan
 
 BATCH_COLUMN = "batch_id"
 
+#: So many new batch folders are merged into one table of newest values.
+MERGE_AFTER = 20
+
 
 def stream_path(path: str) -> str:
     """A path the file stream source accepts: a folder as is, a single file as a one-file glob."""
@@ -72,11 +76,27 @@ def run_available(writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def latest_per_key(spark: SparkSession, folder: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """The newest value per key across the batch folders of an update-mode stream."""
-    rows = read_parts(spark, folder, BATCH_COLUMN)
-    if rows is None:
+def latest_per_key(
+    spark: SparkSession, folder: str, keys: list[str], schema: T.StructType, newest_by: tuple[str, ...] = (BATCH_COLUMN,), merge_after: int = MERGE_AFTER
+) -> DataFrame:
+    """The newest value per key across the batch folders of a stream.
+
+    Once ``merge_after`` batches have come in, their newest values are stored
+    as a table of their own under ``folder/merged``. Later calls read the last
+    such table and the batches after it, never the older ones again.
+    ``newest_by`` are the columns that order the values of a key.
+    """
+    merged = f"{folder}/merged"
+    last = next((n for n in reversed(part_numbers(spark, merged, BATCH_COLUMN)) if completed(spark, f"{merged}/{BATCH_COLUMN}={n}")), -1)
+    fresh = [n for n in part_numbers(spark, folder, BATCH_COLUMN) if n > last]
+    tables = read_parts(spark, merged, BATCH_COLUMN, [last]), read_parts(spark, folder, BATCH_COLUMN, fresh)
+    parts = [p for p in tables if p is not None]
+    if not parts:
         return spark.createDataFrame([], schema)
-    w = Window.partitionBy(*keys).orderBy(F.desc(BATCH_COLUMN))
-    newest = rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
-    return newest.select(*schema.fieldNames())
+    others = [c for c in schema.fieldNames() if c not in keys]
+    rows = reduce(DataFrame.unionByName, parts)
+    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*newest_by)).alias("_newest"))
+    values = best.select(*keys, "_newest.*").select(*schema.fieldNames())
+    if len(fresh) < merge_after:
+        return values
+    return spark.read.schema(schema).parquet(write_once(values, f"{merged}/{BATCH_COLUMN}={max(fresh)}"))

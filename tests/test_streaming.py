@@ -13,7 +13,8 @@ from parcelpoint.plans import geocode as geo
 from parcelpoint.sinks.writeback import stage_updates
 from parcelpoint.session import run_folder
 from parcelpoint.sources.tables import SchemaMismatch, load_tables, read_table
-from parcelpoint.streaming import daily_inspection_counts, incremental_geocode, streaming_passed_finals
+from parcelpoint.streaming import daily_inspection_counts, incremental_geocode, streaming_passed_finals, streaming_write_back
+from parcelpoint.streaming.common import latest_per_key, write_batch
 
 
 def _split(df, folder, parts):
@@ -103,3 +104,48 @@ def test_missing_column_stops_the_stream(spark, small, tmp_path, job, table, col
         (rows.drop(column) if name == table else rows).write.parquet(f"{tmp_path}/{name}.parquet")
     with pytest.raises(SchemaMismatch, match=column):
         getattr(jobs, job)(spark, str(tmp_path)).collect()
+
+
+def _written_back(permits, results):
+    """The permits after taking the newest usable result of each, row by row."""
+    newest = {}
+    for r in results:
+        if r["x"] and r["y"] is not None:
+            newest[r["base_id"]] = max(newest.get(r["base_id"], r), r, key=lambda r: (r["run_ts"], r["result_id"]))
+    same = {"x": "x", "y": "y", "address_x": "address_x", "address_y": "address_y", "parcel_x": "parcel_x", "parcel_y": "parcel_y"}
+    taken = {**same, "geocoded_parcel": "parcel_no", "geocoded_address": "lookup_key", "geocoded_at": "run_ts"}
+    out = []
+    for p in permits:
+        u = newest.get(p["base_id"])
+        if u and (p["geocoded_at"] is None or p["geocoded_at"] <= u["run_ts"]):
+            p = {**p, **{c: u[name] for c, name in taken.items()}}
+        out.append(tuple(p[c] for c in schemas.PERMIT_COLUMNS))
+    return out
+
+
+def test_write_back_of_late_and_repeated_results(spark, odd):
+    results = spark.read.schema(schemas.PLACED_RESULTS).parquet(f"{odd}/pass_results.parquet")
+    snapshots = spark.read.schema(schemas.PERMIT_HISTORY).parquet(f"{odd}/permit_snapshots.parquet")
+    first = snapshots.agg(F.min("run_ts")).first()[0]
+    permits = snapshots.where(F.col("run_ts") == first).select(*schemas.PERMIT_COLUMNS)
+    want = _written_back([r.asDict() for r in permits.collect()], [r.asDict() for r in results.collect()])
+    source, out = run_folder(spark, "result_stream"), run_folder(spark, "write_back")
+    _split(results.where("result_id % 3 != 0").orderBy(F.desc("run_ts")), source, 3)
+    early = streaming_write_back(permits, source, out, max_files_per_trigger=1)
+    assert early.count() == len(want)
+    _split(results.where("result_id % 3 = 0 or result_id % 5 = 0"), source, 2)
+    late = streaming_write_back(permits, source, out, max_files_per_trigger=1)
+    assert diff_rows([tuple(r) for r in late.collect()], want) is None
+    assert diff_rows([tuple(r) for r in jobs.streaming_write_back(spark, odd).collect()], want) is None
+
+
+def test_newest_values_are_merged_from_time_to_time(spark):
+    folder, schema = run_folder(spark, "values"), spark.createDataFrame([], "k string, v long").schema
+    newest = lambda: {tuple(r) for r in latest_per_key(spark, folder, ["k"], schema, merge_after=3).collect()}
+    assert newest() == set()
+    for batch, rows in enumerate([[("a", 9), ("b", 1)], [("a", 2)], [("c", 5)], [("a", 1), ("d", 4)], [("b", None)]]):
+        write_batch(spark.createDataFrame(rows, schema), folder, batch)
+        if batch == 2:
+            assert newest() == newest() == {("a", 2), ("b", 1), ("c", 5)}
+            assert [p.name for p in Path(folder, "merged").iterdir()] == ["batch_id=2"]
+    assert newest() == {("a", 1), ("b", None), ("c", 5), ("d", 4)}
