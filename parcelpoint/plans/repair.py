@@ -10,6 +10,9 @@ from parcelpoint.operators.locate import parcels_at
 from parcelpoint.operators.sites import address_points
 from parcelpoint.sources.tables import TableSet
 
+#: Cases of one parcel that are compared with its addresses together.
+PART_CASES = 256
+
 
 def _spelling(column: str) -> Column:
     """Letters and digits in one case; NULL when there are none."""
@@ -51,6 +54,23 @@ def repair_parcel_numbers(t: TableSet) -> DataFrame:
     return by_spelling.union(by_location.select("base_id", F.lit("location"), "matches", "suggested_pin"))
 
 
+def _nearest_spelling(cases: DataFrame, within: DataFrame) -> DataFrame:
+    """For each (pin, wrong) of ``cases``, how many addresses its pin has and the ``best`` of them.
+
+    A pin may stand for a whole development, with very many cases and addresses.
+    Its cases are dealt into parts of about PART_CASES, and each part meets all
+    addresses of the pin on its own, so that no task compares a whole pin.
+    """
+    tasks = int(cases.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # given, since small rows with much work would be merged into few tasks
+    parts = cases.groupBy("pin").agg(F.ceil(F.count(F.lit(1)) / PART_CASES).cast("int").alias("parts"))
+    dealt = cases.join(parts, "pin").select("pin", F.pmod(F.xxhash64("wrong"), "parts").cast("int").alias("part"), "wrong")
+    offered = within.join(parts, "pin").select("pin", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "id", "object_id")
+    edits = F.levenshtein("wrong", "id")
+    return dealt.repartition(tasks, "pin", "part").join(offered.repartition(tasks, "pin", "part"), ["pin", "part"]).groupBy("pin", "part", "wrong").agg(
+        F.count(F.lit(1)).alias("addresses"), F.min(F.struct(edits.alias("distance"), (-F.col("object_id")).alias("newest"), "id")).alias("best")
+    ).drop("part")
+
+
 def repair_addresses(t: TableSet) -> DataFrame:
     """For permits whose address no site has, the address in their parcel that is spelled most like it.
 
@@ -62,10 +82,7 @@ def repair_addresses(t: TableSet) -> DataFrame:
     shapes = t.parcel_shapes.join(cases.select("pin").distinct(), "pin", "left_semi")
     addresses = located_addresses(t)
     within = parcels_at(addresses, shapes).join(addresses.select("id", "object_id"), "id")
-    edits = F.levenshtein("wrong", "id")
-    best = cases.join(within, "pin").groupBy("pin", "wrong").agg(
-        F.count(F.lit(1)).alias("addresses"), F.min(F.struct(edits.alias("distance"), (-F.col("object_id")).alias("newest"), "id")).alias("best")
-    )
+    best = _nearest_spelling(cases, within)
     return considered.join(best, ["pin", "wrong"]).select(
         "base_id", "addresses", F.col("best.id").alias("suggested_key"), (-F.col("best.newest")).alias("object_id"), "best.distance"
     )

@@ -4,12 +4,14 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import plain
 from compare import duck_views
 from parcelpoint import jobs, schemas
 from parcelpoint.operators.components import components
 from parcelpoint.operators.locate import parcels_at
+from parcelpoint.plans import repair
 from parcelpoint.plans.activity import permit_map_tiles
 from parcelpoint.plans.site_groups import site_groups
 from parcelpoint.sources.tables import TableSet
@@ -166,6 +168,22 @@ def test_repair_addresses(spark, case):
     assert found(spark, path, "repair_addresses") == want
 
 
+def test_a_busy_parcel_is_compared_in_parts(spark):
+    # Made-up keys: one parcel with many unknown addresses, one with a single one, one without addresses.
+    rng = random.Random(5)
+    key = lambda: "".join(rng.choice("ABC-1 ") for _ in range(rng.randint(1, 9)))
+    cases = {("BUSY", key()) for _ in range(2500)} | {("CALM", "A1"), ("BARE", "B1")}
+    within = [("BUSY", k, i) for i, k in enumerate(sorted({key() for _ in range(12)}))] + [("CALM", "A-1", 50), ("CALM", "AB1", 51), ("ELSE", "A1", 52)]
+    want = set()
+    for pin, wrong in cases:
+        near = [(edits(wrong, k), -i, k) for p, k, i in within if p == pin]
+        want |= {(pin, wrong, len(near), *min(near))} if near else set()
+    best = repair._nearest_spelling(spark.createDataFrame(list(cases), "pin string, wrong string"), spark.createDataFrame(within, "pin string, id string, object_id long"))
+    got = best.select("pin", "wrong", "addresses", "best.*", F.spark_partition_id()).collect()
+    assert {tuple(r)[:-1] for r in got} == want and len(got) == len(want)
+    assert len({r[-1] for r in got if r.pin == "BUSY"}) > 2
+
+
 def test_points_in_holes_and_in_large_and_tiny_parcels(spark):
     box = lambda x, y, side: [(x, y), (x + side, y), (x + side, y + side), (x, y + side), (x, y)]
     rows = [
