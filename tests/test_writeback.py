@@ -102,9 +102,9 @@ def test_write_once_keeps_the_first_completed_attempt(spark):
 
 def test_rerun_over_replaced_tables_fails(spark, small, tmp_path):
     for name in schemas.TABLES:
-        shutil.copy(f"{small}/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{small}/{name}.parquet", tmp_path / f"{name}.parquet")  # not its mode, which may be read-only
     geo.geocode_pass(load_tables(spark, str(tmp_path)), f"{tmp_path}/run", "2024-02-01 07:15:00")
-    shutil.copy(f"{small}/permits.parquet", tmp_path)
+    shutil.copyfile(f"{small}/permits.parquet", tmp_path / "permits.parquet")
     os.utime(tmp_path / "permits.parquet", (1, 1))  # another file of the same name
     with pytest.raises(OtherRun, match="inputs"):
         geo.geocode_pass(load_tables(spark, str(tmp_path)), f"{tmp_path}/run", "2024-02-01 07:15:00")
